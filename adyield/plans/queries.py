@@ -15,6 +15,7 @@ from adyield.operators import approx, attribution, budget, quality, regression,
 from adyield.operators.cleaning import clean_ad_spend as _clean_ad_spend
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
+from adyield.session import materialize
 
 
 def _t(spark: SparkSession, base: str) -> MarketingTables:
@@ -123,17 +124,22 @@ def campaign_funnel(spark, base) -> DataFrame:
     return reports.campaign_funnel(_t(spark, base).fact_campaign_daily)
 
 
+def _fixed_funnel(spark, base) -> DataFrame:
+    """The campaign funnel written once, so the spend cut and the filter read equal sums."""
+    return materialize(campaign_funnel(spark, base))
+
+
 def wasteful_campaigns(spark, base) -> DataFrame:
-    return reports.wasteful_campaigns(campaign_funnel(spark, base))
+    return reports.wasteful_campaigns(_fixed_funnel(spark, base))
 
 
 def wasted_spend_share(spark, base) -> DataFrame:
-    funnel = campaign_funnel(spark, base)
+    funnel = _fixed_funnel(spark, base)
     return reports.wasted_spend_share(reports.wasteful_campaigns(funnel), funnel)
 
 
 def spend_inefficiency(spark, base) -> DataFrame:
-    funnel = campaign_funnel(spark, base)
+    funnel = _fixed_funnel(spark, base)
     return reports.spend_inefficiency(reports.wasteful_campaigns(funnel), funnel)
 
 

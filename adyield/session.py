@@ -62,3 +62,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of :func:`work_dir` for one job run."""
     path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return the re-read DataFrame.
+
+    Used where one result is read twice and both reads must see identical
+    values (floating-point sums can differ between two evaluations), and to
+    cut long lineage.  A reliable checkpoint survives the loss of executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
