@@ -311,9 +311,15 @@ class RevenueModel:
         self.spark = spark
         self.features = regression.regression_features(
             t.spend, reports.daily_order_revenue(t.orders))
-        self.split = regression.time_split(self.features)
-        self.regressors = regression.feature_columns(self.features)
-        labelled = self.features.join(self.split, "date")
+        self._model = None
+        self.use_features(self.features)
+
+    def use_features(self, features: DataFrame) -> None:
+        """Set the day table (for example a written copy) and derive the split from it."""
+        self.features = features
+        self.split = regression.time_split(features)
+        self.regressors = regression.feature_columns(features)
+        labelled = features.join(self.split, "date")
         self.train = labelled.where(F.col("split") == "train").drop("split")
         self.test = labelled.where(F.col("split") == "test").drop("split")
         self._model = None
