@@ -53,13 +53,18 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     declared type.  Malformed numbers or dates fail the job (ANSI casts).
     """
     from pyspark.sql import functions as F
+    from pyspark.sql import types as T
 
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cleaned = raw.select(*[
-        F.when(F.trim(F.col(f"`{c}`")).isin(list(CSV_NULL_TOKENS)), F.lit(None))
-         .otherwise(F.col(f"`{c}`")).alias(c)
-        for c in raw.columns])
-    return conform(cleaned, table)
+    declared = {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
+
+    def parse(c):
+        text = F.when(F.trim(F.col(f"`{c}`")).isin(list(CSV_NULL_TOKENS)), F.lit(None)) \
+            .otherwise(F.trim(F.col(f"`{c}`")) if c in declared and
+                       not isinstance(declared[c], T.StringType) else F.col(f"`{c}`"))
+        return (text.cast(declared[c]) if c in declared else text).alias(c)
+
+    return conform(raw.select(*[parse(c) for c in raw.columns]), table)
 
 
 def read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
