@@ -6,7 +6,8 @@ two ranks around ``p * (n - 1)`` with distributed passes over the value
 column (persisted once, one double per row):
 
 1. per group, ``n`` and a bracket ``[lo, hi]`` from ``percentile_approx`` whose
-   rank-error bound puts the target ranks inside it;
+   rank-error bound puts the target ranks inside it (a group smaller than
+   the sketch accuracy uses its whole value range);
 2. the exact count of values below ``lo``, and the distinct values inside the
    bracket with their multiplicities (a partial aggregate, so a value held by
    a third of all rows collapses to one row before the shuffle);
@@ -52,7 +53,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
     vals = df.where(F.col(value).isNotNull()) \
         .select(*by, F.col(value).cast("double").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        eps = 2.0 / ACCURACY
+        # The sketch's rank error is at most n / ACCURACY; interpolation needs ranks
+        # up to one below p * n.  A margin of 4 n / ACCURACY covers both once
+        # n >= ACCURACY; smaller groups simply use their full value range.
+        eps = 4.0 / ACCURACY
         stats = vals.groupBy(*by).agg(
             F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
             F.percentile_approx("v", [max(0.0, p - eps) for p in probs], ACCURACY).alias("lo"),
@@ -64,8 +68,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
             n = r["n"]
             for k, p in enumerate(probs):
                 pos = p * (n - 1)
-                lo = r["vmin"] if p <= eps else r["lo"][k]
-                hi = r["vmax"] if p >= 1 - eps else r["hi"][k]
+                small = n < ACCURACY
+                lo = r["vmin"] if small or p <= eps else r["lo"][k]
+                hi = r["vmax"] if small or p >= 1 - eps else r["hi"][k]
                 targets.append(tuple(r[c] for c in by) + (k, float(pos), int(pos // 1),
                                                           int(-(-pos // 1)), float(lo), float(hi),
                                                           r["vmin"], r["vmax"], n))
@@ -81,9 +86,17 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
             if not pending:
                 break
             tdf = spark.createDataFrame(pending, tschema)
-            for row in _pick(vals, tdf, by).collect():
-                if row["v_lo"] is not None and row["v_hi"] is not None:
-                    found[tuple(row[c] for c in by) + (row["k"],)] = (row["v_lo"], row["v_hi"])
+            hits = {}
+            for row in _pick(vals, tdf, by):
+                key = tuple(row[c] for c in by) + (row["k"],)
+                lo_hi = hits.setdefault(key, [None, None])
+                if row["is_lo"]:
+                    lo_hi[0] = row["v"]
+                if row["is_hi"]:
+                    lo_hi[1] = row["v"]
+            for key, (v_lo, v_hi) in hits.items():
+                if v_lo is not None and v_hi is not None:
+                    found[key] = (v_lo, v_hi)
             nb = len(by)
             pending = [t[:nb + 4] + (t[nb + 6], t[nb + 7]) + t[nb + 6:]
                        for t in pending if t[:nb + 1] not in found]
@@ -101,24 +114,28 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
         vals.unpersist()
 
 
-def _pick(vals: DataFrame, targets: DataFrame, by: list[str]) -> DataFrame:
-    """Values at ranks ``r_lo`` and ``r_hi`` using each target's ``[lo, hi]`` bracket."""
+def _pick(vals: DataFrame, targets: DataFrame, by: list[str]) -> list:
+    """Rows ``(by..., k, v, r_lo_hit, r_hi_hit)`` for the values at ranks ``r_lo``/``r_hi``.
+
+    One grouped count over the bracket, where every value below ``lo``
+    collapses into a single "below" row per target, then a cumulative count
+    over each target's few rows; only the hit rows reach the driver.
+    """
     t = F.broadcast(targets.select(*by, "k", "r_lo", "r_hi", "lo", "hi"))
     joined = vals.join(t, by) if by else vals.crossJoin(t)
-    below = joined.groupBy(*by, "k").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))) \
-        .groupBy(*by, "k", "r_lo", "r_hi", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(*by, "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("cum", F.sum("cnt").over(w)) \
-        .join(below, by + ["k"]) \
-        .withColumn("first_rank", F.col("below") + F.col("cum") - F.col("cnt")) \
-        .withColumn("last_rank", F.col("below") + F.col("cum") - 1)
-    hit_lo = (F.col("r_lo") >= F.col("first_rank")) & (F.col("r_lo") <= F.col("last_rank"))
-    hit_hi = (F.col("r_hi") >= F.col("first_rank")) & (F.col("r_hi") <= F.col("last_rank"))
-    return ranked.groupBy(*by, "k").agg(
-        F.max(F.when(hit_lo, F.col("v"))).alias("v_lo"),
-        F.max(F.when(hit_hi, F.col("v"))).alias("v_hi"))
+    below = F.col("v") < F.col("lo")
+    keyed = joined.where(F.col("v") <= F.col("hi")).select(
+        *by, "k", "r_lo", "r_hi", below.alias("below"),
+        F.when(below, F.lit(None).cast("double")).otherwise(F.col("v")).alias("v"))
+    counts = keyed.groupBy(*by, "k", "r_lo", "r_hi", "below", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy(*by, "k").orderBy(F.col("below").desc(), F.col("v").asc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("last_rank", F.sum("cnt").over(w) - 1) \
+        .withColumn("first_rank", F.col("last_rank") - F.col("cnt") + 1)
+    hit_lo = F.col("r_lo").between(F.col("first_rank"), F.col("last_rank"))
+    hit_hi = F.col("r_hi").between(F.col("first_rank"), F.col("last_rank"))
+    return ranked.where(~F.col("below") & (hit_lo | hit_hi)) \
+        .select(*by, "k", "v", hit_lo.alias("is_lo"), hit_hi.alias("is_hi")).collect()
 
 
 def approx_percentiles(df: DataFrame, value: str, probs: Sequence[float],

@@ -108,26 +108,38 @@ def flag_value_counts(flags: list[tuple[str, DataFrame, str]]) -> DataFrame:
 def describe_measures(measures: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Per measure: count, mean, sample std, min, exact quartiles, max over non-null values.
 
-    All measures are stacked into one (measure, value) table and summarised
-    by one grouped aggregate plus one distributed exact-percentile pass.
+    All measures are stacked into one (measure, value) table, persisted for
+    the duration of the call, and summarised by one grouped aggregate plus
+    one distributed exact-percentile pass.  The result (one row per measure)
+    is computed eagerly, like a report.
     """
+    from pyspark import StorageLevel
+
     from adyield.functions.quantiles import exact_percentiles
 
     spark = measures[0][1].sparkSession
     stacked = _union_all([df.select(F.lit(m).alias("measure"), F.col(c).cast("double").alias("value"))
-                          for m, df, c in measures])
-    names = spark.createDataFrame([(m, i) for i, (m, _, _) in enumerate(measures)],
-                                  "measure string, _ord int")
-    basic = stacked.groupBy("measure").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quart = exact_percentiles(stacked, "value", [0.25, 0.5, 0.75], by=["measure"],
-                              names=["p25", "p50", "p75"])
-    out = names.join(basic, "measure", "left").join(quart.drop("n"), "measure", "left")
-    return out.orderBy("_ord").select(
-        "measure", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max")
+                          for m, df, c in measures]).where(F.col("value").isNotNull()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        basic = {r["measure"]: r for r in stacked.groupBy("measure").agg(
+            F.count("value").alias("count"), F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+            F.max("value").alias("max")).collect()}
+        quart = {r["measure"]: r for r in exact_percentiles(
+            stacked, "value", [0.25, 0.5, 0.75], by=["measure"], names=["p25", "p50", "p75"]).collect()}
+    finally:
+        stacked.unpersist()
+    rows = []
+    for m, _, _ in measures:
+        b, q = basic.get(m), quart.get(m)
+        if b is None:
+            rows.append((m, 0) + (None,) * 7)
+            continue
+        rows.append((m, int(b["count"]), b["mean"], b["std"] if b["count"] >= 2 else None, b["min"],
+                     q["p25"], q["p50"], q["p75"], b["max"]))
+    return spark.createDataFrame(rows, "measure string, count bigint, mean double, std double, "
+                                       "min double, p25 double, p50 double, p75 double, max double")
 
 
 def amount_identity(clean_orders: DataFrame) -> DataFrame:

@@ -309,10 +309,10 @@ class RevenueModel:
     def __init__(self, spark, base):
         t = _t(spark, base)
         self.spark = spark
-        self.features = regression.regression_features(
-            t.spend, reports.daily_order_revenue(t.orders))
+        # One row per spend day (bounded by the history length), reused by every step.
+        features = regression.regression_features(t.spend, reports.daily_order_revenue(t.orders))
         self._model = None
-        self.use_features(self.features)
+        self.use_features(features.cache())
 
     def use_features(self, features: DataFrame) -> None:
         """Set the day table (for example a written copy) and derive the split from it."""
