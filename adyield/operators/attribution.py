@@ -1 +1,141 @@
-"""Multi-touch attribution (placeholder replaced below)."""
+"""Multi-touch attribution: share each order's credit across the buyer's earlier sessions.
+
+Three models are reported per session channel, side by side:
+
+* **last touch**: the session the order was placed in (as in the fact tables);
+* **first touch**: the buyer's earliest session;
+* **linear**: an equal share to every session of the buyer that started at
+  or before the order.
+
+Orders whose buyer is anonymous (``'Unknown'``) or has no session before the
+order fall back to their purchase session; an order whose session never
+arrived is credited to a null channel, so every model's revenue sums to the
+revenue of all clean orders.
+
+Linear credit never forms (session, order) pairs, which would be quadratic
+for a heavy user.  An order's share count ``k`` (sessions of the buyer at or
+before it) and a session's credit (the sum of ``1 / k`` over the buyer's
+later orders) are running sums along the buyer's timeline, computed in two
+levels: per (user, time bucket) totals with a running sum across the
+user's buckets (at most one row per bucket of history), then a running sum
+inside each bucket.  A user holding a large share of all rows is therefore
+spread over many (user, bucket) tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from adyield.operators.cleaning import UNKNOWN
+
+#: Width of the time buckets of the two-level running sums, in seconds.
+BUCKET_SECONDS = 3600
+
+
+def _events(sessions: DataFrame, orders: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Known users' sessions (kind 0) and orders (kind 1) on one timeline."""
+    known_s = sessions.where(F.col("user_id") != UNKNOWN).select(
+        "user_id", F.col("session_ts").alias("ts"), F.lit(0).alias("kind"),
+        "session_id", "channel", F.lit(None).cast("string").alias("order_id"),
+        F.lit(None).cast("double").alias("gross_amount"))
+    known_o = orders.where(F.col("user_id") != UNKNOWN).select(
+        "user_id", F.col("order_ts").alias("ts"), F.lit(1).alias("kind"),
+        F.lit(None).cast("string").alias("session_id"), F.lit(None).cast("string").alias("channel"),
+        "order_id", "gross_amount")
+    ev = known_s.unionByName(known_o)
+    return ev.withColumn("bucket", F.floor(F.unix_micros(F.col("ts").cast("timestamp")) /
+                                           (bucket_seconds * 1_000_000)).cast("long"))
+
+
+def _order_share_counts(ev: DataFrame) -> DataFrame:
+    """Per known order: k = the buyer's sessions at or before it (sessions first on ties)."""
+    per_bucket = ev.groupBy("user_id", "bucket").agg(
+        F.count_if(F.col("kind") == 0).alias("b_sessions"))
+    across = Window.partitionBy("user_id").orderBy("bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("before", F.coalesce(F.sum("b_sessions").over(across), F.lit(0)))
+    inside = Window.partitionBy("user_id", "bucket").orderBy("ts", "kind") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ev.withColumn("in_bucket", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(inside))
+    return ranked.where(F.col("kind") == 1) \
+        .join(offsets.select("user_id", "bucket", "before"), ["user_id", "bucket"]) \
+        .select("order_id", "user_id", "ts", "bucket", "gross_amount",
+                (F.col("before") + F.col("in_bucket")).alias("k"))
+
+
+def _linear_session_credit(ev: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per known session: summed 1/k and gross/k of the buyer's orders at or after it."""
+    weighted = shares.where(F.col("k") > 0).select(
+        "user_id", "ts", F.lit(1).alias("kind"), "bucket",
+        (1.0 / F.col("k")).alias("w_orders"), (F.col("gross_amount") / F.col("k")).alias("w_revenue"))
+    sess = ev.where(F.col("kind") == 0).select(
+        "user_id", "ts", "kind", "bucket", "session_id", "channel",
+        F.lit(0.0).alias("w_orders"), F.lit(0.0).alias("w_revenue"))
+    line = sess.unionByName(weighted.select(
+        "user_id", "ts", "kind", "bucket", F.lit(None).cast("string").alias("session_id"),
+        F.lit(None).cast("string").alias("channel"), "w_orders", "w_revenue"))
+    # Every bucket on the timeline, sessions-only buckets included (their sums are 0).
+    per_bucket = line.groupBy("user_id", "bucket").agg(
+        F.sum("w_orders").alias("b_orders"), F.sum("w_revenue").alias("b_revenue"))
+    later = Window.partitionBy("user_id").orderBy("bucket") \
+        .rowsBetween(1, Window.unboundedFollowing)
+    offsets = per_bucket.select(
+        "user_id", "bucket",
+        F.coalesce(F.sum("b_orders").over(later), F.lit(0.0)).alias("after_orders"),
+        F.coalesce(F.sum("b_revenue").over(later), F.lit(0.0)).alias("after_revenue"))
+    inside = Window.partitionBy("user_id", "bucket").orderBy("ts", "kind") \
+        .rowsBetween(0, Window.unboundedFollowing)
+    suffix = line.withColumn("in_orders", F.sum("w_orders").over(inside)) \
+        .withColumn("in_revenue", F.sum("w_revenue").over(inside)) \
+        .where(F.col("kind") == 0)
+    return suffix.join(offsets, ["user_id", "bucket"], "left").select(
+        "session_id", "channel",
+        (F.col("in_orders") + F.coalesce("after_orders", F.lit(0.0))).alias("linear_orders"),
+        (F.col("in_revenue") + F.coalesce("after_revenue", F.lit(0.0))).alias("linear_revenue"))
+
+
+def multi_touch_attribution(clean_sessions: DataFrame, clean_orders: DataFrame,
+                            bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per session channel: orders and revenue credited by last-touch, first-touch and linear models."""
+    orders = clean_orders.select("order_id", "session_id", "user_id", "order_ts",
+                                 F.coalesce("gross_amount", F.lit(0.0)).alias("gross_amount"))
+    sessions = clean_sessions.select("session_id", "user_id", "session_ts", "channel")
+    ev = _events(sessions, orders, bucket_seconds)
+    shares = _order_share_counts(ev)
+
+    # Last touch: the purchase session's channel; null when the session never arrived.
+    purchase = orders.join(sessions.select("session_id", F.col("channel").alias("p_channel"),
+                                           F.lit(1).alias("p_found")), "session_id", "left")
+    with_k = purchase.join(shares.select("order_id", "k"), "order_id", "left") \
+        .withColumn("k", F.coalesce("k", F.lit(0)))
+    fallback = with_k.where(F.col("k") == 0)
+    multi = with_k.where(F.col("k") > 0)
+
+    last = purchase.groupBy(F.col("p_channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("last_touch_orders"), F.sum("gross_amount").alias("last_touch_revenue"))
+
+    firsts = sessions.where(F.col("user_id") != UNKNOWN).groupBy("user_id").agg(
+        F.min_by("channel", F.struct("session_ts", "session_id")).alias("f_channel"))
+    first_multi = multi.join(firsts, "user_id").select(F.col("f_channel").alias("channel"), "gross_amount")
+    first_all = first_multi.unionByName(fallback.select(F.col("p_channel").alias("channel"), "gross_amount"))
+    first = first_all.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("first_touch_orders"), F.sum("gross_amount").alias("first_touch_revenue"))
+
+    credit = _linear_session_credit(ev, shares)
+    linear_all = credit.select("channel", "linear_orders", "linear_revenue").unionByName(
+        fallback.select(F.col("p_channel").alias("channel"), F.lit(1.0).alias("linear_orders"),
+                        F.col("gross_amount").alias("linear_revenue")))
+    linear = linear_all.groupBy("channel").agg(
+        F.sum("linear_orders").alias("linear_orders"), F.sum("linear_revenue").alias("linear_revenue"))
+
+    # One group per channel, a null channel included (grouping keeps null as one key).
+    cols = ("last_touch_orders", "last_touch_revenue", "first_touch_orders", "first_touch_revenue",
+            "linear_orders", "linear_revenue")
+
+    def widen(df):
+        return df.select("channel", *[(F.col(c) if c in df.columns else F.lit(0)).cast(
+            "long" if c.endswith("touch_orders") else "double").alias(c) for c in cols])
+
+    stacked = widen(last).unionByName(widen(first)).unionByName(widen(linear))
+    return stacked.groupBy("channel").agg(*[F.sum(c).alias(c) for c in cols])
