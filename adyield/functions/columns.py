@@ -61,3 +61,10 @@ def day_of_week(c) -> Column:
 
 def zero_if_null(c) -> Column:
     return F.coalesce(col_(c), F.lit(0))
+
+
+def week_label(c) -> Column:
+    """Monday-to-Sunday week as text, for example ``2025-06-30/2025-07-06``."""
+    start = week_start(c)
+    return F.concat_ws("/", F.date_format(start, "yyyy-MM-dd"),
+                       F.date_format(F.date_add(start, 6), "yyyy-MM-dd"))

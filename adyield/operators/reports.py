@@ -101,13 +101,22 @@ def blended_vs_attributed(clean_orders: DataFrame, clean_spend: DataFrame,
              .alias("unattributed_gap"))
 
 
-def executive_kpis(fcd: DataFrame, from_date=None, to_date=None) -> DataFrame:
-    """One-row summary of spend, sessions, orders, revenue and margin, optionally for a date range."""
+def in_date_range(fcd: DataFrame, from_date=None, to_date=None, column: str = "date") -> DataFrame:
+    """Rows whose date lies in ``[from_date, to_date]`` (either bound optional, both inclusive).
+
+    A plain filter, so it reaches the Parquet scan of a written fact table.
+    """
     rows = fcd
     if from_date is not None:
-        rows = rows.where(F.col("date") >= F.lit(from_date).cast("date"))
+        rows = rows.where(F.col(column) >= F.lit(from_date).cast("date"))
     if to_date is not None:
-        rows = rows.where(F.col("date") <= F.lit(to_date).cast("date"))
+        rows = rows.where(F.col(column) <= F.lit(to_date).cast("date"))
+    return rows
+
+
+def executive_kpis(fcd: DataFrame, from_date=None, to_date=None) -> DataFrame:
+    """One-row summary of spend, sessions, orders, revenue and margin, optionally for a date range."""
+    rows = in_date_range(fcd, from_date, to_date)
     sums = rows.agg(
         F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_spend"),
         F.coalesce(F.sum("attributed_sessions"), F.lit(0)).cast("long").alias("total_sessions"),

@@ -15,9 +15,10 @@ store:
 4. writes the new snapshot as the old one minus the affected session keys
    plus the recomputed rows, then records the batch's cut-off.
 
-The state file is written last, so a crash leaves the previous state and
+A new state file is written last, so a crash leaves the previous state and
 re-running the batch reproduces the same result; a batch at or before the
-recorded cut-off is skipped.  Lines, products and users are read whole.
+recorded cut-off is skipped.  State files are never removed; the
+highest-numbered one is current.  Lines, products and users are read whole.
 """
 
 from __future__ import annotations
@@ -51,11 +52,16 @@ class FactSessionsStore:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
     def state(self) -> dict:
+        """The last committed state: the highest-numbered file under ``_state/``."""
         fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(self._p("_state.json"))
-        if not fs.exists(path):
+        folder = jvm.org.apache.hadoop.fs.Path(self._p("_state"))
+        if not fs.exists(folder):
             return {"batch": 0, "cutoff": None}
-        stream = fs.open(path)
+        names = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                       if st.getPath().getName().endswith(".json"))
+        if not names:
+            return {"batch": 0, "cutoff": None}
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._p("_state", names[-1])))
         try:
             data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
@@ -63,16 +69,14 @@ class FactSessionsStore:
         return json.loads(data)
 
     def _save_state(self, state: dict) -> None:
+        """Commit a batch by writing a new state file; earlier ones are kept as history."""
         fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(self._p(f"_state.{state['batch']}.json"))
-        out = fs.create(tmp, True)
+        path = jvm.org.apache.hadoop.fs.Path(self._p("_state", f"{state['batch']:06d}.json"))
+        out = fs.create(path, True)
         try:
             out.write(bytearray(json.dumps(state).encode("utf-8")))
         finally:
             out.close()
-        final = jvm.org.apache.hadoop.fs.Path(self._p("_state.json"))
-        fs.delete(final, False)
-        fs.rename(tmp, final)
 
     def table(self) -> DataFrame | None:
         st = self.state()

@@ -86,9 +86,10 @@ def channel_performance(spark, base) -> DataFrame:
     return reports.channel_performance(_t(spark, base).fact_campaign_daily)
 
 
-def channel_profitability(spark, base) -> DataFrame:
-    """Flagship: which channels earn back their spend in margin."""
-    return reports.channel_profitability(_t(spark, base).fact_campaign_daily)
+def channel_profitability(spark, base, from_date=None, to_date=None) -> DataFrame:
+    """Flagship: which channels earn back their spend in margin (optionally for a date range)."""
+    fcd = reports.in_date_range(_t(spark, base).fact_campaign_daily, from_date, to_date)
+    return reports.channel_profitability(fcd)
 
 
 def true_cac(spark, base) -> DataFrame:
@@ -116,8 +117,9 @@ def executive_kpis(spark, base, from_date=None, to_date=None) -> DataFrame:
 
 # --------------------------------------------------------------- campaigns
 
-def campaign_summary(spark, base) -> DataFrame:
-    return reports.campaign_summary(_t(spark, base).fact_campaign_daily)
+def campaign_summary(spark, base, from_date=None, to_date=None) -> DataFrame:
+    fcd = reports.in_date_range(_t(spark, base).fact_campaign_daily, from_date, to_date)
+    return reports.campaign_summary(fcd)
 
 
 def campaign_funnel(spark, base) -> DataFrame:

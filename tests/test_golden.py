@@ -148,3 +148,15 @@ def test_rounding_is_half_even_on_the_binary_value(spark):
     assert got == [0.12, 0.38, 2.5, 1.01]
     got0 = [r[0] for r in df.select(round_half_even("x", 0).alias("r")).collect()]
     assert got0 == [0.0, 0.0, 2.0, 1.0]
+
+
+def test_date_range_and_week_label(spark, case):
+    from adyield.functions.columns import week_label
+    prof = by(reports.channel_profitability(reports.in_date_range(case["fcd"], "2025-07-08", "2025-07-08")),
+              "channel")
+    assert prof["search"].total_spend == 150 and prof["email"].total_spend == 50
+    empty = reports.executive_kpis(case["fcd"], "2026-01-01", "2026-01-31").collect()[0]
+    assert empty.total_spend == 0 and empty.roas is None
+    df = spark.createDataFrame([(d("2025-07-03"),), (d("2025-07-06"),), (d("2025-07-07"),)], "d date")
+    assert [r[0] for r in df.select(week_label("d")).collect()] == [
+        "2025-06-30/2025-07-06", "2025-06-30/2025-07-06", "2025-07-07/2025-07-13"]
