@@ -33,6 +33,21 @@ def monthly_baseline(fcd: DataFrame, months: int = MONTHS) -> DataFrame:
                     (F.col("total_margin") / months).alias("monthly_margin"))
 
 
+def monthly_baseline_from_channels(profitability: DataFrame, months: int = MONTHS) -> DataFrame:
+    """:func:`monthly_baseline` computed from per-channel totals (the same sums, one level up).
+
+    Used when the channel table is already in the plan, so the campaign-day
+    facts are read once.
+    """
+    t = profitability.agg(F.coalesce(F.sum("total_spend"), F.lit(0.0)).alias("total_spend"),
+                          F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+                          F.coalesce(F.sum("total_margin"), F.lit(0.0)).alias("total_margin"))
+    return t.select("total_spend", "total_revenue", "total_margin",
+                    (F.col("total_spend") / months).alias("monthly_spend"),
+                    (F.col("total_revenue") / months).alias("monthly_revenue"),
+                    (F.col("total_margin") / months).alias("monthly_margin"))
+
+
 REALLOCATION_COLUMNS = ("channel", "current_share_pct", "proposed_share_pct", "current_spend",
                         "proposed_spend", "min_spend", "max_spend", "roas", "margin_roas",
                         "assumed_roas", "proj_revenue")

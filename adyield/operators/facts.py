@@ -133,6 +133,15 @@ def fact_campaign_daily(attributed: DataFrame, clean_spend: DataFrame) -> DataFr
         ratio_pos("spend", "attributed_orders").alias("cac_proxy"))
 
 
+def _spike_flags(daily: DataFrame, multiplier: float = PROMO_MULTIPLIER,
+                 trailing: int = PROMO_TRAILING_DAYS) -> DataFrame:
+    """Add the trailing mean of ``total_daily_rev`` over preceding dates and the spike flag."""
+    w = Window.orderBy("date").rowsBetween(-trailing, -1)
+    return daily.withColumn("rolling_7d_avg", F.avg("total_daily_rev").over(w)) \
+        .withColumn("promo_flag",
+                    flag(F.col("total_daily_rev") > multiplier * F.col("rolling_7d_avg")))
+
+
 def promo_days(fcd: DataFrame, multiplier: float = PROMO_MULTIPLIER,
                trailing: int = PROMO_TRAILING_DAYS) -> DataFrame:
     """Per date: attributed revenue, mean of up to ``trailing`` preceding dates, spike flag.
@@ -141,10 +150,7 @@ def promo_days(fcd: DataFrame, multiplier: float = PROMO_MULTIPLIER,
     is bounded by the length of the history, never by the data volume.
     """
     daily = fcd.groupBy("date").agg(F.sum("attributed_revenue").alias("total_daily_rev"))
-    w = Window.orderBy("date").rowsBetween(-trailing, -1)
-    return daily.withColumn("rolling_7d_avg", F.avg("total_daily_rev").over(w)) \
-        .withColumn("promo_flag",
-                    flag(F.col("total_daily_rev") > multiplier * F.col("rolling_7d_avg")))
+    return _spike_flags(daily, multiplier, trailing)
 
 
 FCHD_COLUMNS = ("date", "channel", "total_spend", "total_impressions", "total_clicks",
@@ -167,16 +173,20 @@ def fact_channel_daily(fcd: DataFrame, promo: str = "derived") -> DataFrame:
         F.sum("attributed_revenue").alias("attributed_revenue"),
         F.sum("attributed_margin").alias("attributed_margin"),
         F.max("promo_flag").alias("source_promo"))
-    first_day = fcd.agg(F.min("date").alias("_d0"))
-    per = per.crossJoin(F.broadcast(first_day)) \
+    # The first date and the daily revenue for the promotion flag come from the
+    # per-(date, channel) sums themselves, so every branch shares one aggregate.
+    first_day = per.agg(F.min("date").alias("_d0"))
+    per_days = per.crossJoin(F.broadcast(first_day)) \
         .withColumn("day_of_week", day_of_week("date")) \
         .withColumn("week_index", F.floor(F.datediff("date", "_d0") / 7).cast("int"))
     if promo == "source":
-        per = per.withColumn("promo_flag", F.col("source_promo").cast("int"))
+        per_days = per_days.withColumn("promo_flag", F.col("source_promo").cast("int"))
     elif promo == "derived":
-        flags = promo_days(fcd).select("date", "promo_flag")
-        per = per.join(F.broadcast(flags), "date", "left")
+        flags = _spike_flags(per.groupBy("date").agg(
+            F.sum("attributed_revenue").alias("total_daily_rev"))).select("date", "promo_flag")
+        per_days = per_days.join(F.broadcast(flags), "date", "left")
     else:
         raise ValueError("promo must be 'derived' or 'source'")
+    per = per_days
     return per.withColumn("roas", ratio_pos("attributed_revenue", "total_spend")) \
         .select(*FCHD_COLUMNS)

@@ -105,21 +105,27 @@ def flag_value_counts(flags: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return _union_all(frames)
 
 
-def describe_measures(measures: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def describe_measures(sources: list[tuple[DataFrame, list[tuple[str, str]]]]) -> DataFrame:
     """Per measure: count, mean, sample std, min, exact quartiles, max over non-null values.
 
-    All measures are stacked into one (measure, value) table, persisted for
-    the duration of the call, and summarised by one grouped aggregate plus
-    one distributed exact-percentile pass.  The result (one row per measure)
-    is computed eagerly, like a report.
+    ``sources`` pairs each DataFrame with its ``(measure name, column)``
+    list.  Each source is read once and unpivoted into (measure, value) rows,
+    so several measures of one table share one scan; the stacked table is
+    persisted for the call and summarised by one grouped aggregate plus one
+    distributed exact-percentile pass.  The result (one row per measure, in
+    the given order) is computed eagerly, like a report.
     """
     from pyspark import StorageLevel
 
     from adyield.functions.quantiles import exact_percentiles
 
-    spark = measures[0][1].sparkSession
-    stacked = _union_all([df.select(F.lit(m).alias("measure"), F.col(c).cast("double").alias("value"))
-                          for m, df, c in measures]).where(F.col("value").isNotNull()) \
+    spark = sources[0][0].sparkSession
+    measures = [(m, df, c) for df, pairs in sources for m, c in pairs]
+    parts = []
+    for df, pairs in sources:
+        wide = df.select(*[F.col(c).cast("double").alias(m) for m, c in pairs])
+        parts.append(wide.unpivot([], [m for m, _ in pairs], "measure", "value"))
+    stacked = _union_all(parts).where(F.col("value").isNotNull()) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         basic = {r["measure"]: r for r in stacked.groupBy("measure").agg(

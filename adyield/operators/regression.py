@@ -173,20 +173,23 @@ def fit_stats(model: OlsModel, train: DataFrame, target: str = TARGET) -> DataFr
     resid = predict(model, train, target)
     w = Window.orderBy("date")
     resid = resid.withColumn("_d", F.col("residual") - F.lag("residual").over(w))
-    a = resid.agg(F.count(F.lit(1)).alias("n"), F.avg("daily_revenue").alias("ybar"),
-                  F.avg("residual").alias("ebar"),
-                  F.sum(F.col("residual") * F.col("residual")).alias("sse"),
+    y, e = F.col("daily_revenue"), F.col("residual")
+    # One pass of raw sums; central moments follow algebraically (residuals of a
+    # fit with an intercept have mean ~0, so this is numerically benign).
+    a = resid.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
+                  F.sum(e).alias("se"), F.sum(e * e).alias("sse"), F.sum(e * e * e).alias("se3"),
+                  F.sum(e * e * e * e).alias("se4"),
                   F.sum(F.col("_d") * F.col("_d")).alias("dw_num")).collect()[0]
     n = int(a["n"])
     p = len(model.terms)
     if n == 0:
         return spark.createDataFrame([(0, p - 1, -p) + (None,) * 11], FIT_STATS_SCHEMA)
-    ybar, ebar = float(a["ybar"]), float(a["ebar"])
-    m = resid.agg(
-        F.sum((F.col("daily_revenue") - ybar) ** 2).alias("sst"),
-        F.avg((F.col("residual") - ebar) ** 2).alias("m2"),
-        F.avg((F.col("residual") - ebar) ** 3).alias("m3"),
-        F.avg((F.col("residual") - ebar) ** 4).alias("m4")).collect()[0]
+    ybar, ebar = float(a["sy"]) / n, float(a["se"]) / n
+    r1, r2_, r3, r4 = ebar, float(a["sse"]) / n, float(a["se3"]) / n, float(a["se4"]) / n
+    m = {"sst": float(a["syy"]) - n * ybar * ybar,
+         "m2": r2_ - r1 ** 2,
+         "m3": r3 - 3 * r1 * r2_ + 2 * r1 ** 3,
+         "m4": r4 - 4 * r1 * r3 + 6 * r1 ** 2 * r2_ - 3 * r1 ** 4}
     sse, sst = float(a["sse"]), float(m["sst"])
     m2, m3, m4 = float(m["m2"]), float(m["m3"]), float(m["m4"])
     df_model, df_resid = p - 1, n - p
@@ -217,18 +220,17 @@ def fit_stats(model: OlsModel, train: DataFrame, target: str = TARGET) -> DataFr
 
 
 def evaluate(predictions: DataFrame, train_days: DataFrame, stats: DataFrame) -> DataFrame:
-    """Test R^2 (about the test mean), RMSE and MAE beside training R^2."""
+    """Test R^2 (about the test mean), RMSE and MAE beside training R^2, in one pass over the test days."""
+    y, r = F.col("daily_revenue"), F.col("residual")
     test = predictions.agg(
-        F.count(F.lit(1)).alias("test_days"), F.avg("daily_revenue").alias("_ybar"),
-        F.sum(F.col("residual") ** 2).alias("_sse"), F.avg(F.col("residual") ** 2).alias("_mse"),
-        F.avg(F.abs("residual")).alias("mae"))
-    sst = predictions.crossJoin(test.select("_ybar")).agg(
-        F.sum((F.col("daily_revenue") - F.col("_ybar")) ** 2).alias("_sst"))
+        F.count(F.lit(1)).alias("test_days"), F.sum(y).alias("_sy"), F.sum(y * y).alias("_syy"),
+        F.sum(r * r).alias("_sse"), F.avg(r * r).alias("_mse"), F.avg(F.abs(r)).alias("mae"))
     n_train = train_days.agg(F.count(F.lit(1)).alias("train_days"))
-    return n_train.crossJoin(test).crossJoin(sst).crossJoin(stats.select("r_squared")).select(
+    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("test_days")
+    return n_train.crossJoin(test).crossJoin(stats.select("r_squared")).select(
         F.col("train_days").cast("long"), F.col("test_days").cast("long"),
         F.col("r_squared").alias("train_r2"),
-        F.when(F.col("_sst") != 0, 1.0 - F.col("_sse") / F.col("_sst")).alias("test_r2"),
+        F.when(sst != 0, 1.0 - F.col("_sse") / sst).alias("test_r2"),
         F.sqrt("_mse").alias("rmse"), "mae")
 
 

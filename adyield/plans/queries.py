@@ -269,11 +269,11 @@ def describe_measures(spark, base) -> DataFrame:
     om = reports.with_contribution_margin(t.margined_orders)
     fcd = t.fact_campaign_daily
     return quality.describe_measures([
-        ("order_true_margin", t.margined_orders, "true_margin"),
-        ("order_contribution_margin", om, "contribution_margin"),
-        ("session_true_margin", t.attributed, "true_margin"),
-        ("roas", fcd, "roas"), ("cpc", fcd, "cpc"), ("ctr", fcd, "ctr"), ("cvr", fcd, "cvr"),
-        ("cac_proxy", fcd, "cac_proxy")])
+        (om, [("order_true_margin", "true_margin"),
+              ("order_contribution_margin", "contribution_margin")]),
+        (t.attributed, [("session_true_margin", "true_margin")]),
+        (fcd, [("roas", "roas"), ("cpc", "cpc"), ("ctr", "ctr"), ("cvr", "cvr"),
+               ("cac_proxy", "cac_proxy")])])
 
 
 def amount_identity(spark, base) -> DataFrame:
@@ -396,10 +396,15 @@ def monthly_baseline(spark, base, months: int = budget.MONTHS) -> DataFrame:
     return budget.monthly_baseline(_t(spark, base).fact_campaign_daily, months)
 
 
+def _budget_inputs(t: MarketingTables, months: int = budget.MONTHS):
+    """Channel totals, the monthly baseline derived from them, and the reallocation."""
+    prof = reports.channel_profitability(t.fact_campaign_daily)
+    baseline = budget.monthly_baseline_from_channels(prof, months)
+    return prof, baseline, budget.budget_reallocation(t.plan, prof, baseline)
+
+
 def _reallocation(t: MarketingTables, months: int = budget.MONTHS) -> DataFrame:
-    fcd = t.fact_campaign_daily
-    return budget.budget_reallocation(t.plan, reports.channel_profitability(fcd),
-                                      budget.monthly_baseline(fcd, months))
+    return _budget_inputs(t, months)[2]
 
 
 def budget_reallocation(spark, base) -> DataFrame:
@@ -407,9 +412,8 @@ def budget_reallocation(spark, base) -> DataFrame:
 
 
 def budget_scenarios(spark, base) -> DataFrame:
-    t = _t(spark, base)
-    return budget.budget_scenarios(_reallocation(t),
-                                   budget.monthly_baseline(t.fact_campaign_daily))
+    _, baseline, realloc = _budget_inputs(_t(spark, base))
+    return budget.budget_scenarios(realloc, baseline)
 
 
 def budget_constraints(spark, base) -> DataFrame:

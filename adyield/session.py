@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 #: Settings every job expects: UTC session zone (all timestamps are zone-less
 #: anyway), adaptive execution with skew-join splitting and partition
-#: coalescing, and no web UI.
+#: coalescing, no web UI, and clean-up of unreferenced checkpoints.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints written by a job are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
