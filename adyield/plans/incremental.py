@@ -12,8 +12,11 @@ store:
 3. recomputes the fact rows of the affected sessions only: new sessions,
    sessions that received new orders, and earlier first-visit rows of users
    whose first visit moved earlier;
-4. writes the new snapshot as the old one minus the affected session keys
-   plus the recomputed rows, then records the batch's cut-off.
+4. rewrites only the session months that hold affected sessions (old rows
+   of those months minus the affected keys, plus the recomputed rows), and
+   records the batch's cut-off with a manifest naming, for every month, the
+   version folder that holds it.  Arrivals land in recent months, so a
+   batch rewrites a few months instead of the whole table.
 
 A new state file is written last, so a crash leaves the previous state and
 re-running the batch reproduces the same result; a batch at or before the
@@ -78,11 +81,24 @@ class FactSessionsStore:
         finally:
             out.close()
 
-    def table(self) -> DataFrame | None:
-        st = self.state()
-        if not st["batch"]:
+    def _month_path(self, month: str, version: int) -> str:
+        return self._p("facts", f"v={version:06d}", f"session_month={month}")
+
+    def _months(self, manifest: dict, months) -> DataFrame | None:
+        parts = [self.spark.read.parquet(self._month_path(m, manifest[m]))
+                 for m in sorted(months) if m in manifest]
+        if not parts:
             return None
-        return self.spark.read.parquet(self._p("facts", f"v={st['batch']:06d}"))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def table(self) -> DataFrame | None:
+        """The current fact_sessions: each month read from the version that last wrote it."""
+        manifest = self.state().get("months", {})
+        out = self._months(manifest, manifest)
+        return None if out is None else out.select(*facts.FACT_SESSIONS_COLUMNS)
 
     def _stored(self, name: str, below: int) -> DataFrame | None:
         if below <= 1:
@@ -166,13 +182,25 @@ class FactSessionsStore:
             "discount_rate",
             F.when(F.col("gross_amount") > 0, F.col("discount_amount") / F.col("gross_amount"))
              .otherwise(F.lit(0.0))).select(*facts.FACT_SESSIONS_COLUMNS)
-        if old is not None:
-            kept = old.join(affected, "session_id", "left_anti")
+        # A session's month never changes (its clean row is fixed at first arrival), so
+        # only the months of the rebuilt rows are rewritten; every other month keeps the
+        # files of the version that last wrote it.
+        month = F.date_format("session_date", "yyyy-MM")
+        rebuilt = rebuilt.withColumn("session_month", month)
+        touched = sorted(r[0] for r in rebuilt.select("session_month").distinct().collect())
+        manifest = dict(st.get("months", {}))
+        old_touched = self._months(manifest, touched)
+        if old_touched is not None:
+            kept = old_touched.join(affected, "session_id", "left_anti") \
+                .withColumn("session_month", month)
             snapshot = kept.unionByName(rebuilt)
         else:
             snapshot = rebuilt
-        snapshot.write.mode("overwrite").parquet(self._p("facts", f"v={i:06d}"))
-        self._save_state({"batch": i, "cutoff": str(cutoff)})
+        snapshot.write.mode("overwrite").partitionBy("session_month") \
+            .parquet(self._p("facts", f"v={i:06d}"))
+        for m in touched:
+            manifest[m] = i
+        self._save_state({"batch": i, "cutoff": str(cutoff), "months": manifest})
         return True
 
 
