@@ -91,17 +91,28 @@ def distinct_channels(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def flag_value_counts(flags: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Per (flag, value 0/1): rows carrying that value, zero counts included."""
-    frames = []
+    """Per (flag, value 0/1): rows carrying that value, zero counts included.
+
+    Flags read from the same DataFrame are counted in one aggregate over it.
+    """
+    groups: list[tuple[DataFrame, list[tuple[str, str]]]] = []
     for flag_name, df, col in flags:
-        one = df.agg(F.count_if(F.col(col) == 0).alias("c0"), F.count_if(F.col(col) == 1).alias("c1"))
-        frames.append(one.select(F.lit(flag_name).alias("flag_name"),
-                                 F.explode(F.array(
-                                     F.struct(F.lit(0).alias("v"), F.col("c0").alias("n")),
-                                     F.struct(F.lit(1).alias("v"), F.col("c1").alias("n"))))
-                                 .alias("x"))
-                      .select("flag_name", F.col("x.v").cast("int").alias("flag_value"),
-                              F.col("x.n").cast("long").alias("row_count")))
+        for g in groups:
+            if g[0] is df:
+                g[1].append((flag_name, col))
+                break
+        else:
+            groups.append((df, [(flag_name, col)]))
+    frames = []
+    for df, pairs in groups:
+        one = df.agg(*[F.count_if(F.col(c) == v).alias(f"_{i}_{v}")
+                       for i, (_, c) in enumerate(pairs) for v in (0, 1)])
+        cells = [F.struct(F.lit(name).alias("flag_name"), F.lit(v).alias("flag_value"),
+                          F.col(f"_{i}_{v}").alias("row_count"))
+                 for i, (name, _) in enumerate(pairs) for v in (0, 1)]
+        frames.append(one.select(F.explode(F.array(*cells)).alias("x")).select(
+            F.col("x.flag_name").alias("flag_name"), F.col("x.flag_value").cast("int").alias("flag_value"),
+            F.col("x.row_count").cast("long").alias("row_count")))
     return _union_all(frames)
 
 

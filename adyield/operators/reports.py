@@ -83,13 +83,16 @@ def device_channel(fact_sess: DataFrame) -> DataFrame:
     ).withColumn("conversion_rate", ratio_nonzero("orders", "sessions"))
 
 
-def blended_vs_attributed(clean_orders: DataFrame, clean_spend: DataFrame,
-                          fcd: DataFrame) -> DataFrame:
-    """All order revenue and attributed revenue per rupee of spend, and the gap."""
+def blended_vs_attributed(clean_orders: DataFrame, fcd: DataFrame) -> DataFrame:
+    """All order revenue and attributed revenue per rupee of spend, and the gap.
+
+    Total spend is read from the campaign-day facts, which hold exactly one
+    row per clean spend row, so the facts are scanned once for both sums.
+    """
     gross = clean_orders.agg(F.sum("gross_amount").alias("total_gross_revenue"))
-    spend = clean_spend.agg(F.sum("spend").alias("total_spend"))
-    attributed = fcd.agg(F.sum("attributed_revenue").alias("total_attributed_revenue"))
-    one = gross.crossJoin(attributed).crossJoin(spend)
+    facts_sums = fcd.agg(F.sum("attributed_revenue").alias("total_attributed_revenue"),
+                         F.sum("spend").alias("total_spend"))
+    one = gross.crossJoin(facts_sums)
     return one.select(
         F.coalesce("total_gross_revenue", F.lit(0.0)).alias("total_gross_revenue"),
         F.coalesce("total_attributed_revenue", F.lit(0.0)).alias("total_attributed_revenue"),

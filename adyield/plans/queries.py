@@ -100,7 +100,7 @@ def true_cac(spark, base) -> DataFrame:
 
 def blended_vs_attributed(spark, base) -> DataFrame:
     t = _t(spark, base)
-    return reports.blended_vs_attributed(t.orders, t.spend, t.fact_campaign_daily)
+    return reports.blended_vs_attributed(t.orders, t.fact_campaign_daily)
 
 
 def channel_conversion(spark, base) -> DataFrame:
@@ -258,7 +258,7 @@ def flag_value_counts(spark, base) -> DataFrame:
     t = _t(spark, base)
     return quality.flag_value_counts([
         ("is_new_user", t.sessions_flagged, "is_new_user"),
-        ("purchase_flag", t.attributed, "purchase_flag"),
+        ("purchase_flag", t.sessions_flagged, "purchase_flag"),
         ("net_gt_gross_flag", t.orders, "net_gt_gross_flag"),
         ("margin_outlier_flag", t.order_margin, "margin_outlier_flag"),
         ("promo_flag", _promo(t.fact_campaign_daily), "promo_flag")])

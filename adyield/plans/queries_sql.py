@@ -384,6 +384,49 @@ SELECT date, CASE WHEN row_number() OVER (ORDER BY date) <= floor(0.8 * count(*)
                   ELSE 'test' END AS split
 FROM (SELECT DISTINCT date FROM ca)""")
 
+#: The five channels of the test tables, in name order (the pivot's columns).
+_CHANNELS = ("email", "organic", "paid_social", "referral", "search")
+_PIVOT = "SELECT date, " + ", ".join(
+    f"coalesce(sum(CASE WHEN channel = '{c}' THEN spend END), 0) AS spend_{c}" for c in _CHANNELS
+) + " FROM fcd GROUP BY date"
+SPEND_PIVOT_SQL = with_base(_PIVOT)
+REGRESSION_FEATURES_SQL = with_base(f"""
+SELECT p.*, CAST(isodow(p.date) - 1 AS INTEGER) AS day_of_week,
+       CAST(datediff('day', (SELECT min(date) FROM fcd), p.date) AS INTEGER) AS trend,
+       f.promo_flag, coalesce(r.daily_revenue, 0) AS daily_revenue
+FROM ({_PIVOT}) p
+JOIN (SELECT date, CAST(max(promo_flag) AS INTEGER) AS promo_flag FROM fcd GROUP BY date) f ON f.date = p.date
+LEFT JOIN (SELECT CAST(order_ts AS DATE) AS order_date, sum(gross_amount) AS daily_revenue
+           FROM co GROUP BY 1) r ON r.order_date = p.date""")
+
+
+def _dup(table: str, key: str | None, dedup: bool) -> str:
+    removed = (f"count(*) - count(DISTINCT {key})" if key else
+               "count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))".format(t=table)
+               if dedup else "NULL")
+    return (f"SELECT '{table}' AS table_name, count(*) AS row_count, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows, "
+            f"CAST({removed} AS BIGINT) AS removed_by_dedup FROM {table}")
+
+
+DUPLICATE_COUNTS_SQL = "\nUNION ALL\n".join([
+    _dup("shop_users", None, False), _dup("web_sessions", "session_id", True),
+    _dup("shop_orders", "order_id", True), _dup("order_lines", None, False),
+    _dup("products", None, False), _dup("campaigns", None, False),
+    _dup("ad_spend_daily", None, True)])
+
+
+def _flag_rows(name: str, source: str, col: str) -> str:
+    return (f"SELECT '{name}', 0, count(*) FILTER (WHERE {col} = 0) FROM {source} UNION ALL "
+            f"SELECT '{name}', 1, count(*) FILTER (WHERE {col} = 1) FROM {source}")
+
+
+FLAG_VALUE_COUNTS_SQL = with_base("\nUNION ALL\n".join([
+    _flag_rows("is_new_user", "fs", "is_new_user"), _flag_rows("purchase_flag", "fs", "purchase_flag"),
+    _flag_rows("net_gt_gross_flag", "co", "net_gt_gross_flag"),
+    _flag_rows("margin_outlier_flag", "om", "margin_outlier_flag"),
+    _flag_rows("promo_flag", "promo_flags", "promo_flag")]))
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""

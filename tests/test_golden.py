@@ -121,7 +121,7 @@ def test_channel_reports(case):
     cac = by(reports.true_cac(reports.channel_profitability(case["fcd"]), sess), "channel")
     assert (cac["search"].new_users, cac["search"].true_cac) == (2, 175)
     assert (cac["email"].new_users, cac["email"].true_cac) == (1, 50)
-    b = reports.blended_vs_attributed(case["co"], cleaning.clean_ad_spend(case["spend"]), case["fcd"]).collect()[0]
+    b = reports.blended_vs_attributed(case["co"], case["fcd"]).collect()[0]
     assert (b.blended_roas, b.attributed_roas, b.unattributed_gap) == (1.625, 1.5, 50)
 
 
