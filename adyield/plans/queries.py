@@ -83,6 +83,7 @@ def spend_pivot(spark, base) -> DataFrame:
 # ---------------------------------------------------------------- channels
 
 def channel_performance(spark, base) -> DataFrame:
+    """Per channel: spend, attributed revenue and orders, and revenue per rupee of spend."""
     return reports.channel_performance(_t(spark, base).fact_campaign_daily)
 
 
@@ -93,36 +94,43 @@ def channel_profitability(spark, base, from_date=None, to_date=None) -> DataFram
 
 
 def true_cac(spark, base) -> DataFrame:
+    """Per channel: spend per distinct first-visit user the channel brought."""
     t = _t(spark, base)
     return reports.true_cac(reports.channel_profitability(t.fact_campaign_daily),
                             t.sessions_flagged)
 
 
 def blended_vs_attributed(spark, base) -> DataFrame:
+    """All order revenue and last-touch attributed revenue per rupee of spend, and the gap."""
     t = _t(spark, base)
     return reports.blended_vs_attributed(t.orders, t.fact_campaign_daily)
 
 
 def channel_conversion(spark, base) -> DataFrame:
+    """Per channel: distinct sessions, orders and the share of sessions that end in an order."""
     return reports.channel_conversion(_t(spark, base).attributed)
 
 
 def device_channel(spark, base) -> DataFrame:
+    """Per device and channel: sessions, orders, revenue and conversion rate."""
     return reports.device_channel(_t(spark, base).attributed)
 
 
 def executive_kpis(spark, base, from_date=None, to_date=None) -> DataFrame:
+    """One-row business summary of spend, sessions, orders, revenue, margin and ratios."""
     return reports.executive_kpis(_t(spark, base).fact_campaign_daily, from_date, to_date)
 
 
 # --------------------------------------------------------------- campaigns
 
 def campaign_summary(spark, base, from_date=None, to_date=None) -> DataFrame:
+    """Per campaign: channel, spend, attributed revenue and orders, and ROAS."""
     fcd = reports.in_date_range(_t(spark, base).fact_campaign_daily, from_date, to_date)
     return reports.campaign_summary(fcd)
 
 
 def campaign_funnel(spark, base) -> DataFrame:
+    """Per campaign: clicks, sessions, orders, revenue, ROAS, cost per click, conversion, order value."""
     return reports.campaign_funnel(_t(spark, base).fact_campaign_daily)
 
 
@@ -132,42 +140,51 @@ def _fixed_funnel(spark, base) -> DataFrame:
 
 
 def wasteful_campaigns(spark, base) -> DataFrame:
+    """Campaigns above the 75th percentile of spend that return less than their spend."""
     return reports.wasteful_campaigns(_fixed_funnel(spark, base))
 
 
 def wasted_spend_share(spark, base) -> DataFrame:
+    """Spend of the wasteful campaigns, all spend, and the wasted fraction."""
     funnel = _fixed_funnel(spark, base)
     return reports.wasted_spend_share(reports.wasteful_campaigns(funnel), funnel)
 
 
 def spend_inefficiency(spark, base) -> DataFrame:
+    """Wasteful campaigns with their shares of all spend and revenue and their unit costs."""
     funnel = _fixed_funnel(spark, base)
     return reports.spend_inefficiency(reports.wasteful_campaigns(funnel), funnel)
 
 
 def top_campaigns_by_spend(spark, base, k: int = 10) -> DataFrame:
+    """The k campaigns with the largest spend, ranked."""
     return reports.top_campaigns_by_spend(campaign_summary(spark, base), k)
 
 
 def top_campaigns_by_revenue(spark, base, k: int = 5) -> DataFrame:
+    """The k campaigns with the largest attributed revenue, ranked."""
     return reports.top_campaigns_by_revenue(campaign_summary(spark, base), k)
 
 
 def worst_campaigns_by_roas(spark, base, k: int = 10) -> DataFrame:
+    """The k campaigns with the lowest ROAS (no ROAS last), ranked."""
     return reports.worst_campaigns_by_roas(campaign_funnel(spark, base), k)
 
 
 def best_campaign_day(spark, base) -> DataFrame:
+    """The campaign-day with the highest ROAS."""
     return reports.best_campaign_day(_t(spark, base).fact_campaign_daily)
 
 
 # ------------------------------------------------------------------ orders
 
 def top_margin_orders(spark, base, k: int = 5) -> DataFrame:
+    """The k orders with the highest net contribution margin, for outlier inspection."""
     return reports.top_margin_orders(_t(spark, base).margined_orders, k)
 
 
 def top_order_lines(spark, base) -> DataFrame:
+    """Line items of the order with the highest net contribution margin."""
     t = _t(spark, base)
     return reports.top_order_lines(t.margined_orders, t.enriched_lines)
 
@@ -184,23 +201,28 @@ def order_lookup(spark, base, order_id: str | None = None) -> DataFrame:
 # ------------------------------------------------------------- categories
 
 def category_margin(spark, base) -> DataFrame:
+    """Per product category: line revenue, cost, margin and margin fraction."""
     return reports.category_margin(_t(spark, base).enriched_lines)
 
 
 def category_performance(spark, base) -> DataFrame:
+    """Per category: revenue, cost, margin, margin %, revenue share % and distinct orders."""
     return reports.category_performance(_t(spark, base).enriched_lines)
 
 
 def new_vs_returning(spark, base) -> DataFrame:
+    """First-visit against returning sessions: sessions, orders, conversion, revenue, order value."""
     return reports.new_vs_returning(_t(spark, base).sessions_flagged)
 
 
 def city_tier_performance(spark, base) -> DataFrame:
+    """Per buyer city tier: orders, revenue, margin, order value, revenue share and margin %."""
     t = _t(spark, base)
     return reports.buyer_performance(t.margined_orders, t.users, "city_tier")
 
 
 def segment_performance(spark, base) -> DataFrame:
+    """Per customer segment: orders, revenue, margin, order value, revenue share and margin %."""
     t = _t(spark, base)
     return reports.buyer_performance(t.margined_orders, t.users, "segment")
 
@@ -208,18 +230,22 @@ def segment_performance(spark, base) -> DataFrame:
 # ------------------------------------------------------------------ weekly
 
 def weekly_kpis(spark, base) -> DataFrame:
+    """Per Monday-start week: spend, sessions, orders, revenue, conversion, revenue per session, ROAS."""
     return reports.weekly_kpis(_t(spark, base).fact_campaign_daily)
 
 
 def weekly_kpis_extended(spark, base) -> DataFrame:
+    """Per week: seven totals plus ROAS, margin ROAS and rounded unit KPIs."""
     return reports.weekly_kpis_extended(_t(spark, base).fact_campaign_daily)
 
 
 def weekly_margin_roas(spark, base) -> DataFrame:
+    """Per week: spend, revenue, margin and margin ROAS."""
     return reports.weekly_margin_roas(_t(spark, base).fact_campaign_daily)
 
 
 def weekly_anomalies(spark, base) -> DataFrame:
+    """Each week's attributed revenue against the mean of the four weeks before it."""
     return reports.weekly_anomalies(weekly_margin_roas(spark, base))
 
 
@@ -231,14 +257,17 @@ def _raw_pipeline(spark, base) -> dict[str, DataFrame]:
 
 
 def table_profile(spark, base) -> DataFrame:
+    """Per raw table and column: type, row count and non-null count."""
     return quality.table_profile(_raw_pipeline(spark, base))
 
 
 def duplicate_counts(spark, base) -> DataFrame:
+    """Per raw table: rows, fully repeated rows, and rows key deduplication removes."""
     return quality.duplicate_counts(_raw_pipeline(spark, base))
 
 
 def null_counts(spark, base) -> DataFrame:
+    """Nulls per column of sessions and orders, before and after cleaning."""
     t = _t(spark, base)
     return quality.null_counts([
         ("raw", "web_sessions", t.raw("web_sessions")),
@@ -248,12 +277,14 @@ def null_counts(spark, base) -> DataFrame:
 
 
 def distinct_channels(spark, base) -> DataFrame:
+    """Channel labels exactly as stored in sessions and in the campaign register, with row counts."""
     t = _t(spark, base)
     return quality.distinct_channels({"web_sessions": t.raw("web_sessions"),
                                       "campaigns": t.raw("campaigns")})
 
 
 def flag_value_counts(spark, base) -> DataFrame:
+    """Rows per value of each 0/1 flag of the pipeline."""
     from adyield.operators.facts import promo_days as _promo
     t = _t(spark, base)
     return quality.flag_value_counts([
@@ -265,6 +296,7 @@ def flag_value_counts(spark, base) -> DataFrame:
 
 
 def describe_measures(spark, base) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of margins and campaign-day KPIs."""
     t = _t(spark, base)
     om = reports.with_contribution_margin(t.margined_orders)
     fcd = t.fact_campaign_daily
@@ -277,29 +309,35 @@ def describe_measures(spark, base) -> DataFrame:
 
 
 def amount_identity(spark, base) -> DataFrame:
+    """Sum and count of discrepancies in gross - discount = net over orders."""
     return quality.amount_identity(_t(spark, base).orders)
 
 
 def line_revenue_check(spark, base) -> DataFrame:
+    """Sum and count of discrepancies between order gross amounts and their line items."""
     t = _t(spark, base)
     return quality.line_revenue_check(t.orders, t.lines)
 
 
 def max_orders_per_session(spark, base) -> DataFrame:
+    """Largest number of orders placed in one session, and sessions with several."""
     return quality.max_orders_per_session(_t(spark, base).orders)
 
 
 def margin_conservation(spark, base) -> DataFrame:
+    """Margin carried by the session facts against all order margin, and the difference."""
     t = _t(spark, base)
     return quality.margin_conservation(t.attributed, t.margined_orders)
 
 
 def missing_cost_lines(spark, base) -> DataFrame:
+    """Order lines whose product is unknown or has no cost."""
     t = _t(spark, base)
     return quality.missing_cost_lines(t.lines, t.products)
 
 
 def raw_input_validation(spark, base) -> DataFrame:
+    """Count of each known defect per raw table; no row is changed."""
     return quality.raw_input_validation(_raw_pipeline(spark, base))
 
 
@@ -346,34 +384,42 @@ class RevenueModel:
 
 
 def regression_features(spark, base) -> DataFrame:
+    """One row per spend day: spend per channel, calendar controls, platform promo flag, revenue."""
     return RevenueModel(spark, base).features
 
 
 def regression_time_split(spark, base) -> DataFrame:
+    """The first 80% of spend days for training, the rest for testing."""
     return RevenueModel(spark, base).split
 
 
 def ols_fit(spark, base) -> DataFrame:
+    """Coefficients of the daily revenue regression with standard errors, t, p and 95% intervals."""
     return RevenueModel(spark, base).coefficients()
 
 
 def ols_fit_stats(spark, base) -> DataFrame:
+    """Goodness of fit and residual diagnostics of the revenue regression."""
     return RevenueModel(spark, base).fit_stats()
 
 
 def ols_predict(spark, base) -> DataFrame:
+    """Predicted daily revenue for the held-out test days."""
     return RevenueModel(spark, base).predictions()
 
 
 def ols_evaluate(spark, base) -> DataFrame:
+    """Test R^2, RMSE and MAE beside training R^2."""
     return RevenueModel(spark, base).evaluation()
 
 
 def marginal_effects(spark, base) -> DataFrame:
+    """Revenue per extra rupee of each channel's spend, with significance, plus promo lift and trend."""
     return regression.marginal_effects(RevenueModel(spark, base).coefficients())
 
 
 def attribution_vs_regression(spark, base) -> DataFrame:
+    """Per channel: attributed revenue beside regression coefficient x spend."""
     prof = channel_profitability(spark, base)
     return regression.attribution_vs_regression(prof, RevenueModel(spark, base).coefficients())
 
@@ -393,6 +439,7 @@ def lagged_spend_regression(spark, base, lags=(1, 7)) -> DataFrame:
 # ------------------------------------------------------------------ budget
 
 def monthly_baseline(spark, base, months: int = budget.MONTHS) -> DataFrame:
+    """Average monthly spend, attributed revenue and margin over the history."""
     return budget.monthly_baseline(_t(spark, base).fact_campaign_daily, months)
 
 
@@ -408,38 +455,46 @@ def _reallocation(t: MarketingTables, months: int = budget.MONTHS) -> DataFrame:
 
 
 def budget_reallocation(spark, base) -> DataFrame:
+    """Per plan channel: current and proposed spend, bounds, haircut ROAS and projected revenue."""
     return _reallocation(_t(spark, base))
 
 
 def budget_scenarios(spark, base) -> DataFrame:
+    """Baseline, base, best and worst monthly revenue and margin under the proposed split."""
     _, baseline, realloc = _budget_inputs(_t(spark, base))
     return budget.budget_scenarios(realloc, baseline)
 
 
 def budget_constraints(spark, base) -> DataFrame:
+    """Flags where the proposed split breaks spend bounds or share limits."""
     t = _t(spark, base)
     return budget.budget_constraints(_reallocation(t), t.plan)
 
 
 def budget_sensitivity(spark, base, shock_pct: float = 10.0) -> DataFrame:
+    """Change in projected revenue when one channel's conversion or cost per click moves."""
     return budget.budget_sensitivity(_reallocation(_t(spark, base)), shock_pct)
 
 
 # ------------------------------------------------------------- approximate
 
 def approx_margin_quartiles(spark, base) -> DataFrame:
+    """Sketch quartiles of order margin, the fence from them and the orders above it."""
     return approx.approx_margin_quartiles(_t(spark, base).margined_orders)
 
 
 def approx_channel_daily_reach(spark, base) -> DataFrame:
+    """Per day and channel: exact sessions and estimated distinct users."""
     return approx.approx_channel_daily_reach(_t(spark, base).sessions)
 
 
 def approx_segment_order_value_quantiles(spark, base) -> DataFrame:
+    """Per segment: orders and sketch median and 90th percentile of order value."""
     t = _t(spark, base)
     return approx.approx_segment_order_value_quantiles(t.orders, t.users)
 
 
 def multi_touch_attribution(spark, base) -> DataFrame:
+    """Per channel: orders and revenue credited by last-touch, first-touch and linear models."""
     t = _t(spark, base)
     return attribution.multi_touch_attribution(t.sessions, t.orders)
