@@ -6,7 +6,6 @@ from collections import defaultdict
 import pytest
 
 from adyield.operators.attribution import multi_touch_attribution
-from adyield.operators.cleaning import clean_orders, clean_sessions
 from adyield.plans import queries
 
 
