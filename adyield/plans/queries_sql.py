@@ -428,6 +428,39 @@ FLAG_VALUE_COUNTS_SQL = with_base("\nUNION ALL\n".join([
     _flag_rows("promo_flag", "promo_flags", "promo_flag")]))
 
 
+_RAW_SESSION_COLS = ("session_id", "user_id", "session_ts", "device", "channel", "campaign_id",
+                     "landing_page", "ingested_at")
+_RAW_ORDER_COLS = ("order_id", "session_id", "user_id", "order_ts", "gross_amount", "discount_amount",
+                   "net_amount", "ingested_at")
+_CLEAN_ORDER_COLS = _RAW_ORDER_COLS[:-1] + ("net_gt_gross_flag",)
+
+
+def _nulls(stage: str, table: str, source: str, cols) -> list[str]:
+    return [f"SELECT '{stage}', '{table}', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {source}"
+            for c in cols]
+
+
+NULL_COUNTS_SQL = with_base("\nUNION ALL\n".join(
+    _nulls("raw", "web_sessions", "web_sessions", _RAW_SESSION_COLS)
+    + _nulls("raw", "shop_orders", "shop_orders", _RAW_ORDER_COLS)
+    + _nulls("clean", "web_sessions", "cs", _RAW_SESSION_COLS)
+    + _nulls("clean", "shop_orders", "co", _CLEAN_ORDER_COLS)))
+
+DESCRIBE_MEASURES_SQL = with_base("""
+SELECT measure, count(value), avg(value), CASE WHEN count(value) >= 2 THEN stddev_samp(value) END,
+       min(value), quantile_cont(value, 0.25), quantile_cont(value, 0.5), quantile_cont(value, 0.75),
+       max(value)
+FROM (SELECT 'order_true_margin' AS measure, true_margin AS value FROM om0
+      UNION ALL SELECT 'order_contribution_margin', net_amount - total_product_cost FROM om0
+      UNION ALL SELECT 'session_true_margin', true_margin FROM fs
+      UNION ALL SELECT 'roas', roas FROM fcd
+      UNION ALL SELECT 'cpc', cpc FROM fcd
+      UNION ALL SELECT 'ctr', ctr FROM fcd
+      UNION ALL SELECT 'cvr', cvr FROM fcd
+      UNION ALL SELECT 'cac_proxy', cac_proxy FROM fcd)
+GROUP BY measure""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
