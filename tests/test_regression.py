@@ -108,3 +108,21 @@ def test_distribution_helpers():
     assert t_ppf(0.975, 10) == pytest.approx(2.2281388519649385, rel=1e-10)
     assert t_sf2(2.0, 5) == pytest.approx(0.10193947882985836, rel=1e-9)
     assert f_sf(3.0, 3, 20) == pytest.approx(0.054858618668295, rel=1e-8)
+
+
+def test_agrees_with_mllib_linear_regression(model):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    data = VectorAssembler(inputCols=model.regressors, outputCol="features") \
+        .transform(model.train.select(*model.regressors, "daily_revenue"))
+    fit = LinearRegression(featuresCol="features", labelCol="daily_revenue", solver="normal",
+                           regParam=0.0, standardization=False, fitIntercept=True).fit(data)
+    coef = {r.term: r for r in model.coefficients().collect()}
+    assert coef["const"].coefficient == pytest.approx(fit.intercept, rel=1e-6, abs=1e-6)
+    for i, term in enumerate(model.regressors):
+        assert coef[term].coefficient == pytest.approx(fit.coefficients[i], rel=1e-6, abs=1e-6)
+        # MLlib lists the intercept's statistics last.
+        assert coef[term].std_error == pytest.approx(fit.summary.coefficientStandardErrors[i], rel=1e-6)
+        assert coef[term].p_value == pytest.approx(fit.summary.pValues[i], rel=1e-5, abs=1e-10)
+    assert model.fit_stats().collect()[0].r_squared == pytest.approx(fit.summary.r2, rel=1e-9)
