@@ -163,6 +163,11 @@ def with_base(final_select: str) -> str:
     return "WITH " + BASE_CTES.strip() + "\n" + final_select
 
 
+def named(sql: str, columns: str) -> str:
+    """``sql`` with its output columns renamed, in order, to ``columns``."""
+    return f"SELECT * FROM (\n{sql}\n) AS result({columns})"
+
+
 CLEAN_SESSIONS_SQL = with_base("SELECT * FROM cs")
 CLEAN_ORDERS_SQL = with_base("SELECT * FROM co")
 CLEAN_AD_SPEND_SQL = with_base("SELECT * FROM ca")
@@ -461,6 +466,31 @@ FROM (SELECT 'order_true_margin' AS measure, true_margin AS value FROM om0
 GROUP BY measure""")
 
 
+# Output column names, as the Spark queries name them.
+BLENDED_VS_ATTRIBUTED_SQL = named(BLENDED_VS_ATTRIBUTED_SQL, "total_gross_revenue, total_attributed_revenue, total_spend, blended_roas, attributed_roas, unattributed_gap")
+EXECUTIVE_KPIS_SQL = named(EXECUTIVE_KPIS_SQL, "total_spend, total_sessions, total_orders, total_revenue, total_margin, roas, margin_roas, cvr, cac_proxy")
+WASTED_SPEND_SHARE_SQL = named(WASTED_SPEND_SHARE_SQL, "wasted_spend, total_spend, wasted_share")
+NEW_VS_RETURNING_SQL = named(NEW_VS_RETURNING_SQL, "user_type, sessions, orders, cvr_pct, total_revenue, aov")
+CITY_TIER_PERFORMANCE_SQL = named(CITY_TIER_PERFORMANCE_SQL, "city_tier, orders, total_revenue, total_margin, aov, revenue_share_pct, margin_pct")
+SEGMENT_PERFORMANCE_SQL = named(SEGMENT_PERFORMANCE_SQL, "segment, orders, total_revenue, total_margin, aov, revenue_share_pct, margin_pct")
+WEEKLY_KPIS_SQL = named(WEEKLY_KPIS_SQL, "week_start, spend, sessions, orders, revenue, conversion_rate, revenue_per_session, roas")
+WEEKLY_KPIS_EXTENDED_SQL = named(WEEKLY_KPIS_EXTENDED_SQL, "week_start, total_spend, total_impressions, total_clicks, attributed_sessions, attributed_orders, attributed_revenue, attributed_margin, roas, margin_roas, conversion_rate_pct, ctr_pct, cpc, aov, revenue_per_session")
+WEEKLY_MARGIN_ROAS_SQL = named(WEEKLY_MARGIN_ROAS_SQL, "week_start, total_spend, total_revenue, total_margin, margin_roas")
+WEEKLY_ANOMALIES_SQL = named(WEEKLY_ANOMALIES_SQL, "week_start, total_revenue, prior_4wk_avg, uplift_pct")
+AMOUNT_IDENTITY_SQL = named(AMOUNT_IDENTITY_SQL, "orders_checked, abs_diff_sum, mismatched_orders")
+LINE_REVENUE_CHECK_SQL = named(LINE_REVENUE_CHECK_SQL, "orders_checked, abs_diff_sum, mismatched_orders")
+MAX_ORDERS_PER_SESSION_SQL = named(MAX_ORDERS_PER_SESSION_SQL, "max_orders, sessions_with_multiple_orders")
+MARGIN_CONSERVATION_SQL = named(MARGIN_CONSERVATION_SQL, "session_margin_total, order_margin_total, difference")
+MISSING_COST_LINES_SQL = named(MISSING_COST_LINES_SQL, "total_lines, missing_cost_lines, unknown_product_lines")
+MONTHLY_BASELINE_SQL = named(MONTHLY_BASELINE_SQL, "total_spend, total_revenue, total_margin, monthly_spend, monthly_revenue, monthly_margin")
+BUDGET_SCENARIOS_SQL = named(BUDGET_SCENARIOS_SQL, "scenario, factor, revenue, revenue_change_pct, margin, margin_change_pct")
+BUDGET_CONSTRAINTS_SQL = named(BUDGET_CONSTRAINTS_SQL, "channel, proposed_share_pct, min_share_pct, max_share_pct, proposed_spend, min_spend, max_spend, below_min_spend, above_max_spend, below_min_share, above_max_share, any_breach, plan_share_total")
+BUDGET_SENSITIVITY_SQL = named(BUDGET_SENSITIVITY_SQL, "channel, driver, shock_pct, revenue_change, total_revenue")
+FLAG_VALUE_COUNTS_SQL = named(FLAG_VALUE_COUNTS_SQL, "flag_name, flag_value, row_count")
+NULL_COUNTS_SQL = named(NULL_COUNTS_SQL, "stage, table_name, column_name, null_count")
+DESCRIBE_MEASURES_SQL = named(DESCRIBE_MEASURES_SQL, "measure, count, mean, std, min, p25, p50, p75, max")
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

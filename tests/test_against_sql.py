@@ -16,3 +16,14 @@ def test_query_matches_sql(spark, data_root, name, folder):
     df = getattr(queries, name)(spark, base)
     expected = duck(base).execute(ORACLES[name]).fetchall()
     assert_rows_equal(df.collect(), expected, f"{name}@{folder}")
+
+
+def test_sql_column_names_match_queries(spark, sf001):
+    con = duck(sf001)
+    wrong = {}
+    for name, sql in ORACLES.items():
+        cols = [d[0] for d in con.execute(sql).description]
+        expected = getattr(queries, name)(spark, sf001).columns
+        if cols != expected:
+            wrong[name] = (cols, expected)
+    assert not wrong, wrong
