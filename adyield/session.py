@@ -56,6 +56,7 @@ def work_dir(spark: SparkSession) -> str:
     if not conf:
         conf = tempfile.mkdtemp(prefix="adyield-")
         spark.conf.set("spark.checkpoint.dir", conf)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
 
