@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import approx, attribution, budget, quality, regression, reports
+from adyield.operators import approx, attribution, budget, quality, regression, reports, trends
 from adyield.operators.cleaning import clean_ad_spend as _clean_ad_spend
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
@@ -498,3 +498,16 @@ def multi_touch_attribution(spark, base) -> DataFrame:
     """Per channel: orders and revenue credited by last-touch, first-touch and linear models."""
     t = _t(spark, base)
     return attribution.multi_touch_attribution(t.sessions, t.orders)
+
+
+# ------------------------------------------------------------------ trends
+
+def cohort_retention(spark, base) -> DataFrame:
+    """Per first-visit week and week offset: cohort size, returning users, buyers and revenue."""
+    t = _t(spark, base)
+    return trends.cohort_retention(t.sessions, t.orders)
+
+
+def campaign_daily_anomalies(spark, base) -> DataFrame:
+    """Every campaign-day's attributed revenue against the campaign's trailing mean, with a flag."""
+    return trends.campaign_daily_anomalies(_t(spark, base).fact_campaign_daily)
