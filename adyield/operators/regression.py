@@ -276,3 +276,18 @@ def lagged_features(features: DataFrame, lags=(1, 7)) -> DataFrame:
             out = out.withColumn(f"{c}_lag{k}", F.coalesce(F.lag(c, k).over(w), F.lit(0.0)))
     return out
 
+
+
+def log_spend_features(features: DataFrame) -> DataFrame:
+    """The day table with ``log(1 + spend)`` per channel and ``log(1 + revenue)`` as target."""
+    spend_cols = sorted(c for c in features.columns if c.startswith("spend_"))
+    return features.select(
+        "date", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in spend_cols],
+        *CONTROLS, F.log1p(F.greatest(F.col(TARGET), F.lit(0.0))).alias(TARGET))
+
+
+def elasticity_table(coefficients: DataFrame) -> DataFrame:
+    """Per spend term of a log-log fit: channel, elasticity, its interval and p-value."""
+    return coefficients.where(F.col("term").startswith("spend_")).select(
+        F.regexp_replace("term", "^spend_", "").alias("channel"),
+        F.col("coefficient").alias("elasticity"), "std_error", "ci_low", "ci_high", "p_value")

@@ -436,6 +436,15 @@ def lagged_spend_regression(spark, base, lags=(1, 7)) -> DataFrame:
     return regression.coefficient_table(spark, model)
 
 
+def channel_spend_elasticity(spark, base) -> DataFrame:
+    """Per channel: % change in daily revenue per 1% more spend, from a log-log fit on training days."""
+    m = RevenueModel(spark, base)
+    logged = regression.log_spend_features(m.features)
+    train = logged.join(m.split.where(F.col("split") == "train"), "date", "left_semi")
+    model = regression.fit_ols(train, m.regressors)
+    return regression.elasticity_table(regression.coefficient_table(spark, model))
+
+
 # ------------------------------------------------------------------ budget
 
 def monthly_baseline(spark, base, months: int = budget.MONTHS) -> DataFrame:

@@ -126,3 +126,18 @@ def test_agrees_with_mllib_linear_regression(model):
         assert coef[term].std_error == pytest.approx(fit.summary.coefficientStandardErrors[i], rel=1e-6)
         assert coef[term].p_value == pytest.approx(fit.summary.pValues[i], rel=1e-5, abs=1e-10)
     assert model.fit_stats().collect()[0].r_squared == pytest.approx(fit.summary.r2, rel=1e-9)
+
+
+def test_channel_spend_elasticity_matches_numpy(spark, sf001, model):
+    from adyield.plans import queries
+
+    rows = model.train.orderBy("date").collect()
+    spend = sorted(c for c in model.regressors if c.startswith("spend_"))
+    x = np.array([[1.0] + [math.log1p(max(r[c], 0.0)) for c in spend]
+                  + [float(r[c]) for c in ("day_of_week", "trend", "promo_flag")] for r in rows])
+    y = np.array([math.log1p(max(r["daily_revenue"], 0.0)) for r in rows])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    got = {r.channel: r for r in queries.channel_spend_elasticity(spark, sf001).collect()}
+    assert sorted(got) == [c[len("spend_"):] for c in spend]
+    for i, c in enumerate(spend):
+        assert got[c[len("spend_"):]].elasticity == pytest.approx(beta[1 + i], rel=1e-6, abs=1e-9)
