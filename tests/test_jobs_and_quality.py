@@ -116,3 +116,21 @@ def test_order_lookup_and_top_lines(spark, sf001):
     if no_lines:
         rows = queries.order_lookup(spark, sf001, no_lines[0][0]).collect()
         assert len(rows) == 1 and rows[0].product_id is None
+
+
+def test_etl_from_csv_exports_equals_parquet_run(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    csv_dir = str(tmp_path / "csv_in")
+    from adyield.schemas import PIPELINE_TABLES
+    from adyield.sources import read_table, write_csv
+    for table in PIPELINE_TABLES:
+        write_csv(read_table(spark, src, table), os.path.join(csv_dir, table + ".csv"))
+    a = {r.table_name: r.row_count
+         for r in jobs.run_marketing_etl(spark, src, str(tmp_path / "p")).collect()}
+    b = {r.table_name: r.row_count
+         for r in jobs.run_marketing_etl(spark, csv_dir, str(tmp_path / "c"), input_format="csv").collect()}
+    assert a == b
+    pa = spark.read.parquet(str(tmp_path / "p" / "fact_channel_daily"))
+    pb = spark.read.parquet(str(tmp_path / "c" / "fact_channel_daily"))
+    key = ["date", "channel", "attributed_orders", "promo_flag"]
+    assert pa.select(key).exceptAll(pb.select(key)).count() == 0
