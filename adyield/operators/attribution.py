@@ -44,8 +44,10 @@ def _events(sessions: DataFrame, orders: DataFrame, bucket_seconds: int) -> Data
         F.lit(None).cast("string").alias("session_id"), F.lit(None).cast("string").alias("channel"),
         "order_id", "gross_amount")
     ev = known_s.unionByName(known_o)
-    return ev.withColumn("bucket", F.floor(F.unix_micros(F.col("ts").cast("timestamp")) /
-                                           (bucket_seconds * 1_000_000)).cast("long"))
+    # Seconds since 1970-01-01 of the zone-less timestamp, computed without any time zone.
+    seconds = (F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+               + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts"))
+    return ev.withColumn("bucket", F.floor(seconds / bucket_seconds).cast("long"))
 
 
 def _order_share_counts(ev: DataFrame) -> DataFrame:

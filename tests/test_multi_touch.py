@@ -83,3 +83,19 @@ def test_real_tables_conserve_revenue_and_match_brute_force(spark, sf001):
     rows = df.collect()
     for col in ("last_touch_revenue", "first_touch_revenue", "linear_revenue"):
         assert sum(r[col] for r in rows) == pytest.approx(total)
+
+
+def test_result_does_not_depend_on_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        a = sorted((tuple(r) for r in queries.multi_touch_attribution(spark, sf001).collect()),
+                   key=lambda t: t[0] or "")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    b = sorted((tuple(r) for r in queries.multi_touch_attribution(spark, sf001).collect()),
+               key=lambda t: t[0] or "")
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[0] == y[0] and x[1] == y[1] and x[3] == y[3]
+        assert x[6] == pytest.approx(y[6]) and x[5] == pytest.approx(y[5])
