@@ -134,3 +134,16 @@ def test_etl_from_csv_exports_equals_parquet_run(spark, data_root, tmp_path):
     pb = spark.read.parquet(str(tmp_path / "c" / "fact_channel_daily"))
     key = ["date", "channel", "attributed_orders", "promo_flag"]
     assert pa.select(key).exceptAll(pb.select(key)).count() == 0
+
+
+def test_reports_over_written_facts_equal_reports_from_raw(spark, sf001, tmp_path):
+    from adyield.operators import reports
+    out = str(tmp_path / "facts")
+    jobs.run_marketing_etl(spark, sf001, out)
+    written = spark.read.parquet(os.path.join(out, "fact_campaign_daily"))
+    a = {r.channel: r for r in reports.channel_profitability(written).collect()}
+    b = {r.channel: r for r in queries.channel_profitability(spark, sf001).collect()}
+    assert a.keys() == b.keys()
+    for ch in a:
+        assert a[ch].total_orders == b[ch].total_orders
+        assert a[ch].margin_roas == pytest.approx(b[ch].margin_roas)
