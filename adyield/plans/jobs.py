@@ -95,6 +95,8 @@ def run_budget_planning(spark: SparkSession, input_dir: str, plan: DataFrame | N
     waste = reports.wasteful_campaigns(funnel)
     baseline = materialize(budget.monthly_baseline(fcd, months))
     realloc = materialize(budget.budget_reallocation(plan, profitability, baseline))
+    # Everything returned below reads the checkpoints above, so the cached facts can go.
+    fcd.unpersist()
     return {
         "channel_profitability": profitability,
         "spend_inefficiency": reports.spend_inefficiency(waste, funnel),
