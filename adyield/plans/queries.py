@@ -96,8 +96,11 @@ def channel_profitability(spark, base, from_date=None, to_date=None) -> DataFram
 def true_cac(spark, base) -> DataFrame:
     """Per channel: spend per distinct first-visit user the channel brought."""
     t = _t(spark, base)
+    # Only sessions and their first-visit flags matter here, not the orders placed in them.
+    from adyield.operators.facts import flag_first_visits
+    sessions = t.sessions.select("session_id", "user_id", "session_ts", "channel")
     return reports.true_cac(reports.channel_profitability(t.fact_campaign_daily),
-                            t.sessions_flagged)
+                            flag_first_visits(sessions, t.sessions))
 
 
 def blended_vs_attributed(spark, base) -> DataFrame:
