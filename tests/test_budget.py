@@ -7,7 +7,8 @@ from adyield.operators import budget
 
 @pytest.fixture(scope="module")
 def case(spark):
-    # Literal history: 7 months of spend, revenue and margin, and per-channel shares and returns.
+    # Fixed figures for the test, not measured data: 7 months of spend, revenue and margin,
+    # and per-channel shares and returns.
     baseline = spark.createDataFrame(
         [(74360800.0, 109218558.0, 43844197.0, 74360800.0 / 7, 109218558.0 / 7, 43844197.0 / 7)],
         "total_spend double, total_revenue double, total_margin double, monthly_spend double, "

@@ -58,6 +58,7 @@ def test_missing_input_fails_before_reading(spark, tmp_path):
 
 
 def test_csv_and_json_scans(spark, tmp_path):
+    # Made-up export files: one CSV with a null token and an empty field, one JSON document.
     csv = tmp_path / "order_lines.csv"
     csv.write_text("order_id,product_id,quantity,unit_price\nO1,P1,2,9.5\nO2,NA,,3\n")
     rows = read_csv_table(spark, str(csv), "order_lines").collect()
