@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 
 #: Rank accuracy asked of ``percentile_approx`` for brackets: error <= n / ACCURACY.
 ACCURACY = 20000
+#: Most groups one call handles: their stats reach the driver and their rank targets are broadcast.
+MAX_GROUPS = 10000
 
 
 def _prob_name(p: float) -> str:
@@ -61,7 +63,10 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
             F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
             F.percentile_approx("v", [max(0.0, p - eps) for p in probs], ACCURACY).alias("lo"),
             F.percentile_approx("v", [min(1.0, p + eps) for p in probs], ACCURACY).alias("hi"),
-        ).collect()
+        ).limit(MAX_GROUPS + 1).collect()
+        if len(stats) > MAX_GROUPS:
+            raise ValueError(f"exact_percentiles handles at most {MAX_GROUPS} groups; "
+                             "use approx_percentiles for finer grouping")
         key_fields = [vals.schema[c] for c in by]
         targets = []
         for r in stats:

@@ -83,3 +83,11 @@ def test_exact_percentiles_per_group_with_a_dominant_value(spark):
         vals = np.array([x for k, x in rows if k == g])
         assert got[g].p25 == pytest.approx(np.percentile(vals, 25))
         assert got[g].p90 == pytest.approx(np.percentile(vals, 90))
+
+
+def test_exact_percentiles_refuses_too_many_groups(spark, monkeypatch):
+    import adyield.functions.quantiles as quantiles
+    monkeypatch.setattr(quantiles, "MAX_GROUPS", 3)
+    df = spark.createDataFrame([(str(i % 5), float(i)) for i in range(20)], "g string, x double")
+    with pytest.raises(ValueError, match="at most 3 groups"):
+        quantiles.exact_percentiles(df, "x", [0.5], by=["g"])
