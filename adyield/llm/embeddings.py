@@ -1,8 +1,8 @@
 """Near-duplicate vectors by random-hyperplane hashing in several tables.
 
 Vectors on the same sides of all hyperplanes of a table share a bucket there.
-Buckets chain into candidate groups, in which exact cosines decide, and links
-join into components.
+Buckets chain into candidate groups, except through vectors far apart; in the
+groups exact cosines decide, and links join into components.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adyield.llm.batches import batched
@@ -54,6 +54,10 @@ def link_vectors(unit: np.ndarray, least: float) -> np.ndarray:
     return group
 
 
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")), F.lit(0.0), lambda total, x: total + x)
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: ``id_column``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -86,7 +90,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_i
         return keys
 
     keys = items.select("id", F.explode(batched(make, "array<bigint>")("v")).alias("key"))
-    candidates = components(bucket_stars(keys)).withColumn("weight", F.lit(1))
+    # Two vectors with a common neighbour are at most two links apart; ties wider than that only chain strangers together.
+    unit = items.withColumn("norm", F.sqrt(_dot("v", "v"))).select("id", F.transform("v", lambda x: (x / F.col("norm")).cast("float")).alias("u"))
+    stars = bucket_stars(keys).join(unit.select(F.col("id").alias("a"), F.col("u").alias("ua")), "a") \
+        .join(unit.select(F.col("id").alias("b"), F.col("u").alias("ub")), "b").where(_dot("ua", "ub") >= 2 * least ** 2 - 1 - 1e-5)
+    candidates = components(stars.select("a", "b")).withColumn("weight", F.lit(1))
 
     def compare(group: pa.Table) -> pa.Table:
         order = np.argsort(group["id"].to_numpy())
