@@ -10,8 +10,10 @@ records in any order.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -74,12 +76,13 @@ def unframed(record: bytes) -> bytes:
 @lru_cache(maxsize=2)
 def load(content: bytes) -> PieceCache:
     """The tokenizers library's encoder for a file's content, asked only for pieces not seen before."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+        return (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 
     return PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
