@@ -1,94 +1,39 @@
-"""Student t and F distribution tails, needed for regression inference.
+"""Tails and quantiles of Student's t and the F distribution, for regression inference.
 
-Both reduce to the regularized incomplete beta function, evaluated with the
-standard continued-fraction expansion (modified Lentz method).  These run on
-the driver for a handful of coefficients, never per data row.
+Computed by Apache Commons Math, which Spark ships, in the driver's JVM for a
+handful of coefficients.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 1e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
 
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _distributions():
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    return spark.sparkContext._jvm.org.apache.commons.math3.distribution
 
 
 def t_sf2(t: float, df: float) -> float:
-    """Two-sided tail probability P(|T| > |t|) under Student t with ``df`` degrees of freedom."""
+    """Two-sided tail probability P(|T| > |t|) with ``df`` degrees of freedom."""
     if math.isnan(t):
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def t_cdf(t: float, df: float) -> float:
-    tail = 0.5 * t_sf2(t, df)
-    return 1.0 - tail if t >= 0 else tail
+    return 2.0 * _distributions().TDistribution(float(df)).cumulativeProbability(-abs(float(t)))
 
 
 def t_ppf(q: float, df: float) -> float:
-    """Quantile of Student t, found by bisection on :func:`t_cdf` to full precision."""
+    """Value below which a share ``q`` of Student's t lies; ``q`` is strictly between 0 and 1."""
     if not 0.0 < q < 1.0:
         raise ValueError("q must lie strictly between 0 and 1")
-    if q == 0.5:
-        return 0.0
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > q:
-        lo *= 2.0
-    while t_cdf(hi, df) < q:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < q:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, abs(mid)):
-            break
-    return 0.5 * (lo + hi)
+    return _distributions().TDistribution(None, float(df), 1e-14).inverseCumulativeProbability(float(q))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
-    """Upper tail P(F > f) under the F distribution with ``(d1, d2)`` degrees of freedom."""
+    """Upper tail P(F > f), taken as the lower tail of 1 / F so that small values keep their digits."""
     if math.isnan(f):
         return float("nan")
     if f <= 0.0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return _distributions().FDistribution(float(d2), float(d1)).cumulativeProbability(1.0 / float(f))

@@ -17,8 +17,8 @@ column (persisted once, one double per row):
 If a bracket ever misses its rank, that group is redone over its full value
 range, so the answer is always exact.  Like a scalar subquery, the passes
 run when the function is called; the result is a small DataFrame (one row
-per group), so plans that use it stay small.  Groups must be few (one stats
-row per group reaches the driver).
+per group), so plans that use it stay small.  One stats row per group passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ from pyspark.sql import types as T
 
 #: Rank accuracy asked of ``percentile_approx`` for brackets: error <= n / ACCURACY.
 ACCURACY = 20000
-#: Most groups one call handles: their stats reach the driver and their rank targets are broadcast.
-MAX_GROUPS = 10000
 
 
 def _prob_name(p: float) -> str:
@@ -63,10 +61,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
             F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
             F.percentile_approx("v", [max(0.0, p - eps) for p in probs], ACCURACY).alias("lo"),
             F.percentile_approx("v", [min(1.0, p + eps) for p in probs], ACCURACY).alias("hi"),
-        ).limit(MAX_GROUPS + 1).collect()
-        if len(stats) > MAX_GROUPS:
-            raise ValueError(f"exact_percentiles handles at most {MAX_GROUPS} groups; "
-                             "use approx_percentiles for finer grouping")
+        ).collect()
         key_fields = [vals.schema[c] for c in by]
         targets = []
         for r in stats:
@@ -126,8 +121,8 @@ def _pick(vals: DataFrame, targets: DataFrame, by: list[str]) -> list:
     collapses into a single "below" row per target, then a cumulative count
     over each target's few rows; only the hit rows reach the driver.
     """
-    t = F.broadcast(targets.select(*by, "k", "r_lo", "r_hi", "lo", "hi"))
-    joined = vals.join(t, by) if by else vals.crossJoin(t)
+    t = targets.select(*by, "k", "r_lo", "r_hi", "lo", "hi")
+    joined = vals.join(t, by) if by else vals.crossJoin(F.broadcast(t))
     below = F.col("v") < F.col("lo")
     keyed = joined.where(F.col("v") <= F.col("hi")).select(
         *by, "k", "r_lo", "r_hi", below.alias("below"),

@@ -87,41 +87,51 @@ class OlsModel:
 
 
 def fit_ols(train: DataFrame, regressors: list[str], target: str = TARGET) -> OlsModel:
-    """Ordinary least squares with intercept, by a distributed ``X^T X`` aggregate.
+    """Ordinary least squares with intercept, by distributed sums of products.
 
-    Coefficients minimise the residual sum of squares; a rank-deficient
-    design gets the minimum-norm solution and no standard errors.
+    The sums are taken over centred columns in units of their deviation, so
+    neither the fit nor the test for a singular design depends on the units of
+    spend and revenue.  Coefficients minimise the residual sum of squares; a
+    rank-deficient design gets the solution of least norm and no standard errors.
     """
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in regressors]
-    y = F.col(target).cast("double")
-    p = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
-    aggs += [F.sum(xs[i] * y).alias(f"xy{i}") for i in range(p)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = train.agg(*aggs).collect()[0]
-    n = int(row["n"])
-    xtx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = row[f"xx{i}_{j}"] or 0.0
-    xty = np.array([row[f"xy{i}"] or 0.0 for i in range(p)])
-    yy = row["yy"] or 0.0
-    rank = np.linalg.matrix_rank(xtx) if n else 0
-    singular = rank < p or n <= p
-    beta = np.linalg.pinv(xtx) @ xty if n else np.zeros(p)
-    sse = max(float(yy - 2 * beta @ xty + beta @ xtx @ beta), 0.0)
-    df_resid = n - p
-    se = None
-    if not singular and df_resid > 0:
-        s2 = sse / df_resid
-        se = np.sqrt(np.maximum(np.diag(np.linalg.inv(xtx)) * s2, 0.0))
-    return OlsModel(["const"] + list(regressors), beta, se, n, df_resid, sse, singular)
-
-
-def residual_sse(model: OlsModel, train: DataFrame, target: str = TARGET) -> float:
-    """SSE recomputed from the residuals themselves (more accurate than the normal equations)."""
-    r = train.select((F.col(target) - model.prediction()).alias("e"))
-    return float(r.agg(F.sum(F.col("e") * F.col("e"))).collect()[0][0] or 0.0)
+    names = [*regressors, target]
+    p = len(regressors) + 1
+    cols = [F.col(c).cast("double") for c in names]
+    first = train.agg(F.count(F.lit(1)), *[F.avg(c) for c in cols], *[F.stddev_pop(c) for c in cols]).first()
+    n = int(first[0])
+    if not n:
+        return OlsModel(["const", *regressors], np.zeros(p), None, 0, -p, 0.0, True)
+    mean = np.array([x or 0.0 for x in first[1:p + 1]])
+    unit = np.array([x or 1.0 for x in first[p + 1:]])
+    z = [(c - F.lit(float(m))) / F.lit(float(u)) for c, m, u in zip(cols, mean, unit)]
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    sums = train.agg(*[F.sum(z[i] * z[j]) for i, j in pairs]).first()
+    products = np.zeros((p, p))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value or 0.0
+    zz, zy = products[:-1, :-1], products[:-1, -1]
+    size, axes = np.linalg.eigh(zz)
+    free = size <= n * p * 1e-12
+    scaled = axes[:, ~free] @ ((axes[:, ~free].T @ zy) / size[~free])
+    center, scale = mean[:-1], unit[:-1]
+
+    def with_constant(slopes: np.ndarray, at_center: float) -> np.ndarray:
+        return np.concatenate([[at_center - slopes @ center], slopes])
+
+    beta = with_constant(scaled * unit[-1] / scale, mean[-1])
+    if free.any():
+        # Directions that change no prediction: take out of the solution what lies along them.
+        null = np.stack([with_constant(v / scale, 0.0) for v in axes[:, free].T], axis=1)
+        basis, _ = np.linalg.qr(null / np.linalg.norm(null, axis=0))
+        beta = beta - basis @ (basis.T @ beta)
+    sse = max(float(products[-1, -1] - scaled @ zy), 0.0) * unit[-1] ** 2
+    df_resid, singular = n - p, bool(free.any()) or n <= p
+    errors = None
+    if not singular:
+        inverse = np.linalg.inv(zz) / np.outer(scale, scale)
+        variances = np.concatenate([[1 / n + center @ inverse @ center], np.diag(inverse)])
+        errors = np.sqrt(np.maximum(variances * sse / df_resid, 0.0))
+    return OlsModel(["const", *regressors], beta, errors, n, df_resid, sse, singular)
 
 
 COEF_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in (
@@ -176,7 +186,7 @@ def fit_stats(model: OlsModel, train: DataFrame, target: str = TARGET) -> DataFr
     y, e = F.col("daily_revenue"), F.col("residual")
     # One pass of raw sums; central moments follow algebraically (residuals of a
     # fit with an intercept have mean ~0, so this is numerically benign).
-    a = resid.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
+    a = resid.agg(F.count(F.lit(1)).alias("n"), F.var_pop(y).alias("vy"),
                   F.sum(e).alias("se"), F.sum(e * e).alias("sse"), F.sum(e * e * e).alias("se3"),
                   F.sum(e * e * e * e).alias("se4"),
                   F.sum(F.col("_d") * F.col("_d")).alias("dw_num")).collect()[0]
@@ -184,9 +194,9 @@ def fit_stats(model: OlsModel, train: DataFrame, target: str = TARGET) -> DataFr
     p = len(model.terms)
     if n == 0:
         return spark.createDataFrame([(0, p - 1, -p) + (None,) * 11], FIT_STATS_SCHEMA)
-    ybar, ebar = float(a["sy"]) / n, float(a["se"]) / n
+    ebar = float(a["se"]) / n
     r1, r2_, r3, r4 = ebar, float(a["sse"]) / n, float(a["se3"]) / n, float(a["se4"]) / n
-    m = {"sst": float(a["syy"]) - n * ybar * ybar,
+    m = {"sst": n * float(a["vy"]),
          "m2": r2_ - r1 ** 2,
          "m3": r3 - 3 * r1 * r2_ + 2 * r1 ** 3,
          "m4": r4 - 4 * r1 * r3 + 6 * r1 ** 2 * r2_ - 3 * r1 ** 4}
@@ -223,10 +233,10 @@ def evaluate(predictions: DataFrame, train_days: DataFrame, stats: DataFrame) ->
     """Test R^2 (about the test mean), RMSE and MAE beside training R^2, in one pass over the test days."""
     y, r = F.col("daily_revenue"), F.col("residual")
     test = predictions.agg(
-        F.count(F.lit(1)).alias("test_days"), F.sum(y).alias("_sy"), F.sum(y * y).alias("_syy"),
+        F.count(F.lit(1)).alias("test_days"), F.var_pop(y).alias("_vy"),
         F.sum(r * r).alias("_sse"), F.avg(r * r).alias("_mse"), F.avg(F.abs(r)).alias("mae"))
     n_train = train_days.agg(F.count(F.lit(1)).alias("train_days"))
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("test_days")
+    sst = F.col("_vy") * F.col("test_days")
     return n_train.crossJoin(test).crossJoin(stats.select("r_squared")).select(
         F.col("train_days").cast("long"), F.col("test_days").cast("long"),
         F.col("r_squared").alias("train_r2"),
@@ -238,7 +248,7 @@ def channel_label(term: F.Column) -> F.Column:
     """'spend_paid_social' -> 'Paid_Social': each underscore-separated word capitalised."""
     words = F.split(F.regexp_replace(term, "^spend_", ""), "_")
     return F.array_join(F.transform(words, lambda w: F.concat(
-        F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 20)))), "_")
+        F.upper(F.substring(w, 1, 1)), F.lower(F.substr(w, F.lit(2))))), "_")
 
 
 def marginal_effects(coefficients: DataFrame) -> DataFrame:

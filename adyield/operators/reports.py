@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adyield.functions.columns import (ratio_nonzero, ratio_pos, round_half_even,
-                                       week_start)
+from adyield.functions.columns import ratio_nonzero, round_half_even, week_start
 from adyield.functions.quantiles import exact_percentiles
 
-#: Most channel labels the spend pivot turns into columns.
-MAX_PIVOT_CHANNELS = 1000
 #: Campaigns above this spend percentile and below this ROAS count as wasteful.
 WASTE_SPEND_QUANTILE = 0.75
 WASTE_ROAS_LIMIT = 1.0
@@ -426,10 +423,7 @@ def spend_pivot(clean_spend: DataFrame, channels=None) -> DataFrame:
     set: the channel vocabulary, not the data volume).
     """
     if channels is None:
-        found = clean_spend.select("channel").distinct().limit(MAX_PIVOT_CHANNELS + 1).collect()
-        if len(found) > MAX_PIVOT_CHANNELS:
-            raise ValueError(f"more than {MAX_PIVOT_CHANNELS} channel labels; clean the labels "
-                             "or pass the channels to pivot on")
+        found = clean_spend.select("channel").distinct().collect()  # they become column names
         channels = sorted(r[0] for r in found if r[0] is not None)
     pivoted = clean_spend.groupBy("date").pivot("channel", list(channels)).agg(F.sum("spend"))
     return pivoted.select("date", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(f"spend_{c}")

@@ -3,16 +3,13 @@
 :class:`MarketingTables` reads each raw table once per instance (with its
 declared schema) and exposes every derived table as a lazy DataFrame.  Nothing
 runs until an action; each property only extends the logical plan, so
-Catalyst prunes columns and pushes filters through the whole chain.  Call
-:meth:`MarketingTables.persist_facts` in a job that reads the facts many
-times.
+Catalyst prunes columns and pushes filters through the whole chain.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import cleaning, facts, margin
@@ -99,10 +96,3 @@ class MarketingTables:
 
     def fact_channel_daily(self, promo: str = "derived") -> DataFrame:
         return facts.fact_channel_daily(self.fact_campaign_daily, promo)
-
-    def persist_facts(self) -> "MarketingTables":
-        """Keep the order margin and the two finest facts in memory and on disk for reuse."""
-        for name in ("margined_orders", "attributed", "fact_campaign_daily"):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            self.__dict__[name] = df
-        return self

@@ -60,7 +60,7 @@ def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
     if isinstance(wanted, T.DoubleType):
         return isinstance(found, _NUMERIC)
     if isinstance(wanted, (T.TimestampNTZType, T.DateType)):
-        return isinstance(found, (T.StringType, T.TimestampNTZType, T.DateType))
+        return isinstance(found, (T.StringType, T.TimestampType, T.TimestampNTZType, T.DateType))
     if isinstance(wanted, T.StringType):
         return isinstance(found, (T.StringType, T.VarcharType, T.CharType))
     return False

@@ -48,17 +48,19 @@ def build_session(master: str | None = None, app_name: str = "adyield",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, written intermediate tables and job output.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) does this create a private temporary folder
-    and register it as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``, or the checkpoint folder set
+    on the context.  A session on a ``local`` master that has neither gets a
+    private temporary folder; on a cluster, whose machines could not read each
+    other's, that is an error.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="adyield-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="adyield-"))
+    # The context keeps its checkpoints in a folder of its own below the one it was given.
+    return (folder or os.path.dirname(context.getCheckpointDir())).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

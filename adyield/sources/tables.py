@@ -48,6 +48,7 @@ def read_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet")
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headered CSV export by column name.
 
+    Quoted text may hold commas, line breaks and doubled quotes.
     Every column is read as text first so that the several spellings of a
     missing value in :data:`CSV_NULL_TOKENS` all become null, then cast to the
     declared type.  Malformed numbers or dates fail the job (ANSI casts).
@@ -55,7 +56,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False) \
+        .option("escape", '"').option("multiLine", True).csv(path)
     declared = {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
 
     def parse(c):

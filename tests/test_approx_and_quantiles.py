@@ -85,9 +85,8 @@ def test_exact_percentiles_per_group_with_a_dominant_value(spark):
         assert got[g].p90 == pytest.approx(np.percentile(vals, 90))
 
 
-def test_exact_percentiles_refuses_too_many_groups(spark, monkeypatch):
-    import adyield.functions.quantiles as quantiles
-    monkeypatch.setattr(quantiles, "MAX_GROUPS", 3)
-    df = spark.createDataFrame([(str(i % 5), float(i)) for i in range(20)], "g string, x double")
-    with pytest.raises(ValueError, match="at most 3 groups"):
-        quantiles.exact_percentiles(df, "x", [0.5], by=["g"])
+def test_exact_percentiles_answers_for_many_groups(spark):
+    df = spark.range(24000).selectExpr("id % 12000 AS g", "double(id) AS x")
+    got = exact_percentiles(df, "x", [0.5], by=["g"])
+    assert got.count() == 12000
+    assert got.where("p50 <> g + 6000").count() == 0
