@@ -31,7 +31,7 @@ from adyield.llm.batches import batched, texts
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CUT = re.compile(r" (?=\S)")
 #: Pieces and characters a task keeps; beyond that it starts afresh, which costs time only.
-CACHE_PIECES, CACHE_CHARS = 700_000, 20_000_000
+CACHE_PIECES, CACHE_CHARS = 500_000, 20_000_000
 #: Characters of text whose new pieces are encoded together.
 GROUP_CHARS = 2_000_000
 #: Bytes of a word from which a queue beats scanning all its pairs for each merge.
@@ -230,10 +230,9 @@ class ByteBPE:
 
 
 @lru_cache(maxsize=2)
-def load(content: bytes) -> tuple[ByteBPE, PieceCache]:
-    """The model and its cache of pieces, kept by a Python worker between tasks."""
-    model = ByteBPE(content)
-    return model, PieceCache(model.encode_pieces, model.added)
+def load(content: bytes) -> ByteBPE:
+    """The model, kept by a Python worker between tasks; caches of pieces end with their task and free its memory."""
+    return ByteBPE(content)
 
 
 def read_tokenizer(path: str) -> bytes:
@@ -250,7 +249,8 @@ def encode(docs: DataFrame, tokenizer: bytes, text: str = "text", into: str = "t
     stay as they are; a column already named ``into`` is replaced.
     """
     def make():
-        _, cache = load(tokenizer)
+        model = load(tokenizer)
+        cache = PieceCache(model.encode_pieces, model.added)
         return lambda batch: pa.array(cache.encode(texts(batch)), pa.binary())
 
     return docs.withColumn(into, batched(make, "binary")(F.col(text)))
@@ -262,7 +262,7 @@ def decode(docs: DataFrame, tokenizer: bytes, ids: str = "token_ids", into: str
     Bytes that aren't UTF-8 become U+FFFD.
     """
     def make():
-        model, _ = load(tokenizer)
+        model = load(tokenizer)
         return lambda batch: pa.array([model.decode(x or b"") for x in texts(batch)], pa.string())
 
     return docs.withColumn(into, batched(make, "string")(F.col(ids)))

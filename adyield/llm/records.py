@@ -73,8 +73,7 @@ def unframed(record: bytes) -> bytes:
     return payload
 
 
-@lru_cache(maxsize=2)
-def load(content: bytes) -> PieceCache:
+def piece_cache(content: bytes) -> PieceCache:
     """The tokenizers library's encoder for a file's content, asked only for pieces not seen before."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_buffer(content)
@@ -101,7 +100,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int, i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        part, cache, position, start = TaskContext.get().partitionId(), load(tokenizer), 0, 0
+        part, cache, position, start = TaskContext.get().partitionId(), piece_cache(tokenizer), 0, 0
         name, out = f"part-{part:06d}-{uuid.uuid4().hex}.records", None
         try:
             for batch in batches:
