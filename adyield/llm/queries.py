@@ -83,7 +83,7 @@ def lattice_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, base: str) -> DataFrame:
     """The documents that importance resampling accepts as good text, with their weights."""
-    drawn = importance.resample(_table(spark, base, "documents"), good_labels(spark, folder))
+    drawn = importance.resample(_table(spark, base, "documents"), good_labels(spark, base))
     return drawn.select("doc_id", "log_weight", "sample_key")
 
 
