@@ -94,8 +94,9 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     docs = winnowing.with_next(_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")), parts)
     printed = docs.withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("next_text"), F.lit(1), cut))) \
         .select("doc_id", n.cast("bigint").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-                winnowing.fingerprint(F.col("text")).alias("fingerprint"), winnowing.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-                winnowing.fingerprint(F.col("next_text")).alias("next_fingerprint"))
+                winnowing.fingerprints(F.col("text"), F.col("edited"), F.col("next_text")).alias("prints")) \
+        .select("doc_id", "n_chars", "edited_sha256", *[F.col("prints")[k].alias(c) for k, c in
+                                                        enumerate(("fingerprint", "edited_fingerprint", "next_fingerprint"))])
     return printed.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                           winnowing.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                           winnowing.likeness("fingerprint", "next_fingerprint").alias("near_next"))

@@ -62,12 +62,18 @@ def _segment(chars: np.ndarray, begin: int) -> np.ndarray:
     return (least & ~POSITION) | (POSITION - (least & POSITION) + np.uint64(begin)) & POSITION
 
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint as text: 16 hexadecimal digits an entry, ten of hash and six of position."""
+def fingerprints(*texts_: Column) -> Column:
+    """Fingerprints of several texts of a row, as an array in their order.
+
+    Each is text of 16 hexadecimal digits an entry, ten of hash and six of
+    position.  One call for all texts of a row takes one Python process a task,
+    where a call for each would take as many processes.
+    """
     def make():
-        return lambda batch: pa.array([winnow(t).astype(">u8").tobytes().hex() for t in texts(batch)], pa.string())
+        return lambda batch: pa.array([[winnow(t.as_py()).astype(">u8").tobytes().hex() for t in row.values()] for row in batch],
+                                      pa.list_(pa.string()))
 
-    return batched(make, "string")(text)
+    return batched(make, "array<string>")(F.struct(*[t.alias(f"t{k}") for k, t in enumerate(texts_)]))
 
 
 def _hashes(printed: str | None) -> np.ndarray:
