@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,11 +27,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adyield.llm.batches import batched, texts
-from adyield.llm.bpe import PieceCache
+from adyield.llm.bpe import PieceCache, byte_letters
 
 INDEX = "doc_id bigint, file string, part int, position bigint, start bigint, n_tokens bigint, id_bytes int"
 #: Bytes whose checksum is taken in one vectorised step.
 BLOCK = 4096
+#: What byte-level BPE tokenizers never split before merging.
+ONE_WORD = regex.compile(r" ?(?:\p{L}+|\p{N}+)")
 
 
 @lru_cache(maxsize=1)
@@ -80,8 +83,16 @@ def piece_cache(content: bytes) -> PieceCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    letters, bare = {b: c for c, b in byte_letters().items()}, tokenizer.model.tokenize
+
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        return (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+        # A piece that is one word needs no splitting: the library's model merges its bytes at half the cost.
+        single = [ONE_WORD.fullmatch(p) is not None for p in pieces]
+        others = [p for p, one in zip(pieces, single, strict=True) if not one]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for piece, one in zip(pieces, single, strict=True):
+            ids = [t.id for t in bare(piece.encode().decode("latin-1").translate(letters))] if one else next(encoded).ids
+            yield array("I", ids).tobytes()
 
     return PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
