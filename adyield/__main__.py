@@ -24,7 +24,8 @@ def main(argv=None) -> int:
     parser.add_argument("name", nargs="?", help="query name for the 'query' command")
     parser.add_argument("--input", required=True, help="folder with one dataset per input table")
     parser.add_argument("--output", help="output folder")
-    parser.add_argument("--input-format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--input-format", choices=["parquet", "csv", "json"],
+                        help="format that 'etl' takes for all tables; by default each table's is found")
     parser.add_argument("--output-format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master (leave unset under spark-submit)")
     args = parser.parse_args(argv)
@@ -40,7 +41,9 @@ def main(argv=None) -> int:
             write_table(df, os.path.join(args.output, name), args.output_format)
         else:
             print(f"== {name}")
-            df.show(50, truncate=False)
+            print(*df.columns, sep="\t")
+            for row in df.toLocalIterator():
+                print(*row, sep="\t")
 
     if args.command == "etl":
         if not args.output:
@@ -49,7 +52,8 @@ def main(argv=None) -> int:
                                args.output_format).show(truncate=False)
     elif args.command == "budget":
         for name, df in jobs.run_budget_planning(spark, args.input).items():
-            emit(name, df)
+            if args.output or not name.startswith("fact_"):  # facts are for files, not for the screen
+                emit(name, df)
     elif args.command == "model":
         for name, df in jobs.run_revenue_model(spark, args.input).items():
             emit(name, df)

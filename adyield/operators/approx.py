@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adyield.functions.quantiles import approx_percentiles
 from adyield.operators.margin import OUTLIER_IQR_FACTOR
+from adyield.session import materialize
 
 #: Rank accuracy of quantile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
@@ -23,8 +24,9 @@ def approx_margin_quartiles(margin: DataFrame) -> DataFrame:
     """Sketch quartiles of order margin, the fence from them, and orders above it."""
     q = approx_percentiles(margin, "true_margin", [0.25, 0.75], names=["q1", "q3"],
                            accuracy=QUANTILE_ACCURACY)
-    q = q.select("q1", "q3",
-                 (F.col("q3") + OUTLIER_IQR_FACTOR * (F.col("q3") - F.col("q1"))).alias("fence"))
+    # Written once, so that the count uses the very quartiles that are returned.
+    q = materialize(q.select("q1", "q3",
+                             (F.col("q3") + OUTLIER_IQR_FACTOR * (F.col("q3") - F.col("q1"))).alias("fence")))
     counted = margin.select("true_margin").join(F.broadcast(q.select("fence")), F.lit(True), "inner") \
         .agg(F.count_if(F.col("true_margin") > F.col("fence")).alias("outlier_count"))
     return q.crossJoin(counted).select("q1", "q3", "fence", "outlier_count")

@@ -13,13 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import cleaning, facts, margin
+from adyield.session import materialize
 from adyield.sources import read_table
 
 
 class MarketingTables:
     """Raw, clean and fact tables of one input folder ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet",
+    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None,
                  raw: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
@@ -73,7 +74,7 @@ class MarketingTables:
     @cached_property
     def order_margin(self) -> DataFrame:
         """Clean orders with cost, margin and outlier flag (computes the fence on first use)."""
-        return margin.flag_margin_outliers(self.margined_orders)
+        return margin.flag_margin_outliers(materialize(self.margined_orders))
 
     # facts
     @cached_property

@@ -6,12 +6,13 @@ row is fixed by the batch in which it first arrives; later copies are
 dropped by an anti-join against the keys already stored.  Per batch the
 store:
 
-1. appends the batch's new clean sessions and new margined orders (a
-   partition per batch, overwritten if the batch is re-run);
+1. appends the batch's new clean sessions and orders (a partition per
+   batch, overwritten if the batch is re-run);
 2. lowers each affected user's first-visit timestamp;
 3. recomputes the fact rows of the affected sessions only: new sessions,
-   sessions that received new orders, and earlier first-visit rows of users
-   whose first visit moved earlier;
+   sessions that received new orders, earlier first-visit rows of users
+   whose first visit moved earlier, and stored rows whose order margin or
+   buyer profile is no longer what lines, products and users now say;
 4. rewrites only the session months that hold affected sessions (old rows
    of those months minus the affected keys, plus the recomputed rows), and
    records the batch's cut-off with a manifest naming, for every month, the
@@ -20,8 +21,9 @@ store:
 
 A new state file is written last, so a crash leaves the previous state and
 re-running the batch reproduces the same result; a batch at or before the
-recorded cut-off is skipped.  State files are never removed; the
-highest-numbered one is current.  Lines, products and users are read whole.
+recorded cut-off is skipped.  A state file gets its final name only once it
+is complete; none is ever removed, and the highest-numbered one is current.
+Lines, products and users are read whole.
 """
 
 from __future__ import annotations
@@ -31,9 +33,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adyield.operators import cleaning, facts, margin
-from adyield.session import new_run_dir
+from adyield.session import materialize, new_run_dir
 from adyield.sources import read_table
 
 
@@ -74,12 +77,15 @@ class FactSessionsStore:
     def _save_state(self, state: dict) -> None:
         """Commit a batch by writing a new state file; earlier ones are kept as history."""
         fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(self._p("_state", f"{state['batch']:06d}.json"))
-        out = fs.create(path, True)
+        path, unfinished = (jvm.org.apache.hadoop.fs.Path(self._p("_state", f"{state['batch']:06d}.{end}"))
+                            for end in ("json", "unfinished"))
+        out = fs.create(unfinished, True)
         try:
             out.write(bytearray(json.dumps(state).encode("utf-8")))
         finally:
             out.close()
+        if not fs.rename(unfinished, path):
+            raise OSError(f"cannot commit the state file {path}")
 
     def _month_path(self, month: str, version: int) -> str:
         return self._p("facts", f"v={version:06d}", f"session_month={month}")
@@ -100,10 +106,33 @@ class FactSessionsStore:
         out = self._months(manifest, manifest)
         return None if out is None else out.select(*facts.FACT_SESSIONS_COLUMNS)
 
-    def _stored(self, name: str, below: int) -> DataFrame | None:
-        if below <= 1:
-            return None
-        return self.spark.read.parquet(self._p(name)).where(F.col("batch") < below).drop("batch")
+    def _append(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Write a batch's rows and return all rows up to it, with their ``batch``.
+
+        The schema is declared, since a batch without rows writes no file.
+        """
+        numbered = rows.withColumn("batch", F.lit(batch))
+        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch").parquet(self._p(name))
+        return self._stored(name, numbered.schema, batch)
+
+    def _stored(self, name: str, schema, last: int) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._p(name)).where(F.col("batch") <= last)
+
+    @staticmethod
+    def _outdated(old: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+        """Sessions whose stored margin or buyer profile differs from what the inputs give now."""
+        now = orders.select("order_id", F.coalesce("true_margin", F.lit(0.0)).alias("margin_now"))
+        # Sums of the same costs may differ in their last digits from run to run.
+        moved = F.abs(F.col("true_margin") - F.col("margin_now")) > 1e-9 * F.greatest(F.abs("gross_amount"), F.abs("margin_now"), F.lit(1.0))
+        margins = old.where(F.col("order_id").isNotNull()).join(now, "order_id").where(moved)
+        profile = ("signup_date", "city_tier", "segment", "preferred_device")
+        current = users.select("user_id", *[F.col(c).alias(f"{c}_now") for c in profile])
+        same = F.lit(True)
+        for c in profile:
+            same = same & F.col(c).eqNullSafe(F.col(f"{c}_now"))
+        profiles = old.join(current, "user_id", "left").where(~same)
+        return margins.select("session_id").unionByName(profiles.select("session_id"))
 
     # merge ---------------------------------------------------------------
     def merge_batch(self, cutoff) -> bool:
@@ -127,26 +156,17 @@ class FactSessionsStore:
         products = read_table(spark, self.input_dir, "products")
         users = read_table(spark, self.input_dir, "shop_users")
 
-        seen_s, seen_o = self._stored("sessions", i), self._stored("orders", i)
-        new_cs = cleaning.clean_sessions(raw_s)
-        if seen_s is not None:
-            new_cs = new_cs.join(seen_s.select("session_id"), "session_id", "left_anti")
-        new_co = cleaning.clean_orders(raw_o)
-        if seen_o is not None:
-            new_co = new_co.join(seen_o.select("order_id"), "order_id", "left_anti")
-        new_mo = margin.orders_with_margin(new_co, lines, products)
-
-        overwrite = {"partitionOverwriteMode": "dynamic"}
-        new_cs.withColumn("batch", F.lit(i)).write.mode("overwrite").options(**overwrite) \
-            .partitionBy("batch").parquet(self._p("sessions"))
-        new_mo.withColumn("batch", F.lit(i)).write.mode("overwrite").options(**overwrite) \
-            .partitionBy("batch").parquet(self._p("orders"))
-        all_cs = spark.read.parquet(self._p("sessions")).where(F.col("batch") <= i).drop("batch")
-        all_mo = spark.read.parquet(self._p("orders")).where(F.col("batch") <= i).drop("batch")
-        batch_cs = all_cs.where(F.lit(True)).join(
-            spark.read.parquet(self._p("sessions")).where(F.col("batch") == i).select("session_id"),
-            "session_id", "left_semi")
-        batch_mo = spark.read.parquet(self._p("orders")).where(F.col("batch") == i).drop("batch")
+        new_cs, new_co = cleaning.clean_sessions(raw_s), cleaning.clean_orders(raw_o)
+        if i > 1:
+            with_batch = T.StructField("batch", T.IntegerType())
+            seen_s = self._stored("sessions", T.StructType([*new_cs.schema, with_batch]), i - 1)
+            seen_o = self._stored("orders", T.StructType([*new_co.schema, with_batch]), i - 1)
+            new_cs = new_cs.join(seen_s.select("session_id"), "session_id", "left_anti").select(*new_cs.columns)
+            new_co = new_co.join(seen_o.select("order_id"), "order_id", "left_anti").select(*new_co.columns)
+        all_cs, all_co = self._append("sessions", new_cs, i), self._append("orders", new_co, i)
+        batch_cs = all_cs.where(F.col("batch") == i)
+        batch_co = all_co.where(F.col("batch") == i)
+        all_mo = materialize(margin.orders_with_margin(all_co.drop("batch"), lines, products))
 
         # first visits: previous minimum lowered by this batch's sessions
         batch_first = batch_cs.groupBy("user_id").agg(F.min("session_ts").alias("b_min"))
@@ -164,14 +184,15 @@ class FactSessionsStore:
 
         old = self.table()
         affected = batch_cs.select("session_id") \
-            .unionByName(batch_mo.where(F.col("session_id").isNotNull()).select("session_id"))
+            .unionByName(batch_co.where(F.col("session_id").isNotNull()).select("session_id"))
         if old is not None:
             affected = affected.unionByName(
                 old.where(F.col("is_new_user") == 1).join(lowered, "user_id", "left_semi")
-                .select("session_id"))
-        affected = affected.distinct()
+                .select("session_id")) \
+                .unionByName(self._outdated(old, all_mo, users))
+        affected = materialize(affected.distinct())
 
-        sess = all_cs.join(affected, "session_id", "left_semi")
+        sess = all_cs.drop("batch").join(affected, "session_id", "left_semi")
         attributed = facts.attribute_orders(sess, all_mo)
         first_rows = first.select("user_id", F.col("first_ts").alias("session_ts"),
                                   F.lit(1).alias("_first"))

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import budget, facts, reports
@@ -42,7 +41,7 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str,
 
 
 def run_marketing_etl(spark: SparkSession, input_dir: str, output_dir: str,
-                      input_format: str = "parquet", output_format: str = "parquet") -> DataFrame:
+                      input_format: str | None = None, output_format: str = "parquet") -> DataFrame:
     """Build and write fact_sessions, fact_campaign_daily and fact_channel_daily.
 
     Fails with :class:`adyield.sources.MissingInputError` before writing
@@ -54,6 +53,7 @@ def run_marketing_etl(spark: SparkSession, input_dir: str, output_dir: str,
     """
     raw = load_raw_tables(spark, input_dir, PIPELINE_TABLES, input_format)
     t = MarketingTables(spark, input_dir, input_format, raw=raw)
+    t.sessions = materialize(t.sessions)  # attribution and first visits both start from it
     counts = []
 
     fs_path = os.path.join(output_dir, "fact_sessions")
@@ -77,27 +77,39 @@ def marketing_etl_run(spark: SparkSession, base: str) -> DataFrame:
     return run_marketing_etl(spark, base, new_run_dir(spark, "marketing-etl"))
 
 
+def run_order_margin(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Orders with cost, margin and outlier flag, and every order line with its cost, category and revenue."""
+    load_raw_tables(spark, input_dir, ("shop_orders", "order_lines", "products"))
+    t = MarketingTables(spark, input_dir)
+    return {"order_margin": t.order_margin, "order_lines": t.enriched_lines}
+
+
 def run_budget_planning(spark: SparkSession, input_dir: str, plan: DataFrame | None = None,
                         months: int = budget.MONTHS) -> dict[str, DataFrame]:
-    """Raw inputs to budget scenarios in one plan family, facts computed once.
+    """Raw inputs to budget scenarios in one run, facts computed once.
 
-    Returns the channel profitability, spend inefficiency, reallocation,
-    constraint and scenario tables.  The campaign-day facts are persisted
-    for the reports that share them; the campaign funnel is checkpointed so
-    the waste cut and the waste filter read identical sums.
+    Returns the three fact tables and the channel profitability, spend
+    inefficiency, reallocation, constraint and scenario tables.  Each fact
+    table is checkpointed and the next one, or the reports, start from it; the
+    campaign funnel is too, so that the waste cut and the waste filter read
+    identical sums.
     """
     load_raw_tables(spark, input_dir, PIPELINE_TABLES + ("budget_plan",))
     t = MarketingTables(spark, input_dir)
-    fcd = t.fact_campaign_daily.persist(StorageLevel.MEMORY_AND_DISK)
+    t.sessions = materialize(t.sessions)
+    fs = materialize(t.fact_sessions)
+    fcd = materialize(facts.fact_campaign_daily(fs, t.spend))
+    fch = materialize(facts.fact_channel_daily(fcd, "derived"))
     plan = plan if plan is not None else t.plan
     profitability = materialize(reports.channel_profitability(fcd))
     funnel = materialize(reports.campaign_funnel(fcd))
     waste = reports.wasteful_campaigns(funnel)
     baseline = materialize(budget.monthly_baseline(fcd, months))
     realloc = materialize(budget.budget_reallocation(plan, profitability, baseline))
-    # Everything returned below reads the checkpoints above, so the cached facts can go.
-    fcd.unpersist()
     return {
+        "fact_sessions": fs,
+        "fact_campaign_daily": fcd,
+        "fact_channel_daily": fch,
         "channel_profitability": profitability,
         "spend_inefficiency": reports.spend_inefficiency(waste, funnel),
         "budget_reallocation": realloc,

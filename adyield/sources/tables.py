@@ -1,7 +1,7 @@
 """Scans and sinks.
 
-Inputs live under one base folder, one dataset per table, in Parquet (the
-default), headered CSV or a JSON document.  Every reader conforms the data
+Inputs live under one base folder, one dataset per table, each in Parquet,
+headered CSV or a JSON document.  Every reader conforms the data
 to the declared schema in :mod:`adyield.schemas`; Parquet scans keep column
 pruning and filter pushdown because the conform step is a plain projection.
 """
@@ -36,8 +36,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table and conform it to its declared schema."""
+def found_format(spark: SparkSession, base: str, table: str) -> str | None:
+    """The format in which ``base`` holds the table: Parquet before CSV before JSON, None if it is absent."""
+    return next((f for f in _EXTENSIONS if _exists(spark, table_path(base, table, f))), None)
+
+
+def read_table(spark: SparkSession, base: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Read one input table and conform it to its declared schema; without ``fmt``, in the format found."""
+    fmt = fmt or found_format(spark, base, table)
+    if fmt is None:
+        raise MissingInputError(f"missing input table under {base}: {table}")
     if fmt == "csv":
         return read_csv_table(spark, table_path(base, table, "csv"), table)
     if fmt == "json":
@@ -75,16 +83,19 @@ def read_json_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, base: str, tables=PIPELINE_TABLES,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
+                    fmt: str | None = None) -> dict[str, DataFrame]:
     """Check that every table in ``tables`` exists under ``base``, then read them all.
 
     Raises :class:`MissingInputError` naming every absent input before any
-    data is read, so a job fails before it writes anything.
+    data is read, so a job fails before it writes anything.  Without ``fmt``,
+    each table may have a format of its own.
     """
-    missing = [t for t in tables if not _exists(spark, table_path(base, t, fmt))]
+    formats = {t: fmt if fmt and _exists(spark, table_path(base, t, fmt)) else None if fmt else found_format(spark, base, t)
+               for t in tables}
+    missing = [t for t, found in formats.items() if found is None]
     if missing:
         raise MissingInputError(f"missing input tables under {base}: {', '.join(missing)}")
-    return {t: read_table(spark, base, t, fmt) for t in tables}
+    return {t: read_table(spark, base, t, found) for t, found in formats.items()}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

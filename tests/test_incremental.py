@@ -1,9 +1,12 @@
 """The incremental fact_sessions store survives restarts, skips re-runs and equals a rebuild."""
 
+import datetime as dt
+
 import pytest
 
 from adyield.plans import queries
 from adyield.plans.incremental import FactSessionsStore, monthly_cutoffs
+from adyield.schemas import RAW_SCHEMAS
 
 
 def test_restart_and_rerun_give_the_full_rebuild(spark, odd, tmp_path):
@@ -30,3 +33,37 @@ def test_restart_and_rerun_give_the_full_rebuild(spark, odd, tmp_path):
     a = got.agg({"gross_amount": "sum"}).collect()[0][0]
     b = full.agg({"gross_amount": "sum"}).collect()[0][0]
     assert a == pytest.approx(b)
+
+
+def at(day):
+    return dt.datetime(2025, 1, day)
+
+
+def put(spark, folder, **tables):
+    """Replaces input tables by rows invented for the test."""
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_changed_inputs_between_batches_equal_a_rebuild(spark, tmp_path):
+    folder, store_dir = str(tmp_path / "in"), str(tmp_path / "store")
+    session = [(f"s{k}", f"u{k % 2}", at(k), "mobile", "Search", "c1", "/", at(k)) for k in (1, 2, 11, 21)]
+    order = [("o1", "s1", "u1", at(11), 100.0, 0.0, 100.0, at(11)), ("o2", "s2", "u0", at(12), 80.0, 8.0, 72.0, at(12))]
+    user = [("u0", dt.date(2024, 1, 1), "Tier 1", "Loyal", "mobile"), ("u1", dt.date(2024, 1, 2), "Tier 2", "New", "desktop")]
+    product = [("p1", "a", "x", "b", 50.0, 30.0), ("p2", "b", "x", "b", 50.0, 10.0)]
+    put(spark, folder, web_sessions=session, shop_orders=order, shop_users=user, products=product,
+        order_lines=[("o1", "p1", 1, 50.0), ("o2", "p2", 2, 40.0)])
+
+    def merged(day):
+        store = FactSessionsStore(spark, store_dir, folder)
+        assert store.merge_batch(f"2025-01-{day} 00:00:00")
+        return sorted(map(repr, store.table().collect()))
+
+    assert len(merged("05")) == 2                     # the first batch has no orders
+    assert len(merged("15")) == 3
+    put(spark, folder, products=[("p1", "a", "x", "b", 50.0, 60.0), product[1]],
+        order_lines=[("o1", "p1", 1, 50.0), ("o2", "p2", 3, 40.0)], shop_users=[user[0], (*user[1][:3], "Loyal", "tablet")])
+    (tmp_path / "store" / "_state" / "000003.unfinished").write_text('{"batch": 3, "cut')  # as an interrupted write leaves it
+    assert merged("25") == sorted(map(repr, queries.fact_sessions(spark, folder).collect()))
+    margins = {r.order_id: r.true_margin for r in FactSessionsStore(spark, store_dir, folder).table().where("order_id IS NOT NULL").collect()}
+    assert margins == {"o1": 40.0, "o2": 50.0}

@@ -147,3 +147,16 @@ def test_reports_over_written_facts_equal_reports_from_raw(spark, sf001, tmp_pat
     for ch in a:
         assert a[ch].total_orders == b[ch].total_orders
         assert a[ch].margin_roas == pytest.approx(b[ch].margin_roas)
+
+
+def test_mixed_input_formats_and_line_table(spark, tmp_path):
+    folder = str(tmp_path)
+    (tmp_path / "products.json").write_text('[{"product_id": "p1", "title": "15\\" case, grey", "category": "bags", "brand": "b", "list_price": 9.0, "cost": 4.0}]')
+    (tmp_path / "order_lines.csv").write_text("order_id,product_id,quantity,unit_price\no1,p1,2,9.0\no1,p9,1,5.0\n")
+    (tmp_path / "shop_orders.csv").write_text(
+        "order_id,session_id,user_id,order_ts,gross_amount,discount_amount,net_amount,ingested_at\n"
+        "o1,s1,u1,2025-01-01 10:00:00,23.0,0.0,23.0,2025-01-01 11:00:00\n")
+    made = jobs.run_order_margin(spark, folder)
+    assert [(r.total_product_cost, r.true_margin) for r in made["order_margin"].collect()] == [(8.0, 15.0)]
+    lines = {r.product_id: (r.cost, r.category, r.product_cost, r.product_revenue) for r in made["order_lines"].collect()}
+    assert lines == {"p1": (4.0, "bags", 8.0, 18.0), "p9": (None, None, None, 5.0)}
