@@ -86,6 +86,22 @@ class OlsModel:
         return expr
 
 
+def centred_products(rows: DataFrame, names: list[str]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of rows, the columns' means and deviations, and sums of products of the columns in those terms."""
+    p = len(names)
+    cols = [F.col(c).cast("double") for c in names]
+    first = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in cols], *[F.stddev_pop(c) for c in cols]).first()
+    mean = np.array([x or 0.0 for x in first[1:p + 1]])
+    unit = np.array([x or 1.0 for x in first[p + 1:]])
+    z = [(c - F.lit(float(m))) / F.lit(float(u)) for c, m, u in zip(cols, mean, unit)]
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    sums = rows.agg(*[F.sum(z[i] * z[j]) for i, j in pairs]).first()
+    products = np.zeros((p, p))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value or 0.0
+    return int(first[0]), mean, unit, products
+
+
 def fit_ols(train: DataFrame, regressors: list[str], target: str = TARGET) -> OlsModel:
     """Ordinary least squares with intercept, by distributed sums of products.
 
@@ -94,21 +110,10 @@ def fit_ols(train: DataFrame, regressors: list[str], target: str = TARGET) -> Ol
     spend and revenue.  Coefficients minimise the residual sum of squares; a
     rank-deficient design gets the solution of least norm and no standard errors.
     """
-    names = [*regressors, target]
     p = len(regressors) + 1
-    cols = [F.col(c).cast("double") for c in names]
-    first = train.agg(F.count(F.lit(1)), *[F.avg(c) for c in cols], *[F.stddev_pop(c) for c in cols]).first()
-    n = int(first[0])
+    n, mean, unit, products = centred_products(train, [*regressors, target])
     if not n:
         return OlsModel(["const", *regressors], np.zeros(p), None, 0, -p, 0.0, True)
-    mean = np.array([x or 0.0 for x in first[1:p + 1]])
-    unit = np.array([x or 1.0 for x in first[p + 1:]])
-    z = [(c - F.lit(float(m))) / F.lit(float(u)) for c, m, u in zip(cols, mean, unit)]
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    sums = train.agg(*[F.sum(z[i] * z[j]) for i, j in pairs]).first()
-    products = np.zeros((p, p))
-    for (i, j), value in zip(pairs, sums):
-        products[i, j] = products[j, i] = value or 0.0
     zz, zy = products[:-1, :-1], products[:-1, -1]
     size, axes = np.linalg.eigh(zz)
     free = size <= n * p * 1e-12

@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adyield.operators import budget, facts, reports
+from adyield.operators import budget, budget_split, customers, facts, reports
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
 from adyield.session import materialize, new_run_dir
@@ -148,3 +150,59 @@ def revenue_model_run(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-sample evaluation of the revenue model, from raw inputs in one run."""
     return run_revenue_model(spark, base)["evaluation"]
 
+
+def run_budget_optimisation(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Raw inputs to the most profitable split of next month's budget, per campaign and per channel."""
+    load_raw_tables(spark, input_dir, PIPELINE_TABLES + ("budget_plan",))
+    t = MarketingTables(spark, input_dir)
+    split = materialize(budget_split.optimal_split(materialize(t.fact_campaign_daily), t.plan))
+    return {"budget_split": split, "channel_split": budget_split.split_per_channel(split)}
+
+
+def budget_optimisation_run(spark: SparkSession, base: str) -> DataFrame:
+    """The most profitable split of next month's budget over campaigns, from raw inputs in one run."""
+    return run_budget_optimisation(spark, base)["budget_split"]
+
+
+def run_acquisition_payback(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Raw inputs to acquired users and to the time in which their margin repays what they cost."""
+    load_raw_tables(spark, input_dir, PIPELINE_TABLES)
+    t = MarketingTables(spark, input_dir)
+    fs = materialize(t.fact_sessions)
+    acquired = materialize(customers.acquired_users(fs))
+    profitability = reports.channel_profitability(facts.fact_campaign_daily(fs, t.spend))
+    return {"acquired_users": acquired, "payback": customers.acquisition_payback(fs, acquired, profitability)}
+
+
+def acquisition_payback_run(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and horizon, whether acquired users have repaid their cost, from raw inputs in one run."""
+    return run_acquisition_payback(spark, base)["payback"]
+
+
+def run_repurchase_scoring(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> dict[str, DataFrame]:
+    """Raw inputs to each known user's chance of an order in the next 30 days.
+
+    ``backtest`` scores users 30 days before the end of the data, beside what
+    they did since, and ``accuracy`` sums that up; ``scores`` looks ahead from the
+    last day.  With ``model_dir``, the model behind ``scores`` is saved there.
+    """
+    load_raw_tables(spark, input_dir, PIPELINE_TABLES)
+    fs = materialize(MarketingTables(spark, input_dir).fact_sessions.select("user_id", "session_date", "purchase_flag"))
+    last = F.lit(fs.agg(F.max("session_date")).first()[0]).cast("date")
+    cut = F.date_sub(last, customers.OUTCOME_DAYS)
+    users = customers.habits(fs, cut)
+    scored = materialize(customers.with_outcome(customers.repurchase_scores(customers.fit_repurchase(fs, cut), users), fs, cut)
+                         .select("user_id", "score", "bought"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="bought").evaluate(scored) if scored.take(1) else None
+    accuracy = scored.agg(F.count(F.lit(1)).alias("users"), F.sum("bought").alias("buyers"), F.avg("score").alias("mean_score")) \
+        .withColumn("area_under_roc", F.lit(auc).cast("double"))
+    model = customers.fit_repurchase(fs, last)
+    if model_dir and model:
+        model.save(model_dir)
+    ahead = customers.repurchase_scores(model, customers.habits(fs, last)).select("user_id", "score")
+    return {"backtest": scored, "accuracy": accuracy, "scores": ahead}
+
+
+def repurchase_scoring_run(spark: SparkSession, base: str) -> DataFrame:
+    """Every known user's estimated chance of an order within 30 days beside the outcome, from raw inputs in one run."""
+    return run_repurchase_scoring(spark, base)["backtest"]

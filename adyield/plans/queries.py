@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import approx, attribution, budget, quality, regression, reports, trends
+from adyield.operators import (approx, attribution, baskets, budget, experiments, journeys, quality, regression, reports,
+                               saturation, trends)
 from adyield.operators.cleaning import clean_ad_spend as _clean_ad_spend
+from adyield.operators.cleaning import keep_earliest
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
 from adyield.session import materialize
@@ -44,6 +46,12 @@ def order_margin(spark, base) -> DataFrame:
     return _t(spark, base).order_margin
 
 
+def order_line_margin(spark, base) -> DataFrame:
+    """Every order line with its product's category and cost, and the line's cost and revenue."""
+    return _t(spark, base).enriched_lines.select("order_id", "product_id", "quantity", "unit_price", "category", "cost",
+                                                 "product_cost", "product_revenue")
+
+
 def fact_sessions(spark, base) -> DataFrame:
     """Session fact table."""
     return _t(spark, base).fact_sessions
@@ -448,6 +456,11 @@ def channel_spend_elasticity(spark, base) -> DataFrame:
     return regression.elasticity_table(regression.coefficient_table(spark, model))
 
 
+def channel_saturation_curve(spark, base) -> DataFrame:
+    """Per channel: fitted daily revenue at rising spend levels, to see where more spend stops paying."""
+    return saturation.saturation_curve(RevenueModel(spark, base).train)
+
+
 # ------------------------------------------------------------------ budget
 
 def monthly_baseline(spark, base, months: int = budget.MONTHS) -> DataFrame:
@@ -512,6 +525,29 @@ def multi_touch_attribution(spark, base) -> DataFrame:
     return attribution.multi_touch_attribution(t.sessions, t.orders)
 
 
+def data_driven_attribution(spark, base) -> DataFrame:
+    """Per channel: credit by the orders that would be lost without it."""
+    t = _t(spark, base)
+    return journeys.data_driven_attribution(t.sessions, t.orders)
+
+
+def bundle_candidates(spark, base) -> DataFrame:
+    """Pairs of products by how much more often than chance they are bought together."""
+    t = _t(spark, base)
+    return baskets.bundle_candidates(t.orders, t.lines, t.sessions)
+
+
+def holdout_test_plan(spark, base) -> DataFrame:
+    """Per city tier: whether a four-week pause of paid social would show in its revenue."""
+    return experiments.holdout_test_plan(materialize(experiments.tier_days(_t(spark, base).fact_sessions)))
+
+
+def report_completeness(spark, base) -> DataFrame:
+    """Share of a day's sessions, orders and revenue that has arrived after each number of days."""
+    t = _t(spark, base)
+    return experiments.report_completeness(t.sessions, keep_earliest(t.raw("shop_orders"), ["order_id"]))
+
+
 # ------------------------------------------------------------------ trends
 
 def cohort_retention(spark, base) -> DataFrame:
