@@ -26,7 +26,7 @@ from adyield.operators import budget, budget_split, customers, facts, reports
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
 from adyield.session import materialize, new_run_dir
-from adyield.sources import load_raw_tables, write_table
+from adyield.sources import load_raw_tables, read_written_table, write_table
 
 FACT_TABLES = ("fact_sessions", "fact_campaign_daily", "fact_channel_daily")
 
@@ -37,9 +37,7 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str,
     if cluster_by:
         df = df.sortWithinPartitions(cluster_by)
     write_table(df, path, fmt)
-    if fmt == "csv":
-        return spark.read.option("header", True).schema(df.schema).csv(path)
-    return spark.read.format(fmt).load(path)
+    return read_written_table(spark, path, df.schema, fmt)
 
 
 def run_marketing_etl(spark: SparkSession, input_dir: str, output_dir: str,
@@ -74,6 +72,28 @@ def run_marketing_etl(spark: SparkSession, input_dir: str, output_dir: str,
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+#: Types of the fact tables' columns, for reading them from CSV.
+FACT_SCHEMAS = {
+    "fact_sessions": (
+        "session_id string, user_id string, session_ts timestamp_ntz, device string, channel string, campaign_id string, "
+        "order_id string, gross_amount double, discount_amount double, net_amount double, true_margin double, purchase_flag int, "
+        "signup_date date, city_tier string, segment string, preferred_device string, is_new_user int, session_date date, "
+        "discount_rate double"),
+    "fact_campaign_daily": (
+        "date date, campaign_id string, channel string, spend double, impressions bigint, clicks bigint, promo_flag int, "
+        "attributed_sessions bigint, attributed_orders bigint, attributed_revenue double, attributed_margin double, "
+        "roas double, cpc double, ctr double, cvr double, cac_proxy double"),
+    "fact_channel_daily": (
+        "date date, channel string, total_spend double, total_impressions bigint, total_clicks bigint, attributed_orders bigint, "
+        "attributed_revenue double, attributed_margin double, day_of_week int, week_index int, promo_flag int, roas double"),
+}
+
+
+def read_fact_table(spark: SparkSession, output_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """A fact table that the batch job wrote, with the types it had."""
+    return read_written_table(spark, os.path.join(output_dir, table), FACT_SCHEMAS[table], fmt)
+
+
 def marketing_etl_run(spark: SparkSession, base: str) -> DataFrame:
     """The ETL job over ``base``, writing into a fresh folder of the shared work directory."""
     return run_marketing_etl(spark, base, new_run_dir(spark, "marketing-etl"))

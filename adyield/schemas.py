@@ -85,7 +85,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                             f"expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaError(f"{table}: " + "; ".join(problems))
-    declared = [F.col(f.name) if found[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
-                for f in schema.fields]
+
+    def typed(f: T.StructField) -> F.Column:
+        if found[f.name] == f.dataType:
+            return F.col(f.name)
+        if isinstance(found[f.name], T.TimestampType) and isinstance(f.dataType, (T.TimestampNTZType, T.DateType)):
+            # Times with a zone are read in UTC, whatever the session's own zone is.
+            return F.convert_timezone(None, F.lit("UTC"), F.col(f.name)).cast(f.dataType).alias(f.name)
+        return F.col(f.name).cast(f.dataType).alias(f.name)
+
+    declared = [typed(f) for f in schema.fields]
     extras = [F.col(name) for name in df.columns if name not in schema.fieldNames()]
     return df.select(*declared, *extras)

@@ -11,11 +11,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from adyield.schemas import PIPELINE_TABLES, RAW_SCHEMAS, conform
 
 #: Text values a CSV export may use for a missing value; they are read as null.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "none", "<NA>", "NaT")
+CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "None")
+#: How CSV is read and written: any text keeps its value, and times keep their microseconds.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
 
@@ -64,14 +68,14 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    raw = spark.read.option("header", True).option("inferSchema", False) \
-        .option("escape", '"').option("multiLine", True).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
     declared = {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
 
     def parse(c):
-        text = F.when(F.trim(F.col(f"`{c}`")).isin(list(CSV_NULL_TOKENS)), F.lit(None)) \
-            .otherwise(F.trim(F.col(f"`{c}`")) if c in declared and
-                       not isinstance(declared[c], T.StringType) else F.col(f"`{c}`"))
+        text = F.col(f"`{c}`")
+        if c in declared and not isinstance(declared[c], T.StringType):
+            text = F.trim(text)
+        text = F.when(~text.isin(*CSV_NULL_TOKENS), text)
         return (text.cast(declared[c]) if c in declared else text).alias(c)
 
     return conform(raw.select(*[parse(c) for c in raw.columns]), table)
@@ -102,11 +106,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing any earlier output there."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
+def read_written_table(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read what :func:`write_table` wrote; text formats take their types from ``schema``."""
+    if fmt == "csv":
+        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.format(fmt).load(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing earlier output."""
     write_table(df, path, "csv")

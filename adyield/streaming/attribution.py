@@ -7,10 +7,11 @@ Two hops:
 2. :func:`attribution_deltas` reads raw sessions and the deduplicated orders
    as streams, unions them and keys them by ``session_id``.  The per-session
    state remembers whether the session has arrived (and its day and
-   campaign) and buffers the orders that came first.  When the session
-   arrives it emits +1 session plus its buffered orders; an order arriving
-   after its session emits +1 order and its revenue.  Output is an
-   append-only log of deltas per (session_date, campaign_id).
+   campaign), how many orders it has, and the revenue of orders that came
+   first.  Once the session is there, each batch emits what it adds.  As in the
+   campaign-day facts, a session counts once for each of its orders, and once
+   without any.  Output is an append-only log of deltas per (session_date,
+   campaign_id).
 
 :func:`attribution_totals` sums the log, so the totals are exact whatever
 the arrival order, and a restart from the checkpoints neither loses nor
@@ -27,22 +28,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adyield.schemas import RAW_SCHEMAS
-from adyield.streaming.sessions import keep_first_arrival, use_rocksdb_state
+from adyield.streaming.sessions import keep_first_arrival, read_arrivals, use_rocksdb_state
 
 DELTA_SCHEMA = ("session_date date, campaign_id string, d_sessions long, d_orders long, "
                 "d_revenue double")
 STATE_SCHEMA = ("has_session boolean, session_date date, campaign_id string, "
-                "pending_orders long, pending_revenue double")
+                "orders long, pending_revenue double")
 EVENT_COLUMNS = ("session_id", "kind", "ingested_at", "session_date", "campaign_id", "gross_amount")
 
 
 def dedup_orders_stream(spark: SparkSession, source_dir: str, sink_dir: str,
-                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                        checkpoint_dir: str, available_now: bool = True,
+                        max_files: int | None = None) -> StreamingQuery:
     """Hop 1: the earliest arrival of each order id, written to ``sink_dir``."""
     use_rocksdb_state(spark)
-    raw = spark.readStream.schema(RAW_SCHEMAS["shop_orders"]) \
-        .option("maxFilesPerTrigger", 1).parquet(source_dir)
+    raw = read_arrivals(spark, source_dir, "shop_orders", max_files)
     first = keep_first_arrival(raw, "order_id") \
         .select("order_id", "session_id", "gross_amount", "ingested_at")
     writer = first.writeStream.format("parquet").option("path", sink_dir) \
@@ -58,27 +58,24 @@ def attribution_deltas(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """
     def _attribute(key, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.exists:
-            has_session, day, campaign, pend_n, pend_rev = state.get
+            known, day, campaign, before, pending = state.get
         else:
-            has_session, day, campaign, pend_n, pend_rev = False, None, None, 0, 0.0
+            known, day, campaign, before, pending = False, None, None, 0, 0.0
         events = pd.concat(list(batches), ignore_index=True)
         sessions = events[events["kind"] == "session"].sort_values("ingested_at", kind="stable")
         orders = events[events["kind"] == "order"]
+        arrives = not known and len(sessions) > 0
+        if arrives:
+            day, campaign = sessions.iloc[0]["session_date"], sessions.iloc[0]["campaign_id"]
+        now, pending = before + len(orders), pending + float(orders["gross_amount"].fillna(0.0).sum())
         out = []
-        new_orders = int(len(orders))
-        new_revenue = float(orders["gross_amount"].fillna(0.0).sum()) if new_orders else 0.0
-        if not has_session and len(sessions):
-            first = sessions.iloc[0]
-            has_session, day, campaign = True, first["session_date"], first["campaign_id"]
-            if campaign is not None and not pd.isna(campaign):
-                out.append((day, campaign, 1, pend_n + new_orders, pend_rev + new_revenue))
-            pend_n, pend_rev = 0, 0.0
-        elif has_session:
-            if new_orders and campaign is not None and not pd.isna(campaign):
-                out.append((day, campaign, 0, new_orders, new_revenue))
-        else:
-            pend_n, pend_rev = pend_n + new_orders, pend_rev + new_revenue
-        state.update((has_session, day, campaign, pend_n, pend_rev))
+        if known or arrives:
+            # A session counts once for each of its orders, and once without any.
+            counted, sold = (max(before, 1), before) if known else (0, 0)
+            if not pd.isna(campaign) and (arrives or now > before):
+                out.append((day, campaign, max(now, 1) - counted, now - sold, pending))
+            known, pending = True, 0.0
+        state.update((known, day, None if pd.isna(campaign) else campaign, now, pending))
         if out:
             yield pd.DataFrame(out, columns=["session_date", "campaign_id", "d_sessions", "d_orders",
                                              "d_revenue"])
@@ -96,11 +93,10 @@ def attribution_deltas(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def start_campaign_attribution(spark: SparkSession, sessions_dir: str, dedup_orders_dir: str,
                                sink_dir: str, checkpoint_dir: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Start hop 2 over raw session arrivals and the deduplicated order sink."""
     use_rocksdb_state(spark)
-    sessions = spark.readStream.schema(RAW_SCHEMAS["web_sessions"]) \
-        .option("maxFilesPerTrigger", 1).parquet(sessions_dir)
+    sessions = read_arrivals(spark, sessions_dir, "web_sessions", max_files)
     orders = spark.readStream.schema("order_id string, session_id string, gross_amount double, "
                                      "ingested_at timestamp_ntz").parquet(dedup_orders_dir)
     writer = attribution_deltas(sessions, orders).writeStream.format("parquet") \

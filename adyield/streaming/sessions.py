@@ -65,21 +65,24 @@ def clean_session_stream(raw_sessions: DataFrame) -> DataFrame:
         .withColumn("channel", normalize_label("channel"))
 
 
-def read_session_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
-    """Parquet arrivals in ``source_dir`` as a stream, oldest files first."""
-    return spark.readStream.schema(RAW_SCHEMAS["web_sessions"]) \
-        .option("maxFilesPerTrigger", max_files).parquet(source_dir)
+def read_arrivals(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Parquet arrivals in ``source_dir`` as a stream, oldest files first, at most ``max_files`` in one batch."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_dir)
 
 
 def start_session_cleaning(spark: SparkSession, source_dir: str, sink_dir: str,
-                           checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                           checkpoint_dir: str, available_now: bool = True,
+                           max_files: int | None = None) -> StreamingQuery:
     """Start the cleaning stream from ``source_dir`` into a Parquet sink.
 
     With ``available_now`` the query processes everything present and stops
     (a restartable backfill); otherwise it runs continuously.
     """
     use_rocksdb_state(spark)
-    out = clean_session_stream(read_session_stream(spark, source_dir))
+    out = clean_session_stream(read_arrivals(spark, source_dir, "web_sessions", max_files))
     writer = out.writeStream.format("parquet").option("path", sink_dir) \
         .option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,12 +1,15 @@
 """Cleaning laws on the odd tables, schema checks, and the file scans and sinks."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from adyield.operators import cleaning
 from adyield.plans import queries
-from adyield.schemas import SchemaError, conform
-from adyield.sources import MissingInputError, load_raw_tables, read_csv_table, read_json_table
+from adyield.schemas import RAW_SCHEMAS, SchemaError, conform
+from adyield.sources import (MissingInputError, load_raw_tables, read_csv_table, read_json_table, read_table,
+                             read_written_table, write_csv)
 
 
 def test_clean_sessions_laws(spark, odd):
@@ -70,3 +73,24 @@ def test_csv_and_json_scans(spark, tmp_path):
                   '"category": null, "brand": "c", "list_price": 5, "cost": null}]')
     prod = read_json_table(spark, str(js), "products").orderBy("product_id").collect()
     assert [p.product_id for p in prod] == ["P1", "P2"] and prod[1].cost is None
+
+
+def test_any_text_and_time_survives_csv(spark, tmp_path):
+    texts = ["a,b", 'a "quoted" title', '15"', "back\\slash\\", "two\nlines", "two\r\nlines", "  edges  ", "'", '"', "nan", "#x", None]
+    times = [dt.datetime(2025, 3, 30, 2, 30, 0, k) for k in range(len(texts))]
+    rows = [(f"S{k}", t, at, "web", "email", None, t, at) for k, (t, at) in enumerate(zip(texts, times))]
+    schema = RAW_SCHEMAS["web_sessions"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # this hour doesn't exist there
+    try:
+        write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "web_sessions.csv"))
+        back = read_table(spark, str(tmp_path), "web_sessions").collect()
+        assert sorted(map(tuple, back), key=lambda r: r[2]) == rows
+        again = read_written_table(spark, str(tmp_path / "web_sessions.csv"), schema, "csv").collect()
+        assert sorted(map(tuple, again), key=lambda r: r[2]) == rows
+        zoned = spark.sql("SELECT *, timestamp'2025-07-01 12:00:00.000005 UTC' AS ingested_at FROM VALUES ('S') AS t(session_id)")
+        for c in schema.fieldNames()[1:-1]:
+            zoned = zoned.withColumn(c, F.lit(None).cast(schema[c].dataType))
+        assert conform(zoned, "web_sessions").first().ingested_at == dt.datetime(2025, 7, 1, 12, 0, 0, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -28,7 +28,8 @@ def test_first_arrival_wins_and_orders_may_come_first(spark, tmp_path):
     orders = [
         [("O1", "S2", "U2", ts("2025-07-02 11:10"), 80.0, 0.0, 80.0, ts("2025-07-02 09:00"))],
         [("O1", "S2", "U2", ts("2025-07-02 11:10"), 80.0, 0.0, 80.0, ts("2025-07-02 14:00")),
-         ("O2", "S1", "U1", ts("2025-07-01 10:05"), 20.0, 0.0, 20.0, ts("2025-07-03 09:00"))],
+         ("O2", "S1", "U1", ts("2025-07-01 10:05"), 20.0, 0.0, 20.0, ts("2025-07-03 09:00")),
+         ("O3", "S1", "U1", ts("2025-07-01 10:06"), 5.0, 0.0, 5.0, ts("2025-07-03 09:30"))],
     ]
     clean_sink, clean_ckpt = str(tmp_path / "clean"), str(tmp_path / "clean_ckpt")
     o_sink, o_ckpt = str(tmp_path / "orders_first"), str(tmp_path / "orders_ckpt")
@@ -48,13 +49,13 @@ def test_first_arrival_wins_and_orders_may_come_first(spark, tmp_path):
     assert clean["S1"].device == "mobile" and clean["S1"].channel == "search"
     assert clean["S1"].session_ts == ts("2025-07-01 10:00")
     assert clean["S3"].device == "web" and clean["S3"].user_id == "Unknown"
-    assert spark.read.parquet(o_sink).count() == 2
+    assert spark.read.parquet(o_sink).count() == 3
 
     totals = {(r.session_date.isoformat(), r.campaign_id): r
               for r in streaming.attribution_totals(spark.read.parquet(d_sink)).collect()}
     assert set(totals) == {("2025-07-01", "C1"), ("2025-07-02", "C2")}
     c1 = totals[("2025-07-01", "C1")]
-    assert (c1.attributed_sessions, c1.attributed_orders, c1.attributed_revenue) == (1, 1, 20.0)
+    assert (c1.attributed_sessions, c1.attributed_orders, c1.attributed_revenue) == (2, 2, 25.0)
     c2 = totals[("2025-07-02", "C2")]
     assert (c2.attributed_sessions, c2.attributed_orders) == (2, 1)
     assert c2.attributed_revenue == pytest.approx(80.0)
