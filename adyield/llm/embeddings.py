@@ -24,8 +24,8 @@ from adyield.session import materialize
 
 #: Vectors that evenly filled buckets hold at most; more vectors get more hyperplanes instead.
 BUCKET_VECTORS = 512
-#: Tables of hyperplanes.
-TABLES = 128
+#: Largest chance that a pair at the least cosine shares no bucket, whatever the number of vectors.
+MISSED = 1e-4
 #: Vectors compared in one task at most; larger buckets and components are compared in blocks.
 TASK_VECTORS = 2000
 
@@ -35,10 +35,11 @@ def _planes(dimensions: int, count: int) -> np.ndarray:
     return np.random.default_rng(dimensions).standard_normal((dimensions, count))
 
 
-def layout(count: int) -> tuple[int, int]:
-    """Tables, and hyperplanes in each, for ``count`` vectors."""
+def layout(count: int, least: float) -> tuple[int, int]:
+    """Tables, and hyperplanes in each, for ``count`` vectors: the more planes split a pair, the more tables try it."""
     bits = max(0, math.ceil(math.log2(max(1, count) / BUCKET_VECTORS)))
-    return TABLES, bits
+    shared = (1 - math.acos(least) / math.pi) ** bits
+    return (1 if shared >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-shared))), bits
 
 
 def table_keys(vectors: np.ndarray, tables: int, bits: int) -> np.ndarray:
@@ -88,7 +89,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_i
                        .withColumn("v", F.when(sound, F.col("v"))))
     # Equal vectors are one item from here on.
     items = materialize(rows.where("v IS NOT NULL AND id IS NOT NULL").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    tables, bits = layout(items.count())
+    tables, bits = layout(items.count(), least)
 
     def make():
         def keys(batch: pa.Array) -> pa.Array:
