@@ -8,6 +8,8 @@ fingerprint entry for it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +19,11 @@ from pyspark.sql.functions import arrow_udf
 from adyield.llm.batches import batched, texts
 from adyield.llm.shingles import mixed
 
-#: Both are powers of two, since hashes and minima grow by doubling.
-GRAM, WINDOW = 32, 64
+#: Both are powers of two, since hashes and minima grow by doubling.  They are small so that short texts
+#: share entries too: a common passage of 23 characters is enough.
+GRAM, WINDOW = 8, 16
+#: Rows whose fingerprints are held at once; these are longer than the texts.
+ROWS = 500
 #: Characters handled at once; positions are kept modulo this.
 SEGMENT = 1 << 24
 POSITION = np.uint64(SEGMENT - 1)
@@ -69,11 +74,13 @@ def fingerprints(*texts_: Column) -> Column:
     position.  One call for all texts of a row takes one Python process a task,
     where a call for each would take as many processes.
     """
-    def make():
-        return lambda batch: pa.array([[winnow(t.as_py()).astype(">u8").tobytes().hex() for t in row.values()] for row in batch],
-                                      pa.list_(pa.string()))
+    def printed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for begin in range(0, len(batch), ROWS):
+                yield pa.array([[winnow(t.as_py()).astype(">u8").tobytes().hex() for t in row.values()] for row in batch.slice(begin, ROWS)],
+                               pa.list_(pa.string()))
 
-    return batched(make, "array<string>")(F.struct(*[t.alias(f"t{k}") for k, t in enumerate(texts_)]))
+    return arrow_udf(printed, "array<string>")(F.struct(*[t.alias(f"t{k}") for k, t in enumerate(texts_)]))
 
 
 def _hashes(printed: str | None) -> np.ndarray:
