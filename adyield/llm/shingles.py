@@ -41,6 +41,19 @@ def set_hash(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def ranked_slots(own: np.ndarray, j: int) -> np.ndarray:
+    """Slot number ``j`` in the permutation of each element, drawn from the 64 bits ``own`` of it.
+
+    Each round is one-to-one on the slots.  Plain steps of equal width would be so
+    regular that one differing element could spoil every band of a tiny set.
+    """
+    slot = np.uint64(j)
+    for k in (0, 20, 40):
+        slot = (slot * (own >> np.uint64(k + 9) | np.uint64(1)) + (own >> np.uint64(k))) & np.uint64(SLOTS - 1)
+        slot ^= slot >> np.uint64(4)
+    return slot.astype(np.int64)
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of ``SLOTS`` values for each non-empty set.
 
@@ -48,25 +61,23 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     number ``j`` of it a value in ``[j, j + 1)``; a slot keeps the least value
     offered.  The ranks of one element differ, which makes the estimate
     steadier than independent hashes, and a set is done as soon as no later
-    rank can win a slot.  Permutations are ``start + j * odd step``.
+    rank can win a slot.
     """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     element = np.concatenate(sets)
     own = mixed(element + np.uint64(0xD1B54A32D192ED03))
-    slot, step = own & np.uint64(SLOTS - 1), (own >> np.uint64(20)) | np.uint64(1)
     best = np.full((len(sets), SLOTS), np.iinfo(np.uint64).max)
     for j in range(SLOTS):
         value = (np.uint64(j) << np.uint64(48)) | (mixed(element + np.uint64(j)) >> np.uint64(16))
-        np.minimum.at(best.reshape(-1), owner * SLOTS + slot.astype(np.int64), value)
+        np.minimum.at(best.reshape(-1), owner * SLOTS + ranked_slots(own, j), value)
         live = np.flatnonzero(np.bincount(owner, minlength=len(sets)))
         going = np.zeros(len(sets), bool)
         going[live[best[live].max(axis=1) >= np.uint64(j + 1) << np.uint64(48)]] = True
         keep = going[owner]
         if not keep.all():
-            owner, element, slot, step = owner[keep], element[keep], slot[keep], step[keep]
+            owner, element, own = owner[keep], element[keep], own[keep]
         if not len(owner):
             break
-        slot = (slot + step) & np.uint64(SLOTS - 1)
     return best
 
 
