@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects: UTC session zone (all timestamps are zone-less
 #: anyway), adaptive execution with skew-join splitting and partition
@@ -78,3 +78,15 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new sub-folder of the work folder and return the re-read DataFrame.
+
+    Like :func:`materialize`, but the planner knows the size of a table read
+    from files: it broadcasts a small one and splits hot keys otherwise.  Names
+    of columns only have to differ in more than case.
+    """
+    path = os.path.join(new_run_dir(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
