@@ -1,7 +1,7 @@
 """The corpus operators applied, with production parameters, to the whole tables of a folder.
 
-Each function takes (spark, base) and reads ``documents``, ``labels`` or
-``embeddings`` from Parquet there.  Tokenizer files are looked up in the folder
+Each function takes (spark, base) and reads ``documents``, ``labels``,
+``benchmark`` or ``embeddings`` from Parquet there.  Tokenizer files are looked up in the folder
 that the environment variable TOKENIZER_DIR names where the job is started.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import bpe, embeddings, importance, lattice, mixing, near_dups, records, secrets, token_counts, winnowing
+from adyield.llm import bpe, embeddings, importance, lattice, mixing, near_dups, ranking, records, secrets, token_counts, winnowing
 from adyield.session import new_run_dir
 
 #: Tokens that fit a model's context.
@@ -112,3 +112,7 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents")
     return mixing.replicate(docs, mixing.repetition_rates(docs, FLATTEN, epochs=1.0))
 
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return ranking.search(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
