@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import bpe, embeddings, importance, lattice, mixing, near_dups, ranking, records, secrets, token_counts, winnowing
+from adyield.llm import bpe, embeddings, importance, lattice, mixing, near_dups, ranking, records, secrets, token_counts
 from adyield.session import new_run_dir
 
 #: Tokens that fit a model's context.
@@ -87,21 +87,6 @@ def quality_sample(spark: SparkSession, base: str) -> DataFrame:
     return drawn.select("doc_id", "log_weight", "sample_key")
 
 
-def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy whose last third comes from the next document."""
-    n, cut = F.length("text"), F.floor(F.length("text") / 3).cast("int")
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = winnowing.with_next(_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")), parts)
-    printed = docs.withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("next_text"), F.lit(1), cut))) \
-        .select("doc_id", n.cast("bigint").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-                winnowing.fingerprints(F.col("text"), F.col("edited"), F.col("next_text")).alias("prints")) \
-        .select("doc_id", "n_chars", "edited_sha256", *[F.col("prints")[k].alias(c) for k, c in
-                                                        enumerate(("fingerprint", "edited_fingerprint", "next_fingerprint"))])
-    return printed.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                          winnowing.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                          winnowing.likeness("fingerprint", "next_fingerprint").alias("near_next"))
-
-
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Links and groups of vectors with a cosine of 0.9 or more."""
     return embeddings.near_vectors(_table(spark, base, "embeddings"))

@@ -8,14 +8,16 @@ fingerprint entry for it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
+from adyield.llm import names
 from adyield.llm.batches import batched, texts
 from adyield.llm.shingles import mixed
 
@@ -67,39 +69,47 @@ def _segment(chars: np.ndarray, begin: int) -> np.ndarray:
     return (least & ~POSITION) | (POSITION - (least & POSITION) + np.uint64(begin)) & POSITION
 
 
-def fingerprints(*texts_: Column) -> Column:
-    """Fingerprints of several texts of a row, as an array in their order.
+def printed(found: np.ndarray) -> str:
+    """A fingerprint as text: 16 hexadecimal digits an entry, ten of hash and six of position."""
+    return found.astype(">u8").tobytes().hex()
 
-    Each is text of 16 hexadecimal digits an entry, ten of hash and six of
-    position.  One call for all texts of a row takes one Python process a task,
-    where a call for each would take as many processes.
-    """
-    def printed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for begin in range(0, len(batch), ROWS):
-                yield pa.array([[winnow(t.as_py()).astype(">u8").tobytes().hex() for t in row.values()] for row in batch.slice(begin, ROWS)],
-                               pa.list_(pa.string()))
-
-    return arrow_udf(printed, "array<string>")(F.struct(*[t.alias(f"t{k}") for k, t in enumerate(texts_)]))
 
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of two fingerprints' distinct hashes that both have, whatever their positions; 1 if both are empty."""
+    a, b = (np.unique(x >> np.uint64(24)) for x in (a, b))
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    every = len(a) + len(b) - common
+    return common / every if every else 1.0
 
-def _hashes(printed: str | None) -> np.ndarray:
-    return np.unique(np.frombuffer(bytes.fromhex(printed or ""), ">u8") >> np.uint64(24))
 
+def fingerprints(docs: DataFrame, text: str, others: Sequence[str] = (), shown: Sequence[str] = ()) -> DataFrame:
+    """Replaces texts by ``fingerprint``, that of ``text``, and what it has in common with those of ``others``.
 
-def _share(a: pa.Array, b: pa.Array) -> pa.Array:
-    out = []
-    for x, y in zip(texts(a), texts(b), strict=True):
-        x, y = _hashes(x), _hashes(y)
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        every = len(x) + len(y) - common
-        out.append(common / every if every else 1.0)
-    return pa.array(out, pa.float64())
+    ``likeness`` has a number from 0 to 1 for each of ``others``, and
+    ``other_fingerprints`` the fingerprints of those that ``shown`` names.  The
+    columns of the texts go, all others stay.  One call for all texts of a row
+    takes one Python process a task, and rows don't wait for it in memory.  A
+    null text is an empty one.
+    """
+    columns = [text, *others]
+    kept = docs.select(*names.others(docs, *columns, "fingerprint", "other_fingerprints", "likeness"))
 
+    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = lru_cache(maxsize=4)(winnow)  # in a sorted table, the text beside a row is often the next row's own
+        for batch in batches:
+            for begin in range(0, len(batch), ROWS):
+                part, own, seen, near = batch.slice(begin, ROWS), [], [], []
+                for row in zip(*(texts(part.column(k)) for k in range(len(columns))), strict=True):
+                    found = [entries(t) for t in row]
+                    own.append(printed(found[0]))
+                    seen.append([printed(f) for c, f in zip(columns, found, strict=True) if c in shown])
+                    near.append([likeness(found[0], f) for f in found[1:]])
+                yield pa.record_batch([*part.columns[len(columns):], pa.array(own, pa.string()), pa.array(seen, pa.list_(pa.string())),
+                                       pa.array(near, pa.list_(pa.float64()))], [*kept.columns, "fingerprint", "other_fingerprints", "likeness"])
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """Share of two fingerprints' distinct hashes that both have, whatever their positions; 1 if both are empty."""
-    return arrow_udf(_share, "double")(a, b)
+    schema = StructType([*kept.schema, *StructType().add("fingerprint", "string").add("other_fingerprints", ArrayType(StringType())).add("likeness", ArrayType(DoubleType()))])
+    given = [F.col(names.quoted(c)).alias(free) for c, free in zip(columns, names.unused(docs, *(f"text{k}" for k in range(len(columns)))), strict=True)]
+    return docs.select(*given, *map(names.quoted, kept.columns)).mapInArrow(one, schema)
 
 
 def with_next(docs: DataFrame, parts: int, id_column: str = "doc_id", text: str = "text", into: str = "next_text") -> DataFrame:
@@ -109,16 +119,16 @@ def with_next(docs: DataFrame, parts: int, id_column: str = "doc_id", text: str
     of the range after it, so that ranges are read independently.  Rows without
     an id come last, rows that repeat an id in order of their texts.
     """
-    key = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
-    keyed = docs.withColumn("_key", key)
-    found = keyed.agg(F.percentile_approx("_key", [k / parts for k in range(1, parts)] or [0.5], 10_000)).first()[0] or []
+    key, at, following = names.unused(docs, "key", "at", "following")
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))))
+    found = keyed.agg(F.percentile_approx(key, [k / parts for k in range(1, parts)] or [0.5], 10_000)).first()[0] or []
     bounds = np.unique(np.array(found, np.int64))
 
     def part(ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(bounds, ids)
 
-    heads = keyed.select("_key", batched(lambda: lambda ids: pa.array(part(ids.to_numpy())), "bigint")("_key").alias("p")) \
-        .groupBy("p").agg(F.max("_key")).orderBy("p").collect()  # a row per range
+    heads = keyed.select(key, batched(lambda: lambda ids: pa.array(part(ids.to_numpy())), "bigint")(key).alias("p")) \
+        .groupBy("p").agg(F.max(key)).orderBy("p").collect()  # a row per range
     after = {top: heads[(k + 1) % len(heads)]["p"] for k, (_, top) in enumerate(heads)}
 
     def make():
@@ -128,7 +138,7 @@ def with_next(docs: DataFrame, parts: int, id_column: str = "doc_id", text: str
                             pa.list_(pa.struct([("p", pa.int64()), ("ahead", pa.bool_())])))
         return ranges
 
-    order = Window.partitionBy("_at.p").orderBy("_at.ahead", F.desc("_key"), text)
-    return keyed.withColumn("_at", F.explode(batched(make, "array<struct<p:bigint,ahead:boolean>>")("_key"))) \
-        .withColumn("_next", F.lead(text).over(order)).where("NOT _at.ahead") \
-        .select(*[c for c in docs.columns if c != into], F.col("_next").alias(into))
+    order = Window.partitionBy(f"{at}.p").orderBy(f"{at}.ahead", F.desc(key), text)
+    return keyed.withColumn(at, F.explode(batched(make, "array<struct<p:bigint,ahead:boolean>>")(key))) \
+        .withColumn(following, F.lead(text).over(order)).where(~F.col(at)["ahead"]) \
+        .select(*names.others(docs, into), F.col(following).alias(into))
