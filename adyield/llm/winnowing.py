@@ -93,6 +93,7 @@ def fingerprints(docs: DataFrame, text: str, others: Sequence[str] = (), shown:
     """
     columns = [text, *others]
     kept = docs.select(*names.others(docs, *columns, "fingerprint", "other_fingerprints", "likeness"))
+    results = [*kept.columns, "fingerprint", "other_fingerprints", "likeness"]
 
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = lru_cache(maxsize=4)(winnow)  # in a sorted table, the text beside a row is often the next row's own
@@ -105,7 +106,7 @@ def fingerprints(docs: DataFrame, text: str, others: Sequence[str] = (), shown:
                     seen.append([printed(f) for c, f in zip(columns, found, strict=True) if c in shown])
                     near.append([likeness(found[0], f) for f in found[1:]])
                 yield pa.record_batch([*part.columns[len(columns):], pa.array(own, pa.string()), pa.array(seen, pa.list_(pa.string())),
-                                       pa.array(near, pa.list_(pa.float64()))], [*kept.columns, "fingerprint", "other_fingerprints", "likeness"])
+                                       pa.array(near, pa.list_(pa.float64()))], results)
 
     schema = StructType([*kept.schema, *StructType().add("fingerprint", "string").add("other_fingerprints", ArrayType(StringType())).add("likeness", ArrayType(DoubleType()))])
     given = [F.col(names.quoted(c)).alias(free) for c, free in zip(columns, names.unused(docs, *(f"text{k}" for k in range(len(columns)))), strict=True)]
