@@ -8,12 +8,11 @@ the same when a task runs again, and doesn't depend on partitions.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adyield.session import new_run_dir
+from adyield.llm.names import others, unused
+from adyield.session import stored
 
 
 def unit_hash(*of: Column) -> Column:
@@ -58,15 +57,11 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, id_column: str =
     are left out.  ``copy`` numbers a document's copies from 1 and replaces a
     column of that name.  Rows that repeat an id draw the same count each.
     """
-    path = os.path.join(new_run_dir(docs.sparkSession, "rates"), "rates")
-    rates.where("rate > 0").select(F.struct("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")).write.parquet(path)
+    key, cdf, drawn, copies, order = unused(docs, "key", "cdf", "drawn", "copies", "order")
     # Read again, its size is known: the planner broadcasts a small table and splits hot sources otherwise.
-    steps = docs.sparkSession.read.parquet(path)
-    drawn = unit_hash(F.lit(seed), F.col(id_column))
-    copies = F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
-    return docs.drop("copy").withColumn("_source", F.struct(F.col(source).alias("source"))).withColumn("_drawn", drawn) \
-        .join(steps, "_source").withColumn("_copies", copies).where("_copies > 0") \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(id_column), "copy")) \
-        .repartition("_order").sortWithinPartitions("_order") \
-        .select(*[c for c in docs.columns if c != "copy"], "copy")
+    steps = stored(rates.where("rate > 0").select(F.struct("source").alias(key), poisson_steps(F.col("rate")).alias(cdf)), "rates")
+    return docs.withColumn(key, F.struct(F.col(source).alias("source"))).withColumn(drawn, unit_hash(F.lit(seed), F.col(id_column))) \
+        .join(steps, key).withColumn(copies, F.size(F.filter(cdf, lambda p: p <= F.col(drawn)))).where(F.col(copies) > 0) \
+        .select(*others(docs, "copy"), F.explode(F.sequence(F.lit(1), F.col(copies))).alias("copy")) \
+        .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(id_column), "copy")) \
+        .repartition(order).sortWithinPartitions(order).drop(order)

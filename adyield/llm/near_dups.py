@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adyield.llm.batches import batched, texts
 from adyield.llm.clusters import PAIR, bucket_stars, comparison_tasks, components
+from adyield.llm.names import others, unused
 from adyield.llm.shingles import described, set_hash, shingle_set
 from adyield.session import materialize
 
@@ -107,7 +108,8 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     an id all stay.
     """
     copies = near_duplicates(docs, shingle_words, percent, id_column, text).where("NOT kept").select(id_column)
-    place = F.row_number().over(Window.partitionBy(id_column).orderBy(text))
+    place, = unused(docs, "place")
+    first = F.row_number().over(Window.partitionBy(id_column).orderBy(text))
     rest = docs.where(F.col(id_column).isNotNull()).join(copies, id_column, "left_anti") \
-        .withColumn("_place", place).where("_place = 1").select(*docs.columns)
+        .withColumn(place, first).where(F.col(place) == 1).select(*others(docs))
     return rest.unionByName(docs.where(F.col(id_column).isNull()))

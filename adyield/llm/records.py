@@ -11,6 +11,7 @@ records in any order.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -97,6 +98,11 @@ def piece_cache(content: bytes) -> PieceCache:
     return PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
 
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind a URI and the path in it; Spark's ``s3a`` and ``s3n`` are Arrow's ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int, id_column: str = "doc_id", text: str = "text") -> None:
     """Encodes every text, ends it with ``end_id``, and writes records in ascending order of id.
 
@@ -110,7 +116,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int, i
     width = 2 if Tokenizer.from_buffer(tokenizer).get_vocab_size() <= 1 << 16 > end_id else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         part, cache, position, start = TaskContext.get().partitionId(), piece_cache(tokenizer), 0, 0
         name, out = f"part-{part:06d}-{uuid.uuid4().hex}.records", None
         try:
@@ -149,7 +155,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     files = max(1, index.select("part").distinct().count())
 
     def make():
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         opened: dict[str, pa.NativeFile] = {}
 
         def ids(place: dict) -> bytes:

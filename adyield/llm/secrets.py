@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adyield.llm.names import others, unused
+
 #: Plain kinds: pattern, group whose length counts, least length.
 PLAIN = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -75,25 +77,24 @@ def find_secrets(docs: DataFrame, text: str = "text", plain: str = "plain_secret
     no spans.  Columns of these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    out = docs.withColumn("_base", F.concat(*[spans(whole, k) for k in PLAIN])) \
-        .withColumn("_weak", F.concat(*[spans(whole, k) for k in WEAK])) \
-        .withColumn("_weak", F.filter("_weak", lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))) \
-        .withColumn("_all", F.concat("_base", "_weak")) \
-        .withColumn("_ids", _scopes(F.col("_all"), IDENTIFIERS)).withColumn("_keys", _scopes(F.col("_all"), SECRETS)) \
-        .withColumn("_ends", _scopes(F.col("_all"), ("endpoint",)))
+    base, weak, every, ids, keys, ends = unused(docs, "base", "weak", "every", "ids", "keys", "ends")
+    out = docs.withColumn(base, F.concat(*[spans(whole, k) for k in PLAIN])) \
+        .withColumn(weak, F.concat(*[spans(whole, k) for k in WEAK])) \
+        .withColumn(weak, F.filter(weak, lambda w: ~F.exists(base, lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))) \
+        .withColumn(every, F.concat(base, weak)) \
+        .withColumn(ids, _scopes(F.col(every), IDENTIFIERS)).withColumn(keys, _scopes(F.col(every), SECRETS)) \
+        .withColumn(ends, _scopes(F.col(every), ("endpoint",)))
 
     def complete(w: Column) -> Column:
-        ids, keys, ends = (F.arrays_overlap(_of(w), F.col(c)) for c in ("_ids", "_keys", "_ends"))
-        return F.when(w["kind"] == KINDS.index("login"), keys).when(w["kind"] == KINDS.index("opaque"), ids | ends) \
-            .otherwise(F.arrays_overlap(_of(w), F.array_intersect("_ids", "_keys")))
+        with_id, with_key, with_end = (F.arrays_overlap(_of(w), F.col(c)) for c in (ids, keys, ends))
+        return F.when(w["kind"] == KINDS.index("login"), with_key).when(w["kind"] == KINDS.index("opaque"), with_id | with_end) \
+            .otherwise(F.arrays_overlap(_of(w), F.array_intersect(ids, keys)))
 
     def ordered(found: Column) -> Column:
         by_start = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
         return F.transform(by_start, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
-    return out.withColumn(plain, ordered(F.col("_base"))) \
-        .withColumn(into, ordered(F.concat("_base", F.filter("_weak", complete)))) \
-        .select(*[c for c in docs.columns if c not in (plain, into)], plain, into)
+    return out.select(*others(docs, plain, into), ordered(F.col(base)).alias(plain), ordered(F.concat(base, F.filter(weak, complete))).alias(into))
 
 
 def listed(found: Column) -> Column:
@@ -112,7 +113,8 @@ def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
     ``n_chars``, if there is such a column, becomes the new length.  Texts
     without finds, null ones included, stay as they are.
     """
-    found = find_secrets(docs, text, "_plain", "_found")
+    plain, spans_ = unused(docs, "plain", "found")
+    found = find_secrets(docs, text, plain, spans_)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(acc: Column, s: Column) -> Column:
@@ -123,8 +125,8 @@ def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
     def rest(acc: Column) -> Column:
         return F.concat(F.array_join(acc["parts"], ""), F.substring(F.col(text), acc["at"] + 1, F.length(F.col(text))))
 
-    clean = F.when(F.size("_found") > 0, F.aggregate("_found", start, step, rest)).otherwise(F.col(text))
-    out = found.withColumn(text, clean)
+    some = F.size(spans_) > 0
+    out = found.withColumn(text, F.when(some, F.aggregate(spans_, start, step, rest)).otherwise(F.col(text)))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("_found") > 0, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        out = out.withColumn("n_chars", F.when(some, F.length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return out.select(*others(docs))
