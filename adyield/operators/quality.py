@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import normalize_label
+from adyield.session import stored
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -51,24 +52,28 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 DEDUP_KEYS = {"web_sessions": "session_id", "shop_orders": "order_id", "ad_spend_daily": None}
 
 
+def _repeated_rows(df: DataFrame) -> DataFrame:
+    """One row with ``duplicate_rows``, the rows that equal an earlier one.
+
+    Only 64-bit digests of the rows are shuffled at first; whole rows are
+    compared where a digest occurs more than once.
+    """
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    shared = stored(df.select(digest.alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"), "digests")
+    different = df.withColumn("_digest", digest).join(shared.select("_digest"), "_digest", "left_semi").distinct()
+    return shared.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_all")).crossJoin(different.agg(F.count(F.lit(1)).alias("_different"))) \
+        .select((F.col("_all") - F.col("_different")).cast("long").alias("duplicate_rows"))
+
+
 def duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, fully repeated rows, and rows the cleaning step removes."""
     frames = []
     for name, df in tables.items():
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        base = df.agg(F.count(F.lit(1)).alias("row_count"),
-                      *([F.countDistinct(DEDUP_KEYS[name]).alias("_keys")]
-                        if DEDUP_KEYS.get(name) else []))
-        one = base.crossJoin(distinct_rows)
-        dup = (F.col("row_count") - F.col("_distinct")).cast("long")
-        if name in DEDUP_KEYS and DEDUP_KEYS[name]:
-            removed = (F.col("row_count") - F.col("_keys")).cast("long")
-        elif name in DEDUP_KEYS:
-            removed = dup
-        else:
-            removed = F.lit(None).cast("long")
-        frames.append(one.select(F.lit(name).alias("table_name"), "row_count",
-                                 dup.alias("duplicate_rows"), removed.alias("removed_by_dedup")))
+        key = DEDUP_KEYS.get(name)
+        base = df.agg(F.count(F.lit(1)).alias("row_count"), *([F.countDistinct(key).alias("_keys")] if key else []))
+        removed = F.col("row_count") - F.col("_keys") if key else F.col("duplicate_rows") if name in DEDUP_KEYS else F.lit(None)
+        frames.append(base.crossJoin(_repeated_rows(df)).select(F.lit(name).alias("table_name"), "row_count", "duplicate_rows",
+                                                                removed.cast("long").alias("removed_by_dedup")))
     return _union_all(frames)
 
 

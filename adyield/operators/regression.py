@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from adyield.functions.columns import day_of_week
 from adyield.functions.distributions import f_sf, t_ppf, t_sf2
 from adyield.operators.reports import spend_pivot
+from adyield.session import materialize
 
 TRAIN_FRACTION = 0.8
 TARGET = "daily_revenue"
@@ -103,15 +104,30 @@ def centred_products(rows: DataFrame, names: list[str]) -> tuple[int, np.ndarray
 
 
 def fit_ols(train: DataFrame, regressors: list[str], target: str = TARGET) -> OlsModel:
-    """Ordinary least squares with intercept, by distributed sums of products.
+    """Ordinary least squares with intercept for one target; see :func:`fit_targets`."""
+    return fit_targets(train, regressors, [target])[0]
+
+
+def fit_targets(train: DataFrame, regressors: list[str], targets: list[str]) -> list[OlsModel]:
+    """Ordinary least squares with intercept for each target, by distributed sums of products.
 
     The sums are taken over centred columns in units of their deviation, so
     neither the fit nor the test for a singular design depends on the units of
     spend and revenue.  Coefficients minimise the residual sum of squares; a
     rank-deficient design gets the solution of least norm and no standard errors.
     """
+    n, mean, unit, products = centred_products(train, [*regressors, *targets])
+    p = len(regressors)
+    models = []
+    for k in range(p, p + len(targets)):
+        own = [*range(p), k]
+        models.append(_solve(regressors, n, mean[own], unit[own], products[np.ix_(own, own)]))
+    return models
+
+
+def _solve(regressors: list[str], n: int, mean: np.ndarray, unit: np.ndarray, products: np.ndarray) -> OlsModel:
+    """The model from :func:`centred_products` of the regressors and, last, the target."""
     p = len(regressors) + 1
-    n, mean, unit, products = centred_products(train, [*regressors, target])
     if not n:
         return OlsModel(["const", *regressors], np.zeros(p), None, 0, -p, 0.0, True)
     zz, zy = products[:-1, :-1], products[:-1, -1]
@@ -306,3 +322,40 @@ def elasticity_table(coefficients: DataFrame) -> DataFrame:
     return coefficients.where(F.col("term").startswith("spend_")).select(
         F.regexp_replace("term", "^spend_", "").alias("channel"),
         F.col("coefficient").alias("elasticity"), "std_error", "ci_low", "ci_high", "p_value")
+
+
+def traffic_shares(features: DataFrame, clean_sessions: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The day table with sessions per channel as ``visits_0``, ``visits_1`` and so on, and the channels in that order."""
+    daily = clean_sessions.where(F.col("channel").isNotNull()).groupBy(F.to_date("session_ts").alias("date"), "channel").agg(F.count(F.lit(1)).alias("n"))
+    channels = sorted(r[0] for r in daily.select("channel").distinct().collect())  # they become columns
+    visits = [F.coalesce(F.sum(F.when(F.col("channel") == c, F.col("n"))), F.lit(0)).alias(f"visits_{k}") for k, c in enumerate(channels)]
+    return features.join(daily.groupBy("date").agg(F.lit(1).alias("_day"), *visits).drop("_day"), "date", "left").fillna(0), channels
+
+
+def spend_spillover(features: DataFrame, clean_sessions: DataFrame) -> DataFrame:
+    """Per pair of channels: what a tenth more spend on one does to the other's share of visits.
+
+    The share is taken among all channels but the one that spends, so that
+    general demand cancels out, and regressed on the regressors of the revenue
+    model over the days that have such visits.  ``effect_pp`` is in percentage points; it,
+    its ``std_error`` and ``p_value`` are null where the days can't tell.
+    """
+    spark, regressors = features.sparkSession, feature_columns(features)
+    days, channels = traffic_shares(features, clean_sessions)
+    days, rows = materialize(days), []
+    for column in (c for c in regressors if c.startswith("spend_")):
+        spending = column.removeprefix("spend_")
+        others = [k for k, c in enumerate(channels) if c != spending]
+        if not others:
+            continue
+        total = sum((F.col(f"visits_{k}") for k in others), F.lit(0))
+        used = days.where(total > 0).withColumns({f"share_{k}": 100.0 * F.col(f"visits_{k}") / total for k in others})
+        tenth = (used.agg(F.avg(column)).first()[0] or 0.0) / 10
+        for k, model in zip(others, fit_targets(used, regressors, [f"share_{k}" for k in others]), strict=True):
+            at = model.terms.index(column)
+            if model.std_errors is None:
+                rows.append((spending, channels[k], None, None, None))
+                continue
+            effect, error = float(model.coefficients[at]), float(model.std_errors[at])
+            rows.append((spending, channels[k], effect * tenth, error * tenth, t_sf2(effect / error, model.df_resid) if error > 0 else None))
+    return spark.createDataFrame(rows, "spend_channel string, traffic_channel string, effect_pp double, std_error double, p_value double")

@@ -7,7 +7,7 @@ category, tier or segment, so the window sees a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import ratio_nonzero, round_half_even, week_start
@@ -103,12 +103,20 @@ def blended_vs_attributed(clean_orders: DataFrame, fcd: DataFrame) -> DataFrame:
              .alias("unattributed_gap"))
 
 
+#: How a month is written in the folders of partitioned fact tables.
+MONTH = "yyyy-MM"
+
+
 def in_date_range(fcd: DataFrame, from_date=None, to_date=None, column: str = "date") -> DataFrame:
     """Rows whose date lies in ``[from_date, to_date]`` (either bound optional, both inclusive).
 
-    A plain filter, so it reaches the Parquet scan of a written fact table.
+    A plain filter, so it reaches the Parquet scan of a written fact table; one
+    that is partitioned by ``month`` is read only in the months of the range.
     """
     rows = fcd
+    for bound, holds in ((from_date, Column.__ge__), (to_date, Column.__le__)):
+        if bound is not None and "month" in fcd.columns:
+            rows = rows.where(holds(F.col("month"), F.date_format(F.lit(bound).cast("date"), MONTH)))
     if from_date is not None:
         rows = rows.where(F.col(column) >= F.lit(from_date).cast("date"))
     if to_date is not None:

@@ -1,9 +1,10 @@
 """Lazily assembled inputs, cleaned tables and facts for one data folder.
 
 :class:`MarketingTables` reads each raw table once per instance (with its
-declared schema) and exposes every derived table as a lazy DataFrame.  Nothing
-runs until an action; each property only extends the logical plan, so
-Catalyst prunes columns and pushes filters through the whole chain.
+declared schema) and exposes every derived table as a lazy DataFrame.  Each
+property only extends the logical plan, so Catalyst prunes columns and pushes
+filters through the whole chain; only what several branches of a plan need is
+written once when it is asked for.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import cleaning, facts, margin
-from adyield.session import materialize
+from adyield.session import bucketed, materialize
 from adyield.sources import read_table
 
 
@@ -26,6 +27,7 @@ class MarketingTables:
         self.base = base
         self.fmt = fmt
         self._raw = dict(raw or {})
+        self._shared = False
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
@@ -37,6 +39,15 @@ class MarketingTables:
     def sessions(self) -> DataFrame:
         return cleaning.clean_sessions(self.raw("web_sessions"))
 
+    def share_sessions(self) -> MarketingTables:
+        """Deduplicate the sessions once, now, for plans that read them more than once.
+
+        They are kept in buckets of ``session_id``, by which orders are attributed.
+        """
+        if not self._shared:
+            self.sessions, self._shared = bucketed(self.sessions, "session_id", "clean-sessions"), True
+        return self
+
     @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw("shop_orders"))
@@ -85,10 +96,12 @@ class MarketingTables:
     @cached_property
     def sessions_flagged(self) -> DataFrame:
         """Attribution layer plus ``is_new_user``, without the buyer profile join."""
+        self.share_sessions()
         return facts.flag_first_visits(self.attributed, self.sessions)
 
     @cached_property
     def fact_sessions(self) -> DataFrame:
+        self.share_sessions()
         return facts.fact_sessions(self.sessions, self.margined_orders, self.users)
 
     @cached_property

@@ -6,29 +6,26 @@ row is fixed by the batch in which it first arrives; later copies are
 dropped by an anti-join against the keys already stored.  Per batch the
 store:
 
-1. appends the batch's new clean sessions and orders (a partition per
-   batch, overwritten if the batch is re-run);
-2. lowers each affected user's first-visit timestamp;
-3. recomputes the fact rows of the affected sessions only: new sessions,
-   sessions that received new orders, earlier first-visit rows of users
-   whose first visit moved earlier, and stored rows whose order margin or
-   buyer profile is no longer what lines, products and users now say;
-4. rewrites only the session months that hold affected sessions (old rows
-   of those months minus the affected keys, plus the recomputed rows), and
-   records the batch's cut-off with a manifest naming, for every month, the
-   version folder that holds it.  Arrivals land in recent months, so a
-   batch rewrites a few months instead of the whole table.
-
-A new state file is written last, so a crash leaves the previous state and
-re-running the batch reproduces the same result; a batch at or before the
-recorded cut-off is skipped.  A state file gets its final name only once it
-is complete; none is ever removed, and the highest-numbered one is current.
+1. writes the batch's new clean sessions and orders, a partition for each
+   batch;
+2. finds the affected sessions: new ones, those that received new orders,
+   earlier first visits of users whose first visit moved, and stored rows whose
+   order margin or buyer profile is no longer what lines, products and users
+   now say;
+3. rebuilds the fact rows of these sessions only, and overwrites the months
+   of the fact table that hold them, by Spark's dynamic partition overwrite.
+   Arrivals land in recent months, so a batch rewrites a few months instead of
+   the whole table;
+4. adds its cut-off to the table of merged batches.
+
+A batch that was interrupted is not in that table.  Running it again replaces
+what it had written, and puts back stored sessions that a month's overwrite had
+removed but not yet replaced.  A batch at or before the last cut-off is skipped.
 Lines, products and users are read whole.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +34,7 @@ from pyspark.sql import types as T
 
 from adyield.operators import cleaning, facts, margin
 from adyield.session import materialize, new_run_dir
-from adyield.sources import read_table
+from adyield.sources.tables import exists, read_table
 
 
 class FactSessionsStore:
@@ -52,59 +49,23 @@ class FactSessionsStore:
     def _p(self, *parts) -> str:
         return os.path.join(self.store, *parts)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.store)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    def _has(self, *parts) -> bool:
+        return exists(self.spark, self._p(*parts))
 
     def state(self) -> dict:
-        """The last committed state: the highest-numbered file under ``_state/``."""
-        fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(self._p("_state"))
-        if not fs.exists(folder):
+        """Number and cut-off of the last merged batch; 0 and None before the first."""
+        if not self._has("batches"):
             return {"batch": 0, "cutoff": None}
-        names = sorted(st.getPath().getName() for st in fs.listStatus(folder)
-                       if st.getPath().getName().endswith(".json"))
-        if not names:
-            return {"batch": 0, "cutoff": None}
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._p("_state", names[-1])))
-        try:
-            data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(data)
-
-    def _save_state(self, state: dict) -> None:
-        """Commit a batch by writing a new state file; earlier ones are kept as history."""
-        fs, jvm = self._fs()
-        path, unfinished = (jvm.org.apache.hadoop.fs.Path(self._p("_state", f"{state['batch']:06d}.{end}"))
-                            for end in ("json", "unfinished"))
-        out = fs.create(unfinished, True)
-        try:
-            out.write(bytearray(json.dumps(state).encode("utf-8")))
-        finally:
-            out.close()
-        if not fs.rename(unfinished, path):
-            raise OSError(f"cannot commit the state file {path}")
-
-    def _month_path(self, month: str, version: int) -> str:
-        return self._p("facts", f"v={version:06d}", f"session_month={month}")
-
-    def _months(self, manifest: dict, months) -> DataFrame | None:
-        parts = [self.spark.read.parquet(self._month_path(m, manifest[m]))
-                 for m in sorted(months) if m in manifest]
-        if not parts:
-            return None
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        last = self.spark.read.parquet(self._p("batches")).agg(F.max(F.struct("batch", "cutoff")).alias("last")).first()["last"]
+        return last.asDict()
+
+    def _facts(self) -> DataFrame | None:
+        return self.spark.read.parquet(self._p("facts")) if self._has("facts") else None
 
     def table(self) -> DataFrame | None:
-        """The current fact_sessions: each month read from the version that last wrote it."""
-        manifest = self.state().get("months", {})
-        out = self._months(manifest, manifest)
-        return None if out is None else out.select(*facts.FACT_SESSIONS_COLUMNS)
+        """The current fact_sessions."""
+        stored = self._facts()
+        return None if stored is None else stored.select(*facts.FACT_SESSIONS_COLUMNS)
 
     def _append(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
         """Write a batch's rows and return all rows up to it, with their ``batch``.
@@ -157,6 +118,7 @@ class FactSessionsStore:
         users = read_table(spark, self.input_dir, "shop_users")
 
         new_cs, new_co = cleaning.clean_sessions(raw_s), cleaning.clean_orders(raw_o)
+        interrupted = self._has("sessions", f"batch={i}")
         if i > 1:
             with_batch = T.StructField("batch", T.IntegerType())
             seen_s = self._stored("sessions", T.StructType([*new_cs.schema, with_batch]), i - 1)
@@ -168,28 +130,21 @@ class FactSessionsStore:
         batch_co = all_co.where(F.col("batch") == i)
         all_mo = materialize(margin.orders_with_margin(all_co.drop("batch"), lines, products))
 
-        # first visits: previous minimum lowered by this batch's sessions
-        batch_first = batch_cs.groupBy("user_id").agg(F.min("session_ts").alias("b_min"))
-        if i > 1:
-            old_first = spark.read.parquet(self._p("first_visits", f"v={i - 1:06d}"))
-            merged = old_first.join(batch_first, "user_id", "full")
-            first = merged.select("user_id", F.least("first_ts", "b_min").alias("first_ts"))
-            lowered = merged.where(F.col("first_ts").isNull() | (F.col("b_min") < F.col("first_ts"))) \
-                .select("user_id")
-        else:
-            first = batch_first.select("user_id", F.col("b_min").alias("first_ts"))
-            lowered = first.select("user_id")
-        first.write.mode("overwrite").parquet(self._p("first_visits", f"v={i:06d}"))
-        first = spark.read.parquet(self._p("first_visits", f"v={i:06d}"))
-
-        old = self.table()
+        old = self._facts()
+        # The facts know earlier first visits, unless a month of them is missing.
+        first = (all_cs if interrupted else batch_cs).select("user_id", "session_ts")
+        if old is not None:
+            flagged = old.where("is_new_user = 1").select("session_id", "user_id", "session_ts")
+            first = first.unionByName(flagged.drop("session_id"))
+        first = materialize(first.groupBy("user_id").agg(F.min("session_ts").alias("first_ts")))
+
         affected = batch_cs.select("session_id") \
             .unionByName(batch_co.where(F.col("session_id").isNotNull()).select("session_id"))
         if old is not None:
-            affected = affected.unionByName(
-                old.where(F.col("is_new_user") == 1).join(lowered, "user_id", "left_semi")
-                .select("session_id")) \
+            affected = affected.unionByName(flagged.join(first, "user_id").where("session_ts > first_ts").select("session_id")) \
                 .unionByName(self._outdated(old, all_mo, users))
+            if interrupted:
+                affected = affected.unionByName(all_cs.select("session_id").join(old, "session_id", "left_anti"))
         affected = materialize(affected.distinct())
 
         sess = all_cs.drop("batch").join(affected, "session_id", "left_semi")
@@ -203,25 +158,13 @@ class FactSessionsStore:
             "discount_rate",
             F.when(F.col("gross_amount") > 0, F.col("discount_amount") / F.col("gross_amount"))
              .otherwise(F.lit(0.0))).select(*facts.FACT_SESSIONS_COLUMNS)
-        # A session's month never changes (its clean row is fixed at first arrival), so
-        # only the months of the rebuilt rows are rewritten; every other month keeps the
-        # files of the version that last wrote it.
-        month = F.date_format("session_date", "yyyy-MM")
-        rebuilt = rebuilt.withColumn("session_month", month)
-        touched = sorted(r[0] for r in rebuilt.select("session_month").distinct().collect())
-        manifest = dict(st.get("months", {}))
-        old_touched = self._months(manifest, touched)
-        if old_touched is not None:
-            kept = old_touched.join(affected, "session_id", "left_anti") \
-                .withColumn("session_month", month)
-            snapshot = kept.unionByName(rebuilt)
-        else:
-            snapshot = rebuilt
-        snapshot.write.mode("overwrite").partitionBy("session_month") \
-            .parquet(self._p("facts", f"v={i:06d}"))
-        for m in touched:
-            manifest[m] = i
-        self._save_state({"batch": i, "cutoff": str(cutoff), "months": manifest})
+        # A session's month never changes, since its clean row is fixed at first arrival.
+        rebuilt = materialize(rebuilt.withColumn("session_month", F.date_format("session_date", "yyyy-MM")))
+        if old is not None:
+            touched = [r[0] for r in rebuilt.select("session_month").distinct().collect()]
+            rebuilt = rebuilt.unionByName(old.where(F.col("session_month").isin(touched)).join(affected, "session_id", "left_anti"))
+        rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("session_month").parquet(self._p("facts"))
+        spark.createDataFrame([(i, str(cutoff))], "batch int, cutoff string").coalesce(1).write.mode("append").parquet(self._p("batches"))
         return True
 
 

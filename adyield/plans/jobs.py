@@ -31,12 +31,17 @@ from adyield.sources import load_raw_tables, read_written_table, write_table
 FACT_TABLES = ("fact_sessions", "fact_campaign_daily", "fact_channel_daily")
 
 
-def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str,
-                      cluster_by: str | None = None) -> DataFrame:
-    """Write ``df`` (clustered by ``cluster_by`` inside each file for row-group skipping) and read it back."""
-    if cluster_by:
-        df = df.sortWithinPartitions(cluster_by)
-    write_table(df, path, fmt)
+def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str, day: str) -> DataFrame:
+    """Write ``df`` in order of its date column ``day`` and read it back.
+
+    Parquet tables get a folder for each ``month``, so that a report on a range
+    of dates reads only the months in it; a month of any size is spread over files.
+    """
+    if fmt == "parquet":
+        by_month = df.withColumn("month", F.date_format(day, reports.MONTH)).hint("rebalance", "month")
+        write_table(by_month.sortWithinPartitions("month", day), path, fmt, ["month"])
+    else:
+        write_table(df.sortWithinPartitions(day), path, fmt)
     return read_written_table(spark, path, df.schema, fmt)
 
 
@@ -53,7 +58,6 @@ def run_marketing_etl(spark: SparkSession, input_dir: str, output_dir: str,
     """
     raw = load_raw_tables(spark, input_dir, PIPELINE_TABLES, input_format)
     t = MarketingTables(spark, input_dir, input_format, raw=raw)
-    t.sessions = materialize(t.sessions)  # attribution and first visits both start from it
     counts = []
 
     fs_path = os.path.join(output_dir, "fact_sessions")
@@ -118,7 +122,6 @@ def run_budget_planning(spark: SparkSession, input_dir: str, plan: DataFrame | N
     """
     load_raw_tables(spark, input_dir, PIPELINE_TABLES + ("budget_plan",))
     t = MarketingTables(spark, input_dir)
-    t.sessions = materialize(t.sessions)
     fs = materialize(t.fact_sessions)
     fcd = materialize(facts.fact_campaign_daily(fs, t.spend))
     fch = materialize(facts.fact_channel_daily(fcd, "derived"))

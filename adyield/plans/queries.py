@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adyield.operators import (approx, attribution, baskets, budget, experiments, journeys, quality, regression, reports,
-                               saturation, trends)
+                               saturation, trends, watch)
 from adyield.operators.cleaning import clean_ad_spend as _clean_ad_spend
 from adyield.operators.cleaning import keep_earliest
 from adyield.plans.context import MarketingTables
@@ -103,7 +103,7 @@ def channel_profitability(spark, base, from_date=None, to_date=None) -> DataFram
 
 def true_cac(spark, base) -> DataFrame:
     """Per channel: spend per distinct first-visit user the channel brought."""
-    t = _t(spark, base)
+    t = _t(spark, base).share_sessions()
     # Only sessions and their first-visit flags matter here, not the orders placed in them.
     from adyield.operators.facts import flag_first_visits
     sessions = t.sessions.select("session_id", "user_id", "session_ts", "channel")
@@ -435,7 +435,7 @@ def attribution_vs_regression(spark, base) -> DataFrame:
     return regression.attribution_vs_regression(prof, RevenueModel(spark, base).coefficients())
 
 
-def lagged_spend_regression(spark, base, lags=(1, 7)) -> DataFrame:
+def lagged_spend_regression(spark, base, lags=(1, 2, 3)) -> DataFrame:
     """Coefficients of daily revenue on same-day and lagged channel spend plus controls."""
     m = RevenueModel(spark, base)
     lagged = regression.lagged_features(m.features, lags)
@@ -559,3 +559,20 @@ def cohort_retention(spark, base) -> DataFrame:
 def campaign_daily_anomalies(spark, base) -> DataFrame:
     """Every campaign-day's attributed revenue against the campaign's trailing mean, with a flag."""
     return trends.campaign_daily_anomalies(_t(spark, base).fact_campaign_daily)
+
+
+# ---------------------------------------------------------------- watches
+
+def revenue_change_explained(spark, base) -> DataFrame:
+    """Per week and channel: the change in revenue, split exactly into visits, conversion and order value."""
+    return watch.revenue_change_explained(_t(spark, base).fact_campaign_daily)
+
+
+def channel_fatigue_watch(spark, base) -> DataFrame:
+    """Per channel and week: conversion against earlier weeks, with a flag for a lasting drop."""
+    return watch.channel_fatigue_watch(_t(spark, base).attributed)
+
+
+def spend_spillover(spark, base) -> DataFrame:
+    """Per pair of channels: what a tenth more spend on one does to the other's share of visits."""
+    return regression.spend_spillover(RevenueModel(spark, base).features, _t(spark, base).sessions)

@@ -90,3 +90,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(new_run_dir(df.sparkSession, name), "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` as a table in buckets of ``key`` to the work folder and return the re-read DataFrame.
+
+    Joins and groupings by ``key`` then start without a shuffle of this side.
+    Best for a result that is partitioned by ``key`` already, such as a
+    deduplication: each bucket becomes one file.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    table = os.path.basename(path).replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).format("parquet").saveAsTable(table)
+    return spark.table(table)

@@ -9,17 +9,18 @@ pruning and filter pushdown because the conform step is a plain projection.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from adyield.schemas import PIPELINE_TABLES, RAW_SCHEMAS, conform
+from adyield.sources.csv_records import CSV_OPTIONS, read_csv
 
 #: Text values a CSV export may use for a missing value; they are read as null.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "None")
-#: How CSV is read and written: any text keeps its value, and times keep their microseconds.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
 
@@ -32,7 +33,7 @@ def table_path(base: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(base, table + _EXTENSIONS[fmt])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that holds it (local, HDFS, S3...)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +43,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def found_format(spark: SparkSession, base: str, table: str) -> str | None:
     """The format in which ``base`` holds the table: Parquet before CSV before JSON, None if it is absent."""
-    return next((f for f in _EXTENSIONS if _exists(spark, table_path(base, table, f))), None)
+    return next((f for f in _EXTENSIONS if exists(spark, table_path(base, table, f))), None)
 
 
 def read_table(spark: SparkSession, base: str, table: str, fmt: str | None = None) -> DataFrame:
@@ -60,15 +61,13 @@ def read_table(spark: SparkSession, base: str, table: str, fmt: str | None = Non
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headered CSV export by column name.
 
-    Quoted text may hold commas, line breaks and doubled quotes.
+    Quoted text may hold commas, line breaks and doubled quotes, and a large
+    file is read by many tasks.
     Every column is read as text first so that the several spellings of a
     missing value in :data:`CSV_NULL_TOKENS` all become null, then cast to the
     declared type.  Malformed numbers or dates fail the job (ANSI casts).
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = read_csv(spark, path)
     declared = {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
 
     def parse(c):
@@ -94,7 +93,7 @@ def load_raw_tables(spark: SparkSession, base: str, tables=PIPELINE_TABLES,
     data is read, so a job fails before it writes anything.  Without ``fmt``,
     each table may have a format of its own.
     """
-    formats = {t: fmt if fmt and _exists(spark, table_path(base, t, fmt)) else None if fmt else found_format(spark, base, t)
+    formats = {t: fmt if fmt and exists(spark, table_path(base, t, fmt)) else None if fmt else found_format(spark, base, t)
                for t in tables}
     missing = [t for t, found in formats.items() if found is None]
     if missing:
@@ -102,9 +101,9 @@ def load_raw_tables(spark: SparkSession, base: str, tables=PIPELINE_TABLES,
     return {t: read_table(spark, base, t, found) for t, found in formats.items()}
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path``, replacing any earlier output there."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").partitionBy(*partition_by)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
@@ -114,7 +113,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_written_table(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """Read what :func:`write_table` wrote; text formats take their types from ``schema``."""
     if fmt == "csv":
-        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        types = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_csv(spark, path).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in types])
     return spark.read.format(fmt).load(path)
 
 

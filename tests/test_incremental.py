@@ -63,7 +63,29 @@ def test_changed_inputs_between_batches_equal_a_rebuild(spark, tmp_path):
     assert len(merged("15")) == 3
     put(spark, folder, products=[("p1", "a", "x", "b", 50.0, 60.0), product[1]],
         order_lines=[("o1", "p1", 1, 50.0), ("o2", "p2", 3, 40.0)], shop_users=[user[0], (*user[1][:3], "Loyal", "tablet")])
-    (tmp_path / "store" / "_state" / "000003.unfinished").write_text('{"batch": 3, "cut')  # as an interrupted write leaves it
     assert merged("25") == sorted(map(repr, queries.fact_sessions(spark, folder).collect()))
     margins = {r.order_id: r.true_margin for r in FactSessionsStore(spark, store_dir, folder).table().where("order_id IS NOT NULL").collect()}
     assert margins == {"o1": 40.0, "o2": 50.0}
+
+
+def test_an_interrupted_batch_is_made_good(spark, tmp_path):
+    """A batch stops while it replaces months: one is gone, its cut-off isn't recorded."""
+    folder, store_dir = str(tmp_path / "in"), tmp_path / "store"
+    session = [(f"s{k}", f"u{k % 3}", dt.datetime(2025, 1 + k % 3, 1 + k), "mobile", "Search", "c1", "/", at(10 + k)) for k in range(12)]
+    put(spark, folder, web_sessions=session, shop_orders=[("o1", "s1", "u1", at(11), 100.0, 0.0, 100.0, at(20))], order_lines=[("o1", "p1", 1, 50.0)],
+        products=[("p1", "a", "x", "b", 50.0, 30.0)], shop_users=[("u0", dt.date(2024, 1, 1), "1", "Value", "mobile")])
+    assert FactSessionsStore(spark, str(store_dir), folder).merge_batch("2025-01-15 00:00:00")
+    last = store_dir / "batches"
+    recorded = {f: f.read_bytes() for f in last.iterdir()}
+    assert FactSessionsStore(spark, str(store_dir), folder).merge_batch("2025-01-25 00:00:00")
+    for f in set(last.iterdir()) - set(recorded):
+        f.unlink()
+    for f, content in recorded.items():
+        f.write_bytes(content)
+    month = store_dir / "facts" / "session_month=2025-02"
+    for f in month.iterdir():
+        f.unlink()
+    month.rmdir()
+    store = FactSessionsStore(spark, str(store_dir), folder)
+    assert store.state()["batch"] == 1 and store.merge_batch("2025-01-25 00:00:00")
+    assert sorted(map(repr, store.table().collect())) == sorted(map(repr, queries.fact_sessions(spark, folder).collect()))
