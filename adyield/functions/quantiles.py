@@ -15,10 +15,10 @@ column (persisted once, one double per row):
    read off the values at the target ranks and interpolate linearly.
 
 If a bracket ever misses its rank, that group is redone over its full value
-range, so the answer is always exact.  Like a scalar subquery, the passes
-run when the function is called; the result is a small DataFrame (one row
-per group), so plans that use it stay small.  One stats row per group passes
-through the driver.
+range, so the answer is always exact.  The passes run when the function is
+called and leave small scratch tables, so plans that use the result stay small.
+Everything is kept in tables by group: nothing but a count reaches the driver,
+however many groups there are.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from adyield.session import stored
 
 #: Rank accuracy asked of ``percentile_approx`` for brackets: error <= n / ACCURACY.
 ACCURACY = 20000
@@ -38,104 +39,72 @@ def _prob_name(p: float) -> str:
     return f"p{round(p * 100):02d}" if abs(p * 100 - round(p * 100)) < 1e-9 else f"p{p}"
 
 
-def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float],
-                      by: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                      names: Sequence[str] | None = None, kept: bool = False) -> DataFrame:
     """Exact linearly interpolated percentiles of ``value`` per group ``by``.
 
-    Null values are ignored.  Returns one row per group that has at least one
+    Null values are ignored; null is a group.  Returns one row per group that has at least one
     value: the ``by`` columns, ``n``, and one column per probability (named by
     ``names`` or ``p25``-style) holding the value at position ``p * (n - 1)``
-    of the group's sorted values, interpolated linearly.
+    of the group's sorted values, interpolated linearly.  The values are read
+    several times and persisted for it, unless the caller has ``kept`` them.
     """
-    spark = df.sparkSession
-    by = list(by)
     names = list(names) if names else [_prob_name(p) for p in probs]
-    vals = df.where(F.col(value).isNotNull()) \
-        .select(*by, F.col(value).cast("double").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    group = F.struct(*[F.col(c).alias(f"b{k}") for k, c in enumerate(by)]) if by else F.lit(0)
+    vals = df.where(F.col(value).isNotNull()).select(group.alias("g"), F.col(value).cast("double").alias("v"))
+    if not kept:
+        vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The sketch's rank error is at most n / ACCURACY; interpolation needs ranks
         # up to one below p * n.  A margin of 4 n / ACCURACY covers both once
         # n >= ACCURACY; smaller groups simply use their full value range.
         eps = 4.0 / ACCURACY
-        stats = vals.groupBy(*by).agg(
+        stats = vals.groupBy("g").agg(
             F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
             F.percentile_approx("v", [max(0.0, p - eps) for p in probs], ACCURACY).alias("lo"),
-            F.percentile_approx("v", [min(1.0, p + eps) for p in probs], ACCURACY).alias("hi"),
-        ).collect()
-        key_fields = [vals.schema[c] for c in by]
-        targets = []
-        for r in stats:
-            n = r["n"]
-            for k, p in enumerate(probs):
-                pos = p * (n - 1)
-                small = n < ACCURACY
-                lo = r["vmin"] if small or p <= eps else r["lo"][k]
-                hi = r["vmax"] if small or p >= 1 - eps else r["hi"][k]
-                targets.append(tuple(r[c] for c in by) + (k, float(pos), int(pos // 1),
-                                                          int(-(-pos // 1)), float(lo), float(hi),
-                                                          r["vmin"], r["vmax"], n))
-        tschema = T.StructType(key_fields + [
-            T.StructField("k", T.IntegerType()), T.StructField("pos", T.DoubleType()),
-            T.StructField("r_lo", T.LongType()), T.StructField("r_hi", T.LongType()),
-            T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-            T.StructField("vmin", T.DoubleType()), T.StructField("vmax", T.DoubleType()),
-            T.StructField("n", T.LongType())])
-        found = {}
-        pending = targets
-        for attempt in range(2):
-            if not pending:
-                break
-            tdf = spark.createDataFrame(pending, tschema)
-            hits = {}
-            for row in _pick(vals, tdf, by):
-                key = tuple(row[c] for c in by) + (row["k"],)
-                lo_hi = hits.setdefault(key, [None, None])
-                if row["is_lo"]:
-                    lo_hi[0] = row["v"]
-                if row["is_hi"]:
-                    lo_hi[1] = row["v"]
-            for key, (v_lo, v_hi) in hits.items():
-                if v_lo is not None and v_hi is not None:
-                    found[key] = (v_lo, v_hi)
-            nb = len(by)
-            pending = [t[:nb + 4] + (t[nb + 6], t[nb + 7]) + t[nb + 6:]
-                       for t in pending if t[:nb + 1] not in found]
-        rows = {}
-        for t in targets:
-            nb = len(by)
-            key, k, pos, r_lo = t[:nb], t[nb], t[nb + 1], t[nb + 2]
-            v_lo, v_hi = found[key + (k,)]
-            rows.setdefault(key, {"n": t[-1]})[k] = v_lo + (pos - r_lo) * (v_hi - v_lo)
-        out_schema = T.StructType(key_fields + [T.StructField("n", T.LongType())] +
-                                  [T.StructField(nm, T.DoubleType()) for nm in names])
-        data = [key + (d["n"],) + tuple(d[k] for k in range(len(probs))) for key, d in rows.items()]
-        return spark.createDataFrame(data, out_schema)
+            F.percentile_approx("v", [min(1.0, p + eps) for p in probs], ACCURACY).alias("hi"))
+        small = F.col("n") < ACCURACY
+        wanted = F.array(*[F.struct(
+            F.lit(k).alias("k"), (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"),
+            F.when(small | F.lit(p <= eps), F.col("vmin")).otherwise(F.col("lo")[k]).alias("lo"),
+            F.when(small | F.lit(p >= 1 - eps), F.col("vmax")).otherwise(F.col("hi")[k]).alias("hi")) for k, p in enumerate(probs)])
+        # Read from files, their size is known: the planner broadcasts few targets and splits hot groups otherwise.
+        targets = stored(stats.select("g", "n", "vmin", "vmax", F.explode(wanted).alias("t")).select("g", "n", "vmin", "vmax", "t.*"), "ranks")
+        found = stored(_pick(vals, targets), "rank-values")
+        if found.count() < targets.count():
+            missed = targets.join(found, ["g", "k"], "left_anti").withColumns({"lo": F.col("vmin"), "hi": F.col("vmax")})
+            found = found.unionByName(stored(_pick(vals, missed), "rank-values"))
     finally:
-        vals.unpersist()
+        if not kept:
+            vals.unpersist()
+    between = F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))
+    wide = targets.join(found, ["g", "k"]).groupBy("g").agg(
+        F.first("n").alias("n"), *[F.max(F.when(F.col("k") == k, between)).alias(f"q{k}") for k in range(len(probs))])
+    return wide.select(*[F.col("g")[f"b{k}"].alias(c) for k, c in enumerate(by)], "n", *[F.col(f"q{k}").alias(c) for k, c in enumerate(names)])
 
 
-def _pick(vals: DataFrame, targets: DataFrame, by: list[str]) -> list:
-    """Rows ``(by..., k, v, r_lo_hit, r_hi_hit)`` for the values at ranks ``r_lo``/``r_hi``.
+def _pick(vals: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows ``(g, k, v_lo, v_hi)``: the values at the ranks around ``pos``, for targets whose bracket holds both.
 
     One grouped count over the bracket, where every value below ``lo``
     collapses into a single "below" row per target, then a cumulative count
-    over each target's few rows; only the hit rows reach the driver.
+    over each target's few rows.
     """
-    t = targets.select(*by, "k", "r_lo", "r_hi", "lo", "hi")
-    joined = vals.join(t, by) if by else vals.crossJoin(F.broadcast(t))
+    joined = vals.join(targets.select("g", "k", "pos", "lo", "hi"), "g")
     below = F.col("v") < F.col("lo")
-    keyed = joined.where(F.col("v") <= F.col("hi")).select(
-        *by, "k", "r_lo", "r_hi", below.alias("below"),
-        F.when(below, F.lit(None).cast("double")).otherwise(F.col("v")).alias("v"))
-    counts = keyed.groupBy(*by, "k", "r_lo", "r_hi", "below", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(*by, "k").orderBy(F.col("below").desc(), F.col("v").asc()) \
+    counts = joined.where(F.col("v") <= F.col("hi")) \
+        .select("g", "k", "pos", below.alias("below"), F.when(~below, F.col("v")).alias("v")) \
+        .groupBy("g", "k", "pos", "below", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("g", "k").orderBy(F.col("below").desc(), F.col("v").asc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumn("last_rank", F.sum("cnt").over(w) - 1) \
         .withColumn("first_rank", F.col("last_rank") - F.col("cnt") + 1)
-    hit_lo = F.col("r_lo").between(F.col("first_rank"), F.col("last_rank"))
-    hit_hi = F.col("r_hi").between(F.col("first_rank"), F.col("last_rank"))
-    return ranked.where(~F.col("below") & (hit_lo | hit_hi)) \
-        .select(*by, "k", "v", hit_lo.alias("is_lo"), hit_hi.alias("is_hi")).collect()
+
+    def at(rank):
+        return F.max(F.when(~F.col("below") & rank.between(F.col("first_rank"), F.col("last_rank")), F.col("v")))
+
+    return ranked.groupBy("g", "k").agg(at(F.floor("pos")).alias("v_lo"), at(F.ceil("pos")).alias("v_hi")) \
+        .where("v_lo IS NOT NULL AND v_hi IS NOT NULL")
 
 
 def approx_percentiles(df: DataFrame, value: str, probs: Sequence[float],

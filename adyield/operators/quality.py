@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adyield.functions.columns import normalize_label
-from adyield.session import stored
+from adyield.functions.quantiles import exact_percentiles
+from adyield.session import materialize, stored
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -131,37 +133,22 @@ def describe_measures(sources: list[tuple[DataFrame, list[tuple[str, str]]]]) ->
     distributed exact-percentile pass.  The result (one row per measure, in
     the given order) is computed eagerly, like a report.
     """
-    from pyspark import StorageLevel
-
-    from adyield.functions.quantiles import exact_percentiles
-
     spark = sources[0][0].sparkSession
-    measures = [(m, df, c) for df, pairs in sources for m, c in pairs]
     parts = []
     for df, pairs in sources:
         wide = df.select(*[F.col(c).cast("double").alias(m) for m, c in pairs])
         parts.append(wide.unpivot([], [m for m, _ in pairs], "measure", "value"))
-    stacked = _union_all(parts).where(F.col("value").isNotNull()) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    stacked = _union_all(parts).where(F.col("value").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        basic = {r["measure"]: r for r in stacked.groupBy("measure").agg(
-            F.count("value").alias("count"), F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-            F.max("value").alias("max")).collect()}
-        quart = {r["measure"]: r for r in exact_percentiles(
-            stacked, "value", [0.25, 0.5, 0.75], by=["measure"], names=["p25", "p50", "p75"]).collect()}
+        basic = stacked.groupBy("measure").agg(
+            F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"), F.max("value").alias("max"))
+        quartiles = exact_percentiles(stacked, "value", [0.25, 0.5, 0.75], by=["measure"], names=["p25", "p50", "p75"], kept=True).drop("n")
+        order = spark.createDataFrame([(k, m) for k, m in enumerate(m for _, pairs in sources for m, _ in pairs)], "k int, measure string")
+        return materialize(order.join(basic, "measure", "left").join(quartiles, "measure", "left").orderBy("k").select(
+            "measure", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max"))
     finally:
         stacked.unpersist()
-    rows = []
-    for m, _, _ in measures:
-        b, q = basic.get(m), quart.get(m)
-        if b is None:
-            rows.append((m, 0) + (None,) * 7)
-            continue
-        rows.append((m, int(b["count"]), b["mean"], b["std"] if b["count"] >= 2 else None, b["min"],
-                     q["p25"], q["p50"], q["p75"], b["max"]))
-    return spark.createDataFrame(rows, "measure string, count bigint, mean double, std double, "
-                                       "min double, p25 double, p50 double, p75 double, max double")
 
 
 def amount_identity(clean_orders: DataFrame) -> DataFrame:

@@ -90,3 +90,11 @@ def test_exact_percentiles_answers_for_many_groups(spark):
     got = exact_percentiles(df, "x", [0.5], by=["g"])
     assert got.count() == 12000
     assert got.where("p50 <> g + 6000").count() == 0
+
+
+def test_percentiles_of_very_many_groups_and_a_null_group(spark):
+    groups = 100_000
+    table = spark.range(3 * groups).selectExpr(f"nullif(id % {groups}, 0) AS g", "CAST(id AS double) AS v")
+    got = exact_percentiles(table, "v", [0.25, 0.5], by=["g"], names=["a", "b"])
+    wrong = got.where(f"n != 3 OR b != coalesce(g, 0) + {groups} OR a != coalesce(g, 0) + {groups // 2}")
+    assert got.count() == groups and wrong.count() == 0
