@@ -2,7 +2,7 @@
 
 from adyield.streaming.attribution import (attribution_totals, dedup_orders_stream,
                                            start_campaign_attribution)
-from adyield.streaming.sessions import keep_first_arrival, start_session_cleaning
+from adyield.streaming.sessions import start_session_cleaning
 
-__all__ = ["attribution_totals", "dedup_orders_stream", "keep_first_arrival",
+__all__ = ["attribution_totals", "dedup_orders_stream",
            "start_campaign_attribution", "start_session_cleaning"]

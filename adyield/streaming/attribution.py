@@ -1,108 +1,83 @@
 """Continuous last-touch attribution per campaign-day.
 
-Two hops:
-
-1. :func:`dedup_orders_stream` keeps the earliest arrival of each order id
-   (same stateful operator as session cleaning) and writes it to a sink.
-2. :func:`attribution_deltas` reads raw sessions and the deduplicated orders
-   as streams, unions them and keys them by ``session_id``.  The per-session
-   state remembers whether the session has arrived (and its day and
-   campaign), how many orders it has, and the revenue of orders that came
-   first.  Once the session is there, each batch emits what it adds.  As in the
-   campaign-day facts, a session counts once for each of its orders, and once
-   without any.  Output is an append-only log of deltas per (session_date,
-   campaign_id).
+Raw sessions and orders arrive as streams, in either order.  A micro-batch keeps
+the first arrivals of both, finds the sessions that are new or got new orders,
+and writes what these add to their campaign-day.  As in the campaign-day facts, a
+session counts once for each of its orders, and once without any.  The output
+is an append-only log of additions per (session_date, campaign_id), with a
+folder for each batch that a repeated run of the batch replaces.
 
 :func:`attribution_totals` sums the log, so the totals are exact whatever
-the arrival order, and a restart from the checkpoints neither loses nor
+the arrival order, and a restart from the checkpoint neither loses nor
 double-counts anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adyield.streaming.sessions import keep_first_arrival, read_arrivals, use_rocksdb_state
+from adyield.streaming.sessions import read_arrivals, start, write_batch, write_first_arrivals, written_before
 
-DELTA_SCHEMA = ("session_date date, campaign_id string, d_sessions long, d_orders long, "
-                "d_revenue double")
-STATE_SCHEMA = ("has_session boolean, session_date date, campaign_id string, "
-                "orders long, pending_revenue double")
-EVENT_COLUMNS = ("session_id", "kind", "ingested_at", "session_date", "campaign_id", "gross_amount")
+ORDER_COLUMNS = ("order_id", "session_id", "gross_amount", "ingested_at")
 
 
 def dedup_orders_stream(spark: SparkSession, source_dir: str, sink_dir: str,
                         checkpoint_dir: str, available_now: bool = True,
                         max_files: int | None = None) -> StreamingQuery:
-    """Hop 1: the earliest arrival of each order id, written to ``sink_dir``."""
-    use_rocksdb_state(spark)
-    raw = read_arrivals(spark, source_dir, "shop_orders", max_files)
-    first = keep_first_arrival(raw, "order_id") \
-        .select("order_id", "session_id", "gross_amount", "ingested_at")
-    writer = first.writeStream.format("parquet").option("path", sink_dir) \
-        .option("checkpointLocation", checkpoint_dir).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """The earliest arrival of each order id, written to ``sink_dir``."""
+    return start(read_arrivals(spark, source_dir, "shop_orders", max_files).select(*ORDER_COLUMNS),
+                 lambda arrivals, batch_id: write_first_arrivals(arrivals, "order_id", sink_dir, batch_id) and None, checkpoint_dir, available_now)
 
 
-def attribution_deltas(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Hop 2: session and order events keyed by session id, emitted as campaign-day deltas.
+def additions(old_sessions: DataFrame, new_sessions: DataFrame, old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """What new sessions and orders add to the sessions, orders and revenue of each campaign-day."""
+    touched = new_sessions.select("session_id").union(new_orders.select("session_id")).distinct()
 
-    The state function is defined inside so it ships to the Python workers by value.
-    """
-    def _attribute(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.exists:
-            known, day, campaign, before, pending = state.get
-        else:
-            known, day, campaign, before, pending = False, None, None, 0, 0.0
-        events = pd.concat(list(batches), ignore_index=True)
-        sessions = events[events["kind"] == "session"].sort_values("ingested_at", kind="stable")
-        orders = events[events["kind"] == "order"]
-        arrives = not known and len(sessions) > 0
-        if arrives:
-            day, campaign = sessions.iloc[0]["session_date"], sessions.iloc[0]["campaign_id"]
-        now, pending = before + len(orders), pending + float(orders["gross_amount"].fillna(0.0).sum())
-        out = []
-        if known or arrives:
-            # A session counts once for each of its orders, and once without any.
-            counted, sold = (max(before, 1), before) if known else (0, 0)
-            if not pd.isna(campaign) and (arrives or now > before):
-                out.append((day, campaign, max(now, 1) - counted, now - sold, pending))
-            known, pending = True, 0.0
-        state.update((known, day, None if pd.isna(campaign) else campaign, now, pending))
-        if out:
-            yield pd.DataFrame(out, columns=["session_date", "campaign_id", "d_sessions", "d_orders",
-                                             "d_revenue"])
-
-    s = sessions.select("session_id", F.lit("session").alias("kind"), "ingested_at",
-                        F.to_date("session_ts").alias("session_date"), "campaign_id",
-                        F.lit(None).cast("double").alias("gross_amount"))
-    o = orders.where(F.col("session_id").isNotNull()).select(
-        "session_id", F.lit("order").alias("kind"), "ingested_at",
-        F.lit(None).cast("date").alias("session_date"), F.lit(None).cast("string").alias("campaign_id"),
-        "gross_amount")
-    return s.unionByName(o).groupBy("session_id").applyInPandasWithState(
-        _attribute, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_campaign_attribution(spark: SparkSession, sessions_dir: str, dedup_orders_dir: str,
+    def marked(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.withColumn("old", F.lit(True)).unionByName(new.withColumn("old", F.lit(False))).join(touched, "session_id", "left_semi")
+
+    amount = F.coalesce("gross_amount", F.lit(0.0))
+    orders = marked(old_orders, new_orders).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("old").alias("n_old"), F.sum(amount).alias("revenue"),
+        F.sum(F.when(F.col("old"), amount).otherwise(0.0)).alias("revenue_old"))
+    joined = marked(old_sessions, new_sessions).where("campaign_id IS NOT NULL").join(orders, "session_id", "left").fillna(0)
+
+    def added(now, before):
+        return F.sum(now - F.when(F.col("old"), before).otherwise(0))
+
+    return joined.groupBy("session_date", "campaign_id").agg(
+        added(F.greatest("n", F.lit(1)), F.greatest("n_old", F.lit(1))).alias("d_sessions"),
+        added(F.col("n"), F.col("n_old")).alias("d_orders"), added(F.col("revenue"), F.col("revenue_old")).alias("d_revenue"))
+
+
+def start_campaign_attribution(spark: SparkSession, sessions_dir: str, orders_dir: str,
                                sink_dir: str, checkpoint_dir: str,
                                available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Start hop 2 over raw session arrivals and the deduplicated order sink."""
-    use_rocksdb_state(spark)
-    sessions = read_arrivals(spark, sessions_dir, "web_sessions", max_files)
-    orders = spark.readStream.schema("order_id string, session_id string, gross_amount double, "
-                                     "ingested_at timestamp_ntz").parquet(dedup_orders_dir)
-    writer = attribution_deltas(sessions, orders).writeStream.format("parquet") \
-        .option("path", sink_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start attribution over the folders where raw sessions and orders arrive.
+
+    What has arrived is kept below ``checkpoint_dir``, to which the sink belongs.
+    """
+    known = {kind: os.path.join(checkpoint_dir, "arrived", kind) for kind in ("sessions", "orders")}
+
+    def attribute(events: DataFrame, batch_id: int) -> None:
+        events = events.persist()
+        new, old = {}, {}
+        for kind, key in (("sessions", "session_id"), ("orders", "order_id")):
+            columns = ["session_id", "session_date", "campaign_id", "ingested_at"] if kind == "sessions" else list(ORDER_COLUMNS)
+            arrivals = events.where(F.col("kind") == kind).select(*columns)
+            new[kind] = write_first_arrivals(arrivals, key, known[kind], batch_id)
+            old[kind] = written_before(events.sparkSession, known[kind], arrivals.schema, batch_id)
+        write_batch(additions(old["sessions"], new["sessions"], old["orders"], new["orders"]), sink_dir, batch_id)
+        events.unpersist()
+
+    sessions = read_arrivals(spark, sessions_dir, "web_sessions", max_files) \
+        .select(F.lit("sessions").alias("kind"), "session_id", "ingested_at", F.to_date("session_ts").alias("session_date"), "campaign_id")
+    orders = read_arrivals(spark, orders_dir, "shop_orders", max_files).select(F.lit("orders").alias("kind"), *ORDER_COLUMNS)
+    return start(sessions.unionByName(orders, allowMissingColumns=True), attribute, checkpoint_dir, available_now)
 
 
 def attribution_totals(deltas: DataFrame) -> DataFrame:

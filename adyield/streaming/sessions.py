@@ -1,68 +1,47 @@
 """Continuous session cleaning: first arrival of each session wins, forever.
 
-Rows arrive in ``ingested_at`` order.  A keyed stateful operator
-(``applyInPandasWithState``) remembers every session id it has emitted, so a
-later copy is dropped however late it comes, and within one micro-batch the
-copy with the smallest ``ingested_at`` is chosen.  There is no watermark, by
-design: no row is ever dropped for lateness, so the state holds one small
-entry per session and should live in the RocksDB state store.  Label filling
-and normalisation are plain column expressions after the dedup.  The file
-sink and the checkpoint give exactly-once output across restarts.
+Rows arrive in ``ingested_at`` order.  Every micro-batch keeps the earliest copy
+of each session in it, drops those that an earlier batch has written, and writes
+the rest to a folder of its own, ``batch=N``, in the sink.  There is no watermark, by
+design: no row is ever dropped for lateness, and the sink itself is the memory of
+what was seen, of which a batch reads only the ids.  A batch that runs again
+after a failure replaces its folder, so nothing is lost or written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adyield.functions.columns import normalize_label
-from adyield.operators.cleaning import UNKNOWN
+from adyield.operators.cleaning import clean_sessions, keep_earliest
 from adyield.schemas import RAW_SCHEMAS
+from adyield.sources.tables import exists
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def written_before(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows that batches before ``batch_id`` have written to ``folder``."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(folder)
+    return stored.where(stored["batch"] < batch_id).drop("batch")
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed)."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) \
-            or "HDFSBackedStateStoreProvider" in spark.conf.get(
-                "spark.sql.streaming.stateStore.providerClass"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows, replacing those of an earlier attempt, and return the re-read rows."""
+    path = os.path.join(folder, f"batch={batch_id}")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def keep_first_arrival(stream: DataFrame, key: str, order_col: str = "ingested_at") -> DataFrame:
-    """Emit each ``key``'s earliest row once; every later row of that key is dropped."""
-    schema = stream.schema
 
-    def first(key_value, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            cand = pdf.sort_values(order_col, kind="stable").head(1)
-            if best is None or cand[order_col].iloc[0] < best[order_col].iloc[0]:
-                best = cand
-        state.update((True,))
-        if best is not None:
-            yield best
-
-    return stream.groupBy(key).applyInPandasWithState(
-        first, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def clean_session_stream(raw_sessions: DataFrame) -> DataFrame:
-    """Streaming counterpart of :func:`adyield.operators.cleaning.clean_sessions`."""
-    first = keep_first_arrival(raw_sessions, "session_id")
-    return first.withColumn("user_id", F.coalesce(F.col("user_id"), F.lit(UNKNOWN))) \
-        .withColumn("device", normalize_label(F.coalesce(F.col("device"), F.lit(UNKNOWN)))) \
-        .withColumn("channel", normalize_label("channel"))
+def write_first_arrivals(arrivals: DataFrame, key: str, folder: str, batch_id: int) -> DataFrame:
+    """Write each ``key``'s earliest row of the batch unless an earlier batch has written that key; return what is new."""
+    before = written_before(arrivals.sparkSession, folder, arrivals.schema, batch_id)
+    new = keep_earliest(arrivals, [key]).join(before.select(key), key, "left_anti").select(*arrivals.columns)
+    return write_batch(new, folder, batch_id)
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -73,17 +52,21 @@ def read_arrivals(spark: SparkSession, source_dir: str, table: str, max_files: i
     return reader.parquet(source_dir)
 
 
+def start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Run ``each`` on every micro-batch: once over everything present, or continuously."""
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def start_session_cleaning(spark: SparkSession, source_dir: str, sink_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
                            max_files: int | None = None) -> StreamingQuery:
-    """Start the cleaning stream from ``source_dir`` into a Parquet sink.
+    """Start the cleaning stream from ``source_dir`` into a Parquet sink, which belongs to its ``checkpoint_dir``.
 
     With ``available_now`` the query processes everything present and stops
     (a restartable backfill); otherwise it runs continuously.
     """
-    use_rocksdb_state(spark)
-    out = clean_session_stream(read_arrivals(spark, source_dir, "web_sessions", max_files))
-    writer = out.writeStream.format("parquet").option("path", sink_dir) \
-        .option("checkpointLocation", checkpoint_dir).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def clean(arrivals: DataFrame, batch_id: int) -> None:
+        write_first_arrivals(clean_sessions(arrivals), "session_id", sink_dir, batch_id)
+
+    return start(read_arrivals(spark, source_dir, "web_sessions", max_files), clean, checkpoint_dir, available_now)

@@ -42,7 +42,7 @@ def test_first_arrival_wins_and_orders_may_come_first(spark, tmp_path):
         # Each batch starts the queries afresh from their checkpoints (a restart).
         streaming.start_session_cleaning(spark, s_src, clean_sink, clean_ckpt).awaitTermination()
         streaming.dedup_orders_stream(spark, o_src, o_sink, o_ckpt).awaitTermination()
-        streaming.start_campaign_attribution(spark, s_src, o_sink, d_sink, d_ckpt).awaitTermination()
+        streaming.start_campaign_attribution(spark, s_src, o_src, d_sink, d_ckpt).awaitTermination()
 
     clean = {r.session_id: r for r in spark.read.parquet(clean_sink).collect()}
     assert sorted(clean) == ["S1", "S2", "S3"]
@@ -60,3 +60,28 @@ def test_first_arrival_wins_and_orders_may_come_first(spark, tmp_path):
     assert (c2.attributed_sessions, c2.attributed_orders) == (2, 1)
     assert c2.attributed_revenue == pytest.approx(80.0)
     assert not os.path.exists(os.path.join(clean_sink, "_temporary"))
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
+    """Made-up arrivals in three batches; the last one's commit is taken back, as if the query had stopped before it."""
+    s_src, o_src, sinks, points = str(tmp_path / "sessions"), str(tmp_path / "orders"), [tmp_path / "clean", tmp_path / "added"], [tmp_path / "c1", tmp_path / "c2"]
+
+    def run():
+        streaming.start_session_cleaning(spark, s_src, str(sinks[0]), str(points[0])).awaitTermination()
+        streaming.start_campaign_attribution(spark, s_src, o_src, str(sinks[1]), str(points[1])).awaitTermination()
+        clean, added = (spark.read.parquet(str(s)) for s in sinks)
+        return sorted(map(repr, clean.collect())), sorted(map(repr, streaming.attribution_totals(added).collect()))
+
+    for k in range(3):
+        at = ts(f"2025-07-0{k + 1} 10:00")
+        sessions = [(f"S{n}", "U", at, "web", "search", "C", "/", at) for n in range(k, k + 3)]
+        spark.createDataFrame(sessions, RAW_SCHEMAS["web_sessions"]).coalesce(1).write.mode("append").parquet(s_src)
+        orders = [(f"O{n}", f"S{4 - n}", "U", at, 10.0, 0.0, 10.0, at) for n in range(k, k + 2)]
+        spark.createDataFrame(orders, RAW_SCHEMAS["shop_orders"]).coalesce(1).write.mode("append").parquet(o_src)
+        before = run()
+    for point in points:
+        last = max((f for f in (point / "commits").iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+        last.unlink()
+        (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    assert run() == before
+    assert len(before[0]) == 5 and "attributed_orders=1" in "".join(before[1])
