@@ -7,16 +7,28 @@
 
 ``etl`` writes the three fact tables and prints their row counts.  ``budget``
 and ``model`` print (or, with ``--output``, write) every table of the
-budget-planning and revenue-model runs.  ``query`` runs one named query.
+budget-planning and revenue-model runs.  ``query`` runs one named query or whole job.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
 
 
+def named_query(name: str):
+    """The query or whole job of that name, which takes a session and a folder; None for anything else."""
+    from adyield.plans import incremental, jobs, queries
+
+    for module in (queries, jobs, incremental):
+        found = getattr(module, name, None)
+        if inspect.isfunction(found) and found.__module__ == module.__name__ and list(inspect.signature(found).parameters)[:2] == ["spark", "base"]:
+            return found
+    return None
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="adyield", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -30,7 +42,7 @@ def main(argv=None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (leave unset under spark-submit)")
     args = parser.parse_args(argv)
 
-    from adyield.plans import jobs, queries
+    from adyield.plans import jobs
     from adyield.session import build_session
     from adyield.sources import write_table
 
@@ -58,9 +70,10 @@ def main(argv=None) -> int:
         for name, df in jobs.run_revenue_model(spark, args.input).items():
             emit(name, df)
     else:
-        if not args.name or not hasattr(queries, args.name):
+        query = named_query(args.name or "")
+        if query is None:
             parser.error("unknown query name")
-        emit(args.name, getattr(queries, args.name)(spark, args.input))
+        emit(args.name, query(spark, args.input))
     return 0
 
 

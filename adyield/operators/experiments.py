@@ -43,6 +43,32 @@ def holdout_test_plan(daily: DataFrame) -> DataFrame:
         .withColumn("signal_to_noise", F.when(F.col("noise_pct") != 0, F.col("paid_social_pct") / F.col("noise_pct")))
 
 
+def holdout_readout(daily: DataFrame, tier: str, first_day) -> DataFrame:
+    """One row on a pause of 28 days from ``first_day`` in ``tier``: the revenue it cost, and what was to be expected.
+
+    ``daily`` is the result of :func:`tier_days`.  The other tiers say what the
+    tier would have earned: its revenue per rupee of theirs is taken from the
+    whole blocks of 28 days before the pause.  ``attributed_revenue`` is the loss that
+    last-touch attribution predicts in the same way, ``incremental_pct`` the part of it that was really lost.
+    """
+    own, start = F.col("city_tier") == tier, F.lit(first_day).cast("date")
+    earliest = daily.agg(F.min("session_date").alias("earliest"))
+    blocks = daily.where(F.col("city_tier").isNotNull()).withColumn("block", F.floor(F.datediff("session_date", start) / BLOCK_DAYS).cast("int")) \
+        .where("block <= 0").groupBy("block").agg(
+            F.sum(F.when(own, F.col("revenue")).otherwise(0.0)).alias("t"), F.sum(F.when(own, F.col("channel_revenue")).otherwise(0.0)).alias("p"),
+            F.sum(F.when(own, 0.0).otherwise(F.col("revenue"))).alias("o"))
+    before = (F.col("block") < 0) & (F.col("o") != 0) & (F.date_add(start, F.col("block") * BLOCK_DAYS) >= F.col("earliest"))
+    ratio, part = (F.when(before, F.col(c) / F.col("o")) for c in ("t", "p"))
+    sums = blocks.crossJoin(F.broadcast(earliest)).agg(
+        F.count(ratio).alias("m"), F.avg(ratio).alias("ratio"), F.stddev_samp(ratio).alias("spread"), F.avg(part).alias("part"),
+        *[F.coalesce(F.sum(F.when(F.col("block") == 0, F.col(c))), F.lit(0.0)).alias(c) for c in ("t", "o")])
+    lost, attributed = F.col("o") * F.col("ratio") - F.col("t"), F.col("o") * F.col("part")
+    return sums.select(
+        F.lit(tier).alias("city_tier"), (F.col("o") * F.col("ratio")).alias("expected_revenue"), F.col("t").alias("actual_revenue"), lost.alias("lost_revenue"),
+        F.when(F.col("m") >= 2, F.abs("o") * F.col("spread") * F.sqrt(1 + 1 / F.col("m"))).alias("lost_error"), attributed.alias("attributed_revenue"),
+        F.when(attributed != 0, 100.0 * lost / attributed).alias("incremental_pct"))
+
+
 def report_completeness(clean_sessions: DataFrame, first_orders: DataFrame) -> DataFrame:
     """Percentage of sessions, orders and revenue known after each number of days since the session.
 

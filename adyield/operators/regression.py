@@ -78,6 +78,8 @@ class OlsModel:
     df_resid: int
     sse: float
     singular: bool
+    #: Inverse of X'X, the constant first; None where there is none.
+    inverse: np.ndarray | None = None
 
     def prediction(self) -> F.Column:
         """Column expression ``const + sum(coefficient * regressor)``."""
@@ -147,12 +149,13 @@ def _solve(regressors: list[str], n: int, mean: np.ndarray, unit: np.ndarray, pr
         beta = beta - basis @ (basis.T @ beta)
     sse = max(float(products[-1, -1] - scaled @ zy), 0.0) * unit[-1] ** 2
     df_resid, singular = n - p, bool(free.any()) or n <= p
-    errors = None
+    errors = inverse = None
     if not singular:
-        inverse = np.linalg.inv(zz) / np.outer(scale, scale)
-        variances = np.concatenate([[1 / n + center @ inverse @ center], np.diag(inverse)])
-        errors = np.sqrt(np.maximum(variances * sse / df_resid, 0.0))
-    return OlsModel(["const", *regressors], beta, errors, n, df_resid, sse, singular)
+        slopes = np.linalg.inv(zz) / np.outer(scale, scale)
+        beside = -slopes @ center
+        inverse = np.block([[np.array([[1 / n - center @ beside]]), beside[None, :]], [beside[:, None], slopes]])
+        errors = np.sqrt(np.maximum(np.diag(inverse) * sse / df_resid, 0.0))
+    return OlsModel(["const", *regressors], beta, errors, n, df_resid, sse, singular, inverse)
 
 
 COEF_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in (
@@ -359,3 +362,35 @@ def spend_spillover(features: DataFrame, clean_sessions: DataFrame) -> DataFrame
             effect, error = float(model.coefficients[at]), float(model.std_errors[at])
             rows.append((spending, channels[k], effect * tenth, error * tenth, t_sf2(effect / error, model.df_resid) if error > 0 else None))
     return spark.createDataFrame(rows, "spend_channel string, traffic_channel string, effect_pp double, std_error double, p_value double")
+
+
+#: Days of a new budget that are compared with the old one by default.
+ROLLOUT_DAYS = 30
+
+
+def budget_rollout(features: DataFrame, first_day=None) -> DataFrame:
+    """Per day since a budget change: revenue, what the old budget would have brought, and the gain so far.
+
+    The revenue model is fitted on all days before ``first_day``, by default the
+    30th day from the end.  The baseline takes each day's own calendar controls and
+    every channel's mean spend of the fitted days.  ``gain_error`` is the standard error
+    of ``cumulative_gain``, with the uncertainty of the model and of the days; it is null where the model has none.
+    """
+    if first_day is None:
+        first_day = features.agg(F.date_sub(F.max("date"), ROLLOUT_DAYS - 1)).first()[0]
+    start, regressors = F.lit(first_day).cast("date"), feature_columns(features)
+    fitted = features.where(F.col("date") < start)
+    model = fit_ols(fitted, regressors)
+    spend = [c for c in regressors if c.startswith("spend_")]
+    means = fitted.agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in spend]).first()
+    days = features.where(F.col("date") >= start).withColumns({c: F.lit(float(m)) for c, m in zip(spend, means, strict=True)}) \
+        .select("date", F.col(TARGET).alias("revenue"), model.prediction().alias("baseline_revenue"), F.lit(1.0).alias("const"), *regressors)
+    so_far = Window.orderBy("date")  # a row per day
+    sums = {t: F.sum(F.col(t).cast("double")).over(so_far) for t in model.terms}
+    days = days.withColumns({"cumulative_gain": F.sum(F.col("revenue") - F.col("baseline_revenue")).over(so_far), **{f"sum_{t}": c for t, c in sums.items()}})
+    error = F.lit(None).cast("double")
+    if model.inverse is not None:
+        form = sum((F.lit(float(x)) * F.col(f"sum_{a}") * F.col(f"sum_{b}") for a, row in zip(model.terms, model.inverse, strict=True)
+                    for b, x in zip(model.terms, row, strict=True)), F.lit(0.0))
+        error = F.sqrt(F.lit(model.sse / model.df_resid) * (F.col("sum_const") + form))
+    return days.select("date", "revenue", "baseline_revenue", "cumulative_gain", error.alias("gain_error"))

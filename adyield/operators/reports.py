@@ -436,3 +436,21 @@ def spend_pivot(clean_spend: DataFrame, channels=None) -> DataFrame:
     pivoted = clean_spend.groupBy("date").pivot("channel", list(channels)).agg(F.sum("spend"))
     return pivoted.select("date", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(f"spend_{c}")
                                     for c in channels])
+
+
+def campaign_days_by_device(fcd: DataFrame, attributed: DataFrame) -> DataFrame:
+    """The campaign-day facts divided by the device of the sessions attributed to them.
+
+    Spend, impressions and clicks, which the platforms don't report by device,
+    are divided like the sessions; without sessions they go to ``unknown``.  Over all
+    devices each figure sums to that of ``fcd``.
+    """
+    bought = {"attributed_sessions": F.count(F.lit(1)), "attributed_orders": F.sum("purchase_flag").cast("long"),
+              "attributed_revenue": F.sum("gross_amount"), "attributed_margin": F.sum("true_margin")}
+    devices = attributed.where(F.col("campaign_id").isNotNull()).groupBy(F.col("session_date").alias("date"), "campaign_id", "device") \
+        .agg(*[c.alias(f"own_{n}") for n, c in bought.items()])
+    platform = ("spend", "impressions", "clicks")
+    share = F.coalesce(F.col("own_attributed_sessions") / F.when(F.col("attributed_sessions") > 0, F.col("attributed_sessions")), F.lit(1.0))
+    parts = fcd.select("date", "campaign_id", "channel", *platform, "attributed_sessions").join(devices, ["date", "campaign_id"], "left")
+    return parts.groupBy("date", "campaign_id", "channel", F.coalesce("device", F.lit("unknown")).alias("device")).agg(
+        *[F.sum(F.col(c) * share).alias(c) for c in platform], *[F.coalesce(F.sum(f"own_{n}"), F.lit(0)).alias(n) for n in bought])

@@ -22,7 +22,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import budget, budget_split, customers, facts, reports
+from adyield.operators import budget, budget_split, customers, experiments, facts, regression, reports, watch
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
 from adyield.session import materialize, new_run_dir
@@ -150,7 +150,6 @@ def budget_planning_run(spark: SparkSession, base: str) -> DataFrame:
 
 def run_revenue_model(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """Features, time split, fit, predictions, evaluation and channel effects of the revenue model."""
-    from adyield.operators import regression
     from adyield.plans.queries import RevenueModel
 
     load_raw_tables(spark, input_dir, ("shop_orders", "ad_spend_daily"))
@@ -229,3 +228,64 @@ def run_repurchase_scoring(spark: SparkSession, input_dir: str, model_dir: str |
 def repurchase_scoring_run(spark: SparkSession, base: str) -> DataFrame:
     """Every known user's estimated chance of an order within 30 days beside the outcome, from raw inputs in one run."""
     return run_repurchase_scoring(spark, base)["backtest"]
+
+
+def run_budget_rollout(spark: SparkSession, input_dir: str, first_day=None) -> dict[str, DataFrame]:
+    """Raw inputs to the gain of a new budget since ``first_day``, with the traffic figures to watch beside it."""
+    load_raw_tables(spark, input_dir, PIPELINE_TABLES)
+    t = MarketingTables(spark, input_dir).share_sessions()
+    features = materialize(regression.regression_features(t.spend, reports.daily_order_revenue(t.orders)))
+    visits = t.sessions.where(F.col("channel").isNotNull()).groupBy(F.to_date("session_ts").alias("date"), "channel").agg(F.count(F.lit(1)).alias("sessions"))
+    beside = visits.where(F.col("channel").isin("search", "organic")).groupBy("date").pivot("channel", ["search", "organic"]).agg(F.sum("sessions")) \
+        .withColumnsRenamed({"search": "search_sessions", "organic": "organic_sessions"})
+    paid = t.spend.where(F.col("channel") == "paid_social").groupBy("date").agg(F.sum("spend").alias("paid_social_spend"))
+    return {
+        "rollout": regression.budget_rollout(features, first_day),
+        "email_conversion": watch.channel_fatigue_watch(t.attributed).where(F.col("channel") == "email"),
+        "organic_sessions": visits.where(F.col("channel") == "organic").select("date", "sessions"),
+        "traffic_beside_paid_social": beside.join(paid, "date", "full").fillna(0),
+    }
+
+
+def budget_rollout_run(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue under the new budget against what the old one would have brought, from raw inputs in one run."""
+    return run_budget_rollout(spark, base)["rollout"]
+
+
+def run_holdout_readout(spark: SparkSession, input_dir: str, tier: str, first_day) -> DataFrame:
+    """Raw inputs to the revenue that a four-week pause of paid social from ``first_day`` cost in ``tier``."""
+    load_raw_tables(spark, input_dir, PIPELINE_TABLES)
+    return experiments.holdout_readout(experiments.tier_days(MarketingTables(spark, input_dir).fact_sessions), tier, first_day)
+
+
+def run_dashboard_extract(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Raw inputs to the data of all dashboards, each written as a table that replaces earlier output."""
+    load_raw_tables(spark, input_dir, PIPELINE_TABLES + ("budget_plan",))
+    t = MarketingTables(spark, input_dir)
+    fs = materialize(t.fact_sessions)
+    fcd = materialize(facts.fact_campaign_daily(fs, t.spend))
+    profitability = materialize(reports.channel_profitability(fcd))
+    features = materialize(regression.regression_features(t.spend, reports.daily_order_revenue(t.orders)))
+    train = features.join(regression.time_split(features).where("split = 'train'"), "date", "left_semi")
+    coefficients = regression.coefficient_table(spark, regression.fit_ols(train, regression.feature_columns(features)))
+    tables = {
+        "campaign_days_by_device": reports.campaign_days_by_device(fcd, fs),
+        "executive_kpis": reports.executive_kpis(fcd),
+        "channel_profitability": profitability,
+        "budget_plan": budget.budget_reallocation(t.plan, profitability, budget.monthly_baseline(fcd, budget.MONTHS)),
+        "attribution_vs_regression": regression.attribution_vs_regression(profitability, coefficients),
+        "weekly_kpis": reports.weekly_kpis(fcd),
+        "new_vs_returning": reports.new_vs_returning(fs),
+        "device_channel": reports.device_channel(fs),
+        "category_performance": reports.category_performance(t.enriched_lines),
+    }
+    written = {}
+    for name, table in tables.items():
+        write_table(table, os.path.join(output_dir, name))
+        written[name] = read_written_table(spark, os.path.join(output_dir, name), table.schema)
+    return written
+
+
+def dashboard_extract_run(spark: SparkSession, base: str) -> DataFrame:
+    """The campaign dashboard's data with a device filter; all dashboards' tables are written in the same run."""
+    return run_dashboard_extract(spark, base, new_run_dir(spark, "dashboards"))["campaign_days_by_device"]
