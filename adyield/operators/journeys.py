@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adyield.operators.cleaning import UNKNOWN
+from adyield.session import materialize
 
 #: Ends of a journey, and its start, are steps without a channel.
 START, ORDER, NONE = "start", "order", "none"
@@ -86,9 +87,9 @@ def data_driven_attribution(clean_sessions: DataFrame, clean_orders: DataFrame)
     """
     per_session = clean_orders.where(F.col("session_id").isNotNull()).groupBy("session_id") \
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("gross_amount").alias("revenue"))
-    visits = clean_sessions.where(F.col("channel").isNotNull() & (F.col("user_id") != UNKNOWN)) \
-        .select("user_id", "session_ts", "session_id", "channel") \
-        .join(per_session, "session_id", "left").fillna(0, ["orders"]).fillna(0.0, ["revenue"])
+    visits = materialize(clean_sessions.where(F.col("channel").isNotNull() & (F.col("user_id") != UNKNOWN))
+                         .select("user_id", "session_ts", "session_id", "channel")
+                         .join(per_session, "session_id", "left").fillna(0, ["orders"]).fillna(0.0, ["revenue"]))
     effects = removal_effects([tuple(r) for r in journey_steps(visits).collect()])  # bounded by pairs of channels
     whole = sum(e or 0.0 for e in effects.values())
     rows = [(c, e, e / whole if whole else None) for c, e in effects.items()]

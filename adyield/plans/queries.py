@@ -520,8 +520,8 @@ def approx_segment_order_value_quantiles(spark, base) -> DataFrame:
 
 
 def multi_touch_attribution(spark, base) -> DataFrame:
-    """Per channel: orders and revenue credited by last-touch, first-touch and linear models."""
-    t = _t(spark, base)
+    """Per channel: orders and revenue credited by last-touch, first-touch, linear and time-decay models."""
+    t = _t(spark, base).share_sessions()
     return attribution.multi_touch_attribution(t.sessions, t.orders)
 
 

@@ -16,7 +16,7 @@ def brute(sessions, orders):
         by_id[s["session_id"]] = s
         if s["user_id"] != "Unknown":
             sess_by_user[s["user_id"]].append(s)
-    res = defaultdict(lambda: [0, 0.0, 0, 0.0, 0.0, 0.0])
+    res = defaultdict(lambda: [0, 0.0, 0, 0.0, 0.0, 0.0, 0.0, 0.0])
     for o in orders:
         g = o["gross_amount"] or 0.0
         p = by_id.get(o["session_id"])
@@ -32,11 +32,17 @@ def brute(sessions, orders):
             for s in prior:
                 res[s["channel"]][4] += 1 / len(prior)
                 res[s["channel"]][5] += g / len(prior)
+            ages = [2 ** ((s["session_ts"] - o["order_ts"]).total_seconds() / (7 * 86400)) for s in prior]
+            for s, w in zip(prior, ages, strict=True):
+                res[s["channel"]][6] += w / sum(ages)
+                res[s["channel"]][7] += g * w / sum(ages)
         else:
             res[pch][2] += 1
             res[pch][3] += g
             res[pch][4] += 1
             res[pch][5] += g
+            res[pch][6] += 1
+            res[pch][7] += g
     return res
 
 
@@ -51,6 +57,7 @@ def check(df, sessions, orders):
         assert r.first_touch_revenue == pytest.approx(e[3])
         assert r.linear_orders == pytest.approx(e[4])
         assert r.linear_revenue == pytest.approx(e[5])
+        assert (r.decay_orders, r.decay_revenue) == (pytest.approx(e[6], rel=1e-5), pytest.approx(e[7], rel=1e-5))
 
 
 def test_hand_built_case_with_ties_and_a_heavy_user(spark):
@@ -81,7 +88,7 @@ def test_real_tables_conserve_revenue_and_match_brute_force(spark, sf001):
     check(df, [r.asDict() for r in cs.collect()], [r.asDict() for r in co.collect()])
     total = co.groupBy().sum("gross_amount").collect()[0][0]
     rows = df.collect()
-    for col in ("last_touch_revenue", "first_touch_revenue", "linear_revenue"):
+    for col in ("last_touch_revenue", "first_touch_revenue", "linear_revenue", "decay_revenue"):
         assert sum(r[col] for r in rows) == pytest.approx(total)
 
 
