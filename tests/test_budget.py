@@ -1,4 +1,4 @@
-"""Budget arithmetic on a five-channel case with round published inputs."""
+"""Budget arithmetic on a made-up case of five channels, worked out by hand."""
 
 import pytest
 
@@ -7,20 +7,18 @@ from adyield.operators import budget
 
 @pytest.fixture(scope="module")
 def case(spark):
-    # Fixed figures for the test, not measured data: 7 months of spend, revenue and margin,
-    # and per-channel shares and returns.
+    # Invented figures: a month costs 1 million and brings 2 million of revenue and 0.8 million of margin.
     baseline = spark.createDataFrame(
-        [(74360800.0, 109218558.0, 43844197.0, 74360800.0 / 7, 109218558.0 / 7, 43844197.0 / 7)],
+        [(7e6, 14e6, 5.6e6, 1e6, 2e6, 8e5)],
         "total_spend double, total_revenue double, total_margin double, monthly_spend double, "
         "monthly_revenue double, monthly_margin double")
     prof = spark.createDataFrame([
-        ("email", 5.1, 3.75, 2.177), ("organic", 1.3, 6.77, 5.151),
-        ("paid_social", 38.4, 0.693, 0.251), ("referral", 9.0, 1.335, 0.529),
-        ("search", 46.2, 1.372, 0.580)],
+        ("email", 5.0, 4.0, 2.0), ("organic", 2.0, 8.0, 4.0), ("paid_social", 40.0, 1.0, 0.4),
+        ("referral", 10.0, 2.0, 0.8), ("search", 43.0, 2.5, 1.0)],
         "channel string, spend_share_pct double, roas double, margin_roas double")
     plan = spark.createDataFrame([
-        ("email", 20.0, 0.0, None, 25.0), ("organic", 8.0, 0.0, None, 10.0),
-        ("paid_social", 20.0, 0.0, 20.0, None), ("referral", 12.0, 0.0, None, None),
+        ("email", 20.0, 0.25, None, 25.0), ("organic", 10.0, 0.5, None, 10.0),
+        ("paid_social", 20.0, 0.0, 20.0, None), ("referral", 10.0, 0.0, None, None),
         ("search", 40.0, 0.0, 35.0, None)],
         "channel string, proposed_share_pct double, roas_haircut double, min_share_pct double, "
         "max_share_pct double")
@@ -33,15 +31,17 @@ def test_scenarios(case):
     rows = budget.budget_scenarios(realloc, baseline).collect()
     assert [r.scenario for r in rows] == ["baseline", "base", "best", "worst"]
     got = {r.scenario: r for r in rows}
-    expected = {"baseline": (15602651, 6263457), "base": (22724660, 9506178),
-                "best": (27269593, 11407414), "worst": (18179728, 7604943)}
+    # Revenue in thousands: 200 x 3 + 100 x 4 + 200 x 1 + 100 x 2 + 400 x 2.5 = 2400;
+    # margin: 0.75 x (200 x 2 + 100 x 4 + 200 x 0.4 + 100 x 0.8 + 400 x 1) = 1020.
+    expected = {"baseline": (2_000_000, 800_000), "base": (2_400_000, 1_020_000),
+                "best": (2_880_000, 1_224_000), "worst": (1_920_000, 816_000)}
     for name, (rev, mar) in expected.items():
         assert got[name].revenue == pytest.approx(rev, abs=1.0)
         assert got[name].margin == pytest.approx(mar, abs=1.0)
     assert got["baseline"].revenue_change_pct is None
-    assert got["base"].revenue_change_pct == pytest.approx(45.6, abs=0.05)
-    assert got["best"].margin_change_pct == pytest.approx(82.1, abs=0.05)
-    assert got["worst"].margin_change_pct == pytest.approx(21.4, abs=0.05)
+    assert got["base"].revenue_change_pct == pytest.approx(20.0)
+    assert got["best"].margin_change_pct == pytest.approx(53.0)
+    assert got["worst"].margin_change_pct == pytest.approx(2.0)
 
 
 def test_constraints_flag_without_clamping(case):
