@@ -22,10 +22,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.operators import budget, budget_split, customers, experiments, facts, regression, reports, watch
+from adyield.operators import budget, budget_split, customers, experiments, facts, offers, regression, reports, watch
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
-from adyield.session import materialize, new_run_dir
+from adyield.session import materialize, new_run_dir, stored
 from adyield.sources import load_raw_tables, read_written_table, write_table
 
 FACT_TABLES = ("fact_sessions", "fact_campaign_daily", "fact_channel_daily")
@@ -230,6 +230,32 @@ def repurchase_scoring_run(spark: SparkSession, base: str) -> DataFrame:
     return run_repurchase_scoring(spark, base)["backtest"]
 
 
+def run_email_offers(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> dict[str, DataFrame]:
+    """Raw inputs to the ten products to offer each known buyer by email.
+
+    ``backtest`` holds the offers as of 30 days before the last order, beside
+    what was bought since; ``offers`` are those for the 30 days ahead, from the
+    same method and all orders.  With ``model_dir``, the model behind ``offers``
+    is written there as a table, which :func:`adyield.operators.offers.offers` takes.
+    """
+    load_raw_tables(spark, input_dir, ("shop_orders", "order_lines", "products"))
+    t = MarketingTables(spark, input_dir)
+    last = F.lit(t.orders.agg(F.max(F.to_date("order_ts"))).first()[0]).cast("date")
+    cut = F.date_sub(last, offers.OFFER_DAYS)
+    purchases = stored(offers.first_purchases(t.orders, t.lines), "first-purchases")
+    items = stored(offers.catalogue(t.products), "catalogue")
+    then, now = (stored(offers.fit_offers(purchases, items, day), "offer-model") for day in (cut, last))
+    if model_dir:
+        write_table(now, model_dir)
+    return {"backtest": offers.with_take_up(offers.offers(then, purchases, cut), purchases),
+            "offers": offers.offers(now, purchases, last), "model": now}
+
+
+def email_offer_run(spark: SparkSession, base: str) -> DataFrame:
+    """Ten products to offer each known buyer, beside what the buyer took up, from raw inputs in one run."""
+    return run_email_offers(spark, base)["backtest"]
+
+
 def run_budget_rollout(spark: SparkSession, input_dir: str, first_day=None) -> dict[str, DataFrame]:
     """Raw inputs to the gain of a new budget since ``first_day``, with the traffic figures to watch beside it."""
     load_raw_tables(spark, input_dir, PIPELINE_TABLES)
