@@ -6,6 +6,10 @@
    caller compares the items exactly.
 
 Ids are compared as 64-bit integers.
+
+One key may hold a large share of all rows.  Such rows are only ever joined
+with a table that was written before: adaptive execution splits a hot key of a
+join if both sides come straight from a shuffle, but not beside an aggregate.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.session import materialize
+from adyield.session import materialize, stored
 
 PAIR = "a bigint, b bigint"
 
@@ -28,7 +32,7 @@ def bucket_stars(keys: DataFrame) -> DataFrame:
     a key that many ids share is reduced before the shuffle and split by the join.
     """
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-    return keys.join(shared, "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    return keys.join(stored(shared, "shared-keys"), "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,9 +72,9 @@ def components(pairs: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = ties.select("a", "b").union(ties.select(F.col("b"), F.col("a"))).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b")).distinct()
-        least = larger.groupBy("b").agg(F.min("a").alias("m"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
+        larger = stored(both.where("v > u").join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b")).distinct(), "larger")
+        least = stored(larger.groupBy("b").agg(F.min("a").alias("m")), "least")
         smaller = larger.join(least, "b").select("m", F.explode(F.array("a", "b")).alias("x"))
         ties = materialize(smaller.where("m < x").select(F.col("m").alias("a"), F.col("x").alias("b")).distinct())
         now = ties.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -90,7 +94,7 @@ def comparison_tasks(members: DataFrame, limit: int) -> DataFrame:
     block alone, ``i = j``, is a task: every pair of items meets, and no task
     grows with its group.  ``block`` is the item's own.
     """
-    weighed = members.groupBy("component").agg(F.sum("weight").alias("all"))
+    weighed = stored(members.groupBy("component").agg(F.sum("weight").alias("all")), "weights")
     blocks = F.when(F.col("all") <= limit, 1).otherwise(F.ceil(F.col("all") * 2 / limit)).cast("int")
     return members.join(weighed, "component").withColumn("blocks", blocks) \
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")) \

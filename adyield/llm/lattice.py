@@ -4,9 +4,9 @@ A word can be cut into vocabulary pieces in many ways.  Its probability is the
 sum over all of them, each the product of its pieces' probabilities, and a
 forward recursion adds them up in log space.  The vocabulary and its starting
 scores come from an existing tokenizer file; how often each piece is used is
-learned from the corpus, by the expected counts of one pass over its words.  A
-word of the training texts is also a piece of its own, as likely as it is
-frequent there.
+learned from the corpus, by the expected counts of one pass over its words.  In
+a second score, words of the training texts are pieces of their own too, as
+likely as they are frequent there.
 
 Words and their counts grow with the corpus, so they never meet in one place:
 texts are dealt into blocks, each block asks for the scores of the words it
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ END = "\n"  # stands for the end of a text; no word contains it
 BLOCK_WORDS = 1_000_000
 #: Distinct words a counting task holds before it passes them on.
 HELD_WORDS = 200_000
+#: Characters of a word whose pieces are held at once; a text without spaces is one word.
+HELD_CHARACTERS = 10_000
 
 
 class Lattice:
@@ -43,19 +45,19 @@ class Lattice:
         self.log_p = log_p
         self.longest = max(map(len, log_p))
 
-    def edges(self, word: str) -> Iterator[list[tuple[int, str, float]]]:
-        """For each end, the pieces that end there: start, piece, log probability.
+    def edges(self, word: str, first: int = 1, last: int | None = None) -> Iterator[list[tuple[int, str, float]]]:
+        """For each end from ``first`` to ``last``, the pieces that end there: start, piece, log probability.
 
         A character outside the vocabulary is spelled by its bytes.
         """
         get, longest = self.log_p.get, self.longest
-        for end in range(1, len(word) + 1):
+        for end in range(first, (len(word) if last is None else last) + 1):
             found = [(s, p, q) for s in range(max(0, end - longest), end) if (q := get(p := word[s:end])) is not None]
             if not found or found[-1][0] != end - 1:
                 found.append((end - 1, "", sum(get(f"<0x{b:02X}>", -20.0) for b in word[end - 1].encode())))
             yield found
 
-    def forward(self, edges: list[list[tuple[int, str, float]]]) -> list[float]:
+    def forward(self, edges: Iterable[list[tuple[int, str, float]]]) -> list[float]:
         """Log of the summed probabilities of all segmentations up to each position."""
         total = [0.0]
         for found in edges:
@@ -68,22 +70,24 @@ class Lattice:
         return total
 
     def log_probability(self, word: str) -> float:
-        return self.forward(list(self.edges(word)))[-1]
-
-    def expect(self, word: str, into: Counter) -> None:
-        """Adds how often each piece is used in the word, weighing all segmentations."""
-        edges = list(self.edges(word))
-        total = self.forward(edges)
-        reach = [0.0] * len(edges) + [1.0]  # share of segmentations that pass each position
-        for end in range(len(edges), 0, -1):
-            if reach[end]:
-                for start, piece, q in edges[end - 1]:
-                    share = reach[end] * math.exp(total[start] + q - total[end])
-                    reach[start] += share
-                    if piece:
-                        into[piece] += share
-                    else:
-                        into.update(dict.fromkeys((f"<0x{b:02X}>" for b in word[start].encode()), share))
+        return self.forward(self.edges(word))[-1]
+
+    def expect(self, word: str, into: Counter, times: int = 1) -> None:
+        """Adds how often each piece is used in ``times`` such words, weighing all segmentations."""
+        held = list(self.edges(word)) if len(word) <= HELD_CHARACTERS else None
+        total = self.forward(held or self.edges(word))
+        reach = [0.0] * len(word) + [float(times)]  # words whose segmentation passes each position
+        for last in range(len(word), 0, -HELD_CHARACTERS):
+            part = held or list(self.edges(word, max(1, last - HELD_CHARACTERS + 1), last))
+            for end, found in zip(range(last, 0, -1), reversed(part), strict=False):
+                if reach[end]:
+                    for start, piece, q in found:
+                        share = reach[end] * math.exp(total[start] + q - total[end])
+                        reach[start] += share
+                        if piece:
+                            into[piece] += share
+                        else:
+                            into.update(dict.fromkeys((f"<0x{b:02X}>" for b in word[start].encode()), share))
 
 
 def vocabulary(model: bytes) -> dict[str, float]:
@@ -132,20 +136,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(counts: DataFrame, prior: dict[str, float]) -> Lattice:
-    """Re-estimates the pieces' probabilities from the distinct training words of ``counts`` (word, learned).
+    """Re-estimates the pieces' probabilities from the training words of ``counts`` (word, learned).
 
-    The pieces mainly have to spell words not seen before, which look like the
-    rare ones, so each word counts once.  Added uses, one for each piece on
-    average, follow the prior.
+    Added uses, one for each piece on average, follow the prior.
     """
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, uses = Lattice(prior), Counter()
         for batch in batches:
-            for word in batch["word"].to_pylist():
-                lattice.expect(spelled(word), uses)
+            for word, times in zip(batch["word"].to_pylist(), batch["learned"].to_pylist(), strict=True):
+                lattice.expect(spelled(word), uses, times)
         yield pa.record_batch([pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.float64())], ["piece", "uses"])
 
-    used = dict(counts.where("learned > 0").select("word").mapInArrow(expected, "piece string, uses double")
+    used = dict(counts.where("learned > 0").select("word", "learned").mapInArrow(expected, "piece string, uses double")
                 .groupBy("piece").agg(F.sum("uses")).collect())  # a row per piece of the vocabulary at most
     total = sum(used.values()) + len(prior)
     return Lattice({p: math.log((used.get(p, 0.0) + len(prior) * math.exp(q)) / total) for p, q in prior.items()})
@@ -156,9 +158,10 @@ def score(docs: DataFrame, learn: Column, model: bytes, id_column: str = "doc_id
 
     A text's tokens are its words, A-Z in lower case, and one end.  ``n_tokens``
     counts them, ``n_known`` those that occur in texts with ``learn``, and
-    ``train_tokens`` all tokens of such texts.  ``score`` is the lattice model's log10
-    probability, ``base_score`` that of whole words with one added to each
-    count.  Null and blank texts are an end alone.  Repeated rows each get a row.
+    ``train_tokens`` all tokens of such texts.  ``score`` is the text's log10
+    probability over all segmentations into pieces, ``mixed_score`` the same with
+    each training word as a further piece, and ``base_score`` that of whole words
+    with one added to each count.  Null and blank texts are an end alone.  Repeated rows each get a row.
     """
     base = docs.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
     counts = materialize(base.select("text", "learn").mapInArrow(_count, "word binary, learned bigint, every bigint")
@@ -175,12 +178,13 @@ def score(docs: DataFrame, learn: Column, model: bytes, id_column: str = "doc_id
     own, spelt = F.log(F.col("learned") / F.lit(float(tokens + distinct or 1))), F.col("spelt") + math.log((distinct or 1) / (tokens + distinct or 1))
     both = F.when(F.col("learned") == 0, spelt).otherwise(F.greatest(own, spelt) + F.log1p(F.exp(-F.abs(own - spelt))))
     scored = counts.select("word", "learned", batched(make, "double")("word").alias("spelt")) \
-        .select("word", "learned", (both / math.log(10)).alias("score"))
+        .select("word", "learned", (F.col("spelt") / math.log(10)).alias("score"), (both / math.log(10)).alias("mixed"))
     blocks = 1 + every // BLOCK_WORDS
     dealt = base.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks))).repartition("block")
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, set[bytes]] = {}
+        size = 0  # words of all blocks held
 
         def rows(block: int) -> pa.RecordBatch:
             found = list(held.pop(block))
@@ -189,9 +193,12 @@ def score(docs: DataFrame, learn: Column, model: bytes, id_column: str = "doc_id
         for batch in batches:
             for text, block in zip(texts(batch["text"]), batch["block"].to_pylist(), strict=True):
                 own = held.setdefault(block, {END.encode()})
+                size -= len(own)
                 own.update(words(text))
-                if len(own) > 4 * HELD_WORDS:
-                    yield rows(block)
+                size += len(own)
+                if size > 4 * HELD_WORDS:
+                    yield from map(rows, list(held))
+                    size = 0
         for block in list(held):
             yield rows(block)
 
@@ -200,18 +207,18 @@ def score(docs: DataFrame, learn: Column, model: bytes, id_column: str = "doc_id
 
     def add_up(own: pa.Table, known: pa.Table) -> pa.Table:
         place = {w: k for k, w in enumerate(known["word"].to_pylist())}
-        learned, lattice = known["learned"].to_numpy(), known["score"].to_numpy()
+        learned, lattice, mixed = (known[c].to_numpy() for c in ("learned", "score", "mixed"))
         whole = np.log10(learned + 1) - unknown
         out = []
         for doc in texts(own["text"]):
             found = [*words(doc), END.encode()]
             at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
-            out.append((len(at), int((learned[at] > 0).sum()), float(whole[at].sum()), float(lattice[at].sum())))
-        n, k, b, s = zip(*out, strict=True) if out else ((), (), (), ())
+            out.append((len(at), int((learned[at] > 0).sum()), float(whole[at].sum()), float(lattice[at].sum()), float(mixed[at].sum())))
+        n, k, b, s, m = zip(*out, strict=True) if out else ((), (), (), (), ())
         return pa.table({"id": own["id"], "learn": own["learn"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(k, pa.int64()),
-                         "base_score": pa.array(b, pa.float64()), "score": pa.array(s, pa.float64())})
+                         "base_score": pa.array(b, pa.float64()), "score": pa.array(s, pa.float64()), "mixed_score": pa.array(m, pa.float64())})
 
     kind = base.schema["id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(wanted.groupBy("block")) \
-        .applyInArrow(add_up, f"id {kind}, learn boolean, n_tokens bigint, n_known bigint, base_score double, score double") \
+        .applyInArrow(add_up, f"id {kind}, learn boolean, n_tokens bigint, n_known bigint, base_score double, score double, mixed_score double") \
         .withColumn("train_tokens", F.lit(tokens).cast("bigint")).withColumnRenamed("id", id_column)

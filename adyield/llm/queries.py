@@ -78,7 +78,7 @@ def lattice_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log probabilities of every document under models learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = lattice.score(_table(spark, base, "documents"), ~held_out, _tokenizer("piece_bpe_32k.model"))
-    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
 
 
 def quality_sample(spark: SparkSession, base: str) -> DataFrame:
