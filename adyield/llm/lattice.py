@@ -183,26 +183,23 @@ def score(docs: DataFrame, learn: Column, model: bytes, id_column: str = "doc_id
     dealt = base.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks))).repartition("block")
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, set[bytes]] = {}
-        size = 0  # words of all blocks held
+        held, now = set(), None  # words of the block at hand
 
-        def rows(block: int) -> pa.RecordBatch:
-            found = list(held.pop(block))
-            return pa.record_batch([pa.array(found, pa.binary()), pa.array([block] * len(found), pa.int64())], ["word", "block"])
+        def rows() -> pa.RecordBatch:
+            found = list(held)
+            held.clear()
+            return pa.record_batch([pa.array(found, pa.binary()), pa.array([now] * len(found), pa.int64())], ["word", "block"])
 
         for batch in batches:
             for text, block in zip(texts(batch["text"]), batch["block"].to_pylist(), strict=True):
-                own = held.setdefault(block, {END.encode()})
-                size -= len(own)
-                own.update(words(text))
-                size += len(own)
-                if size > 4 * HELD_WORDS:
-                    yield from map(rows, list(held))
-                    size = 0
-        for block in list(held):
-            yield rows(block)
-
-    wanted = dealt.mapInArrow(asked, "word binary, block bigint").join(scored, "word")
+                if block != now or len(held) > 4 * HELD_WORDS:
+                    yield rows()
+                    now = block
+                    held.add(END.encode())
+                held.update(words(text))
+        yield rows()
+
+    wanted = dealt.sortWithinPartitions("block").mapInArrow(asked, "word binary, block bigint").join(scored, "word")
     unknown = math.log10(tokens + distinct + 1)
 
     def add_up(own: pa.Table, known: pa.Table) -> pa.Table:
