@@ -21,7 +21,10 @@ store:
 A batch that was interrupted is not in that table.  Running it again replaces
 what it had written, and puts back stored sessions that a month's overwrite had
 removed but not yet replaced.  A batch at or before the last cut-off is skipped.
-Lines, products and users are read whole.
+Lines, products and users are read whole.  The buyer profiles that a batch used
+are kept, so that the next one looks for the sessions of changed users only.
+Few earlier sessions are affected as a rule: the planner can broadcast their
+ids, and then doesn't shuffle the sessions and facts stored so far.
 """
 
 from __future__ import annotations
@@ -32,10 +35,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adyield.functions.columns import flag
 from adyield.operators import cleaning, facts, margin
-from adyield.session import materialize, new_run_dir
+from adyield.session import new_run_dir, stored
 from adyield.sources.tables import exists, read_table
 
+PROFILE = ("signup_date", "city_tier", "segment", "preferred_device")
+MONTH = "yyyy-MM"
+
 
 class FactSessionsStore:
     """A fact_sessions table under ``store_dir`` maintained by :meth:`merge_batch`."""
@@ -81,19 +88,21 @@ class FactSessionsStore:
         return self.spark.read.schema(schema).parquet(self._p(name)).where(F.col("batch") <= last)
 
     @staticmethod
-    def _outdated(old: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-        """Sessions whose stored margin or buyer profile differs from what the inputs give now."""
+    def _other_margins(old: DataFrame, orders: DataFrame) -> DataFrame:
+        """Sessions whose stored margin differs from what the inputs give now."""
         now = orders.select("order_id", F.coalesce("true_margin", F.lit(0.0)).alias("margin_now"))
         # Sums of the same costs may differ in their last digits from run to run.
         moved = F.abs(F.col("true_margin") - F.col("margin_now")) > 1e-9 * F.greatest(F.abs("gross_amount"), F.abs("margin_now"), F.lit(1.0))
-        margins = old.where(F.col("order_id").isNotNull()).join(now, "order_id").where(moved)
-        profile = ("signup_date", "city_tier", "segment", "preferred_device")
-        current = users.select("user_id", *[F.col(c).alias(f"{c}_now") for c in profile])
+        return old.where(F.col("order_id").isNotNull()).join(now, "order_id").where(moved).select("session_id")
+
+    @staticmethod
+    def _other_profiles(old: DataFrame, users: DataFrame) -> DataFrame:
+        """Sessions whose stored buyer profile differs from what the users table gives now."""
+        current = users.select("user_id", *[F.col(c).alias(f"{c}_now") for c in PROFILE])
         same = F.lit(True)
-        for c in profile:
+        for c in PROFILE:
             same = same & F.col(c).eqNullSafe(F.col(f"{c}_now"))
-        profiles = old.join(current, "user_id", "left").where(~same)
-        return margins.select("session_id").unionByName(profiles.select("session_id"))
+        return old.join(current, "user_id", "left").where(~same).select("session_id")
 
     # merge ---------------------------------------------------------------
     def merge_batch(self, cutoff) -> bool:
@@ -128,7 +137,9 @@ class FactSessionsStore:
         all_cs, all_co = self._append("sessions", new_cs, i), self._append("orders", new_co, i)
         batch_cs = all_cs.where(F.col("batch") == i)
         batch_co = all_co.where(F.col("batch") == i)
-        all_mo = materialize(margin.orders_with_margin(all_co.drop("batch"), lines, products))
+        batch_users = self._append("users", users.select("user_id", *PROFILE), i)
+        users, users_before = (batch_users.where(F.col("batch") == k).drop("batch") for k in (i, i - 1))
+        all_mo = stored(margin.orders_with_margin(all_co.drop("batch"), lines, products), "margins")
 
         old = self._facts()
         # The facts know earlier first visits, unless a month of them is missing.
@@ -136,33 +147,34 @@ class FactSessionsStore:
         if old is not None:
             flagged = old.where("is_new_user = 1").select("session_id", "user_id", "session_ts")
             first = first.unionByName(flagged.drop("session_id"))
-        first = materialize(first.groupBy("user_id").agg(F.min("session_ts").alias("first_ts")))
+        first = stored(first.groupBy("user_id").agg(F.min("session_ts").alias("first_ts")), "first-visits")
 
-        affected = batch_cs.select("session_id") \
-            .unionByName(batch_co.where(F.col("session_id").isNotNull()).select("session_id"))
+        sess = batch_cs.drop("batch")
         if old is not None:
-            affected = affected.unionByName(flagged.join(first, "user_id").where("session_ts > first_ts").select("session_id")) \
-                .unionByName(self._outdated(old, all_mo, users))
+            again = batch_co.where(F.col("session_id").isNotNull()).select("session_id") \
+                .unionByName(flagged.join(first, "user_id").where("session_ts > first_ts").select("session_id")) \
+                .unionByName(self._other_margins(old, all_mo))
+            if interrupted or not self._has("users", f"batch={i - 1}"):
+                again = again.unionByName(self._other_profiles(old, users))
+            else:
+                changed = stored(users.exceptAll(users_before).unionByName(users_before.exceptAll(users)).select("user_id").distinct(), "changed-users")
+                again = again.unionByName(old.join(changed, "user_id", "left_semi").select("session_id"))
             if interrupted:
-                affected = affected.unionByName(all_cs.select("session_id").join(old, "session_id", "left_anti"))
-        affected = materialize(affected.distinct())
-
-        sess = all_cs.drop("batch").join(affected, "session_id", "left_semi")
-        attributed = facts.attribute_orders(sess, all_mo)
-        first_rows = first.select("user_id", F.col("first_ts").alias("session_ts"),
-                                  F.lit(1).alias("_first"))
-        flagged = attributed.join(first_rows, ["user_id", "session_ts"], "left") \
-            .withColumn("is_new_user", F.when(F.col("_first") == 1, 1).otherwise(0).cast("int")) \
-            .drop("_first")
-        rebuilt = facts.attach_user_profile(flagged, users).withColumn(
-            "discount_rate",
-            F.when(F.col("gross_amount") > 0, F.col("discount_amount") / F.col("gross_amount"))
-             .otherwise(F.lit(0.0))).select(*facts.FACT_SESSIONS_COLUMNS)
-        # A session's month never changes, since its clean row is fixed at first arrival.
-        rebuilt = materialize(rebuilt.withColumn("session_month", F.date_format("session_date", "yyyy-MM")))
+                again = again.unionByName(batch_cs.select("session_id")) \
+                    .unionByName(all_cs.select("session_id").join(old, "session_id", "left_anti"))
+            again = stored(again.distinct(), "affected-sessions")
+            sess = sess.unionByName(all_cs.where(F.col("batch") < i).drop("batch").join(again, "session_id", "left_semi"))
+
+        # Every user with a session has a first visit, so one join by user brings both.
+        visitors = facts.attach_user_profile(first, users)
+        rebuilt = facts.attribute_orders(sess, all_mo).join(visitors, "user_id", "left") \
+            .withColumn("is_new_user", flag(F.col("session_ts") == F.col("first_ts"))) \
+            .withColumn("discount_rate", F.when(F.col("gross_amount") > 0, F.col("discount_amount") / F.col("gross_amount")).otherwise(F.lit(0.0))) \
+            .select(*facts.FACT_SESSIONS_COLUMNS, F.date_format("session_date", MONTH).alias("session_month"))
         if old is not None:
-            touched = [r[0] for r in rebuilt.select("session_month").distinct().collect()]
-            rebuilt = rebuilt.unionByName(old.where(F.col("session_month").isin(touched)).join(affected, "session_id", "left_anti"))
+            # A session's month never changes, since its clean row is fixed at first arrival.
+            touched = [r[0] for r in sess.select(F.date_format("session_ts", MONTH)).distinct().collect()]
+            rebuilt = rebuilt.unionByName(old.where(F.col("session_month").isin(touched)).join(again, "session_id", "left_anti"))
         rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("session_month").parquet(self._p("facts"))
         spark.createDataFrame([(i, str(cutoff))], "batch int, cutoff string").coalesce(1).write.mode("append").parquet(self._p("batches"))
         return True

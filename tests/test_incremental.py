@@ -89,3 +89,16 @@ def test_an_interrupted_batch_is_made_good(spark, tmp_path):
     store = FactSessionsStore(spark, str(store_dir), folder)
     assert store.state()["batch"] == 1 and store.merge_batch("2025-01-25 00:00:00")
     assert sorted(map(repr, store.table().collect())) == sorted(map(repr, queries.fact_sessions(spark, folder).collect()))
+
+
+def test_unchanged_users_are_not_compared_with_stored_sessions(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "in")
+    put(spark, folder, web_sessions=[(f"s{k}", f"u{k % 2}", at(k), "mobile", "Search", "c1", "/", at(k)) for k in (1, 2, 11, 12)],
+        shop_orders=[("o1", "s1", "u1", at(11), 100.0, 0.0, 100.0, at(11))], order_lines=[("o1", "p1", 1, 50.0)],
+        products=[("p1", "a", "x", "b", 50.0, 30.0)], shop_users=[("u0", dt.date(2024, 1, 1), "Tier 1", "Loyal", "mobile")])
+    compared = []
+    monkeypatch.setattr(FactSessionsStore, "_other_profiles", staticmethod(lambda old, users: compared.append(1)))
+    store = FactSessionsStore(spark, str(tmp_path / "store"), folder)
+    assert store.merge_batch("2025-01-05 00:00:00") and store.merge_batch("2025-01-15 00:00:00")
+    assert not compared
+    assert sorted(map(repr, store.table().collect())) == sorted(map(repr, queries.fact_sessions(spark, folder).collect()))
