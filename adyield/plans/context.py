@@ -14,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from adyield.operators import cleaning, facts, margin
-from adyield.session import bucketed, materialize
-from adyield.sources import read_table
+from adyield.session import bucketed, materialize, partitions_for
+from adyield.sources import read_table, size_on_disk
 
 
 class MarketingTables:
@@ -45,7 +45,8 @@ class MarketingTables:
         They are kept in buckets of ``session_id``, by which orders are attributed.
         """
         if not self._shared:
-            self.sessions, self._shared = bucketed(self.sessions, "session_id", "clean-sessions"), True
+            with partitions_for(self.spark, size_on_disk(self.spark, self.base, ["web_sessions"], self.fmt)):
+                self.sessions, self._shared = bucketed(self.sessions, "session_id", "clean-sessions"), True
         return self
 
     @cached_property

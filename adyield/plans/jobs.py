@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from adyield.operators import budget, budget_split, customers, experiments, facts, offers, regression, reports, watch
 from adyield.plans.context import MarketingTables
 from adyield.schemas import PIPELINE_TABLES
-from adyield.session import materialize, new_run_dir, stored
-from adyield.sources import load_raw_tables, read_written_table, write_table
+from adyield.session import materialize, new_run_dir, partitions_for, stored
+from adyield.sources import load_raw_tables, read_written_table, size_on_disk, write_table
 
 FACT_TABLES = ("fact_sessions", "fact_campaign_daily", "fact_channel_daily")
 
@@ -36,12 +36,14 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, fmt: str, d
 
     Parquet tables get a folder for each ``month``, so that a report on a range
     of dates reads only the months in it; a month of any size is spread over files.
+    In every format adaptive execution evens out the rows first, so that no task
+    sorts more of a large table than of a small one.
     """
     if fmt == "parquet":
         by_month = df.withColumn("month", F.date_format(day, reports.MONTH)).hint("rebalance", "month")
         write_table(by_month.sortWithinPartitions("month", day), path, fmt, ["month"])
     else:
-        write_table(df.sortWithinPartitions(day), path, fmt)
+        write_table(df.hint("rebalance", day).sortWithinPartitions(day), path, fmt)
     return read_written_table(spark, path, df.schema, fmt)
 
 
@@ -60,19 +62,20 @@ def run_marketing_etl(spark: SparkSession, input_dir: str, output_dir: str,
     t = MarketingTables(spark, input_dir, input_format, raw=raw)
     counts = []
 
-    fs_path = os.path.join(output_dir, "fact_sessions")
-    fs = _write_and_reload(spark, t.fact_sessions, fs_path, output_format, "session_date")
-    counts.append(("fact_sessions", fs.count()))
+    with partitions_for(spark, size_on_disk(spark, input_dir, PIPELINE_TABLES, input_format)):
+        fs_path = os.path.join(output_dir, "fact_sessions")
+        fs = _write_and_reload(spark, t.fact_sessions, fs_path, output_format, "session_date")
+        counts.append(("fact_sessions", fs.count()))
 
-    fcd_path = os.path.join(output_dir, "fact_campaign_daily")
-    fcd = _write_and_reload(spark, facts.fact_campaign_daily(fs, t.spend), fcd_path,
-                            output_format, "date")
-    counts.append(("fact_campaign_daily", fcd.count()))
+        fcd_path = os.path.join(output_dir, "fact_campaign_daily")
+        fcd = _write_and_reload(spark, facts.fact_campaign_daily(fs, t.spend), fcd_path,
+                                output_format, "date")
+        counts.append(("fact_campaign_daily", fcd.count()))
 
-    fch_path = os.path.join(output_dir, "fact_channel_daily")
-    fch = _write_and_reload(spark, facts.fact_channel_daily(fcd, "derived"), fch_path,
-                            output_format, "date")
-    counts.append(("fact_channel_daily", fch.count()))
+        fch_path = os.path.join(output_dir, "fact_channel_daily")
+        fch = _write_and_reload(spark, facts.fact_channel_daily(fcd, "derived"), fch_path,
+                                output_format, "date")
+        counts.append(("fact_channel_daily", fch.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

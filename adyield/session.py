@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,10 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: Bytes of input files for each shuffle partition.  Sorted in memory, packed rows take many times their size on disk.
+PARTITION_BYTES = 8 << 20
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, app_name: str = "adyield",
                   shuffle_partitions: int | None = None, driver_memory: str | None = None,
@@ -92,6 +98,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def partitions_for(spark: SparkSession, size: int) -> Iterator[None]:
+    """Run shuffles in this block with enough partitions for input files of ``size`` bytes.
+
+    A task then sorts and joins as many rows over a large input as over a small
+    one.  The session's own number of partitions is the least.
+    """
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, str(max(int(before), size // PARTITION_BYTES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS, before)
+
+
 def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
     """Write ``df`` as a table in buckets of ``key`` to the work folder and return the re-read DataFrame.
 
@@ -102,6 +123,6 @@ def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     table = os.path.basename(path).replace("-", "_")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get(PARTITIONS))
     df.write.bucketBy(buckets, key).sortBy(key).option("path", path).format("parquet").saveAsTable(table)
     return spark.table(table)

@@ -46,6 +46,14 @@ def found_format(spark: SparkSession, base: str, table: str) -> str | None:
     return next((f for f in _EXTENSIONS if exists(spark, table_path(base, table, f))), None)
 
 
+def size_on_disk(spark: SparkSession, base: str, tables: Sequence[str], fmt: str | None = None) -> int:
+    """Bytes of the files that hold ``tables``; an absent table has none."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    formats = {t: fmt or found_format(spark, base, t) for t in tables}
+    paths = [jvm.org.apache.hadoop.fs.Path(table_path(base, t, found)) for t, found in formats.items() if found]
+    return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in paths)
+
+
 def read_table(spark: SparkSession, base: str, table: str, fmt: str | None = None) -> DataFrame:
     """Read one input table and conform it to its declared schema; without ``fmt``, in the format found."""
     fmt = fmt or found_format(spark, base, table)

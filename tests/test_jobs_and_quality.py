@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from adyield import session
 from adyield.plans import jobs, queries
+from adyield.plans.context import MarketingTables
 from adyield.sources import MissingInputError
 
 
@@ -160,3 +162,20 @@ def test_mixed_input_formats_and_line_table(spark, tmp_path):
     assert [(r.total_product_cost, r.true_margin) for r in made["order_margin"].collect()] == [(8.0, 15.0)]
     lines = {r.product_id: (r.cost, r.category, r.product_cost, r.product_revenue) for r in made["order_lines"].collect()}
     assert lines == {"p1": (4.0, "bags", 8.0, 18.0), "p9": (None, None, None, 5.0)}
+
+
+def test_tasks_do_not_grow_with_the_input(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 20_000)
+    before = spark.conf.get(session.PARTITIONS)
+    assert len(MarketingTables(spark, sf001).share_sessions().sessions.inputFiles()) > int(before)
+    assert spark.conf.get(session.PARTITIONS) == before
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        days = spark.range(50_000).selectExpr("id", "date_add(DATE'2025-01-01', int(id % 90)) AS day").coalesce(1)
+        written = jobs._write_and_reload(spark, days, str(tmp_path / "days"), "csv", "day")
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert len(written.inputFiles()) > 1 and written.exceptAll(days).count() == 0 and written.count() == 50_000
