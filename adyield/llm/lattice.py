@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,130 @@ BLOCK_WORDS = 1_000_000
 HELD_WORDS = 200_000
 #: Characters of a word whose pieces are held at once; a text without spaces is one word.
 HELD_CHARACTERS = 10_000
+#: Words whose lattices are summed together, and characters from which a word is summed on its own.
+GROUP_WORDS, LONG_WORD = 4000, 64
+
+
+class Edges(NamedTuple):
+    """The pieces that fit into some words, in order of their start in the word.
+
+    A word of n characters has n + 1 nodes; a piece leads from node ``start`` to
+    node ``end``.  ``piece`` is its place in ``Lattice.prefixes``, or for a
+    character outside the vocabulary the number of prefixes plus its code.
+    """
+
+    first: np.ndarray  # each word's first node
+    last: np.ndarray
+    offset: np.ndarray  # of each node in its word
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    log_p: np.ndarray
+
+
+def steps(offsets: np.ndarray) -> Iterator[slice]:
+    """Runs of equal values in ascending order."""
+    bounds = np.flatnonzero(np.diff(offsets, prepend=-1, append=-1)).tolist()
+    return map(slice, bounds, bounds[1:])
 
 
 class Lattice:
-    """Piece log probabilities, and sums over all segmentations of a word."""
+    """Piece log probabilities, and sums over all segmentations of a word.
+
+    Many words are summed together, one character of each in a step.  Their
+    pieces are found by extending prefixes of pieces, so a start is given up as
+    soon as no piece goes on like the word.
+    """
 
     def __init__(self, log_p: dict[str, float]):
         self.log_p = log_p
         self.longest = max(map(len, log_p))
+        self.prefixes = ["", *dict.fromkeys(p[:k] for p in log_p for k in range(1, len(p) + 1))]
+        place = {p: k for k, p in enumerate(self.prefixes)}
+        keys = np.array([place[p[:-1]] << 21 | ord(p[-1]) for p in self.prefixes[1:]], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.longer = keys[order], order + 1  # a prefix and a character, and the prefix they make
+        self.prefix_log_p = np.array([log_p.get(p, np.nan) for p in self.prefixes])  # nan: no piece itself
+
+    def _bytes_log_p(self, character: str) -> float:
+        return sum(self.log_p.get(f"<0x{b:02X}>", -20.0) for b in character.encode())
+
+    def all_edges(self, found: list[str]) -> Edges:
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        codes = np.frombuffer("".join(found).encode("utf-32-le"), "<u4").astype(np.int64)
+        first = np.cumsum(size + 1) - size - 1
+        offset = np.arange(len(codes) + len(found)) - np.repeat(first, size + 1)
+        node = np.delete(np.arange(len(offset)), first + size)  # of each character
+        left = np.repeat(size, size) - offset[node]
+        live, prefix, parts = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        unknown = np.ones(len(codes), bool)
+        for length in range(1, self.longest + 1):
+            key = prefix << 21 | codes[live + length - 1]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            fits = self.keys[at] == key
+            live, prefix = live[fits], self.longer[at[fits]]
+            whole = ~np.isnan(self.prefix_log_p[prefix])
+            begin, piece = live[whole], prefix[whole]
+            parts.append((node[begin], node[begin] + length, piece, self.prefix_log_p[piece]))
+            if length == 1:
+                unknown[begin] = False
+            more = left[live] > length
+            live, prefix = live[more], prefix[more]
+            if not len(live):
+                break
+        alone = np.flatnonzero(unknown)
+        distinct, which = np.unique(codes[alone], return_inverse=True)
+        spelt = np.array([self._bytes_log_p(chr(c)) for c in distinct.tolist()], float)
+        parts.append((node[alone], node[alone] + 1, len(self.prefixes) + codes[alone], spelt[which]))
+        start, end, piece, log_p = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(offset[start], kind="stable")
+        return Edges(first, first + size, offset, start[order], end[order], piece[order], log_p[order])
+
+    @staticmethod
+    def all_forward(e: Edges) -> np.ndarray:
+        """Log of the summed probabilities of all segmentations up to each node."""
+        total = np.full(len(e.offset), -np.inf)
+        total[e.first] = 0.0
+        for step in steps(e.offset[e.start]):  # pieces with equal starts in their words have different ends
+            end = e.end[step]
+            total[end] = np.logaddexp(total[end], total[e.start[step]] + e.log_p[step])
+        return total
+
+    def log_probabilities(self, found: list[str]) -> np.ndarray:
+        """:meth:`log_probability` of each word."""
+        out = np.zeros(len(found))
+        short = [k for k, w in enumerate(found) if len(w) < LONG_WORD]
+        for k in range(0, len(short), GROUP_WORDS):
+            edges = self.all_edges([found[i] for i in short[k : k + GROUP_WORDS]])
+            out[short[k : k + GROUP_WORDS]] = self.all_forward(edges)[edges.last]
+        for k, w in enumerate(found):
+            if len(w) >= LONG_WORD:
+                out[k] = self.log_probability(w)
+        return out
+
+    def expect_all(self, found: list[str], times: list[int], into: Counter) -> None:
+        """:meth:`expect` for each word."""
+        short = [k for k, w in enumerate(found) if len(w) < LONG_WORD]
+        for k in range(0, len(short), GROUP_WORDS):
+            some = short[k : k + GROUP_WORDS]
+            e = self.all_edges([found[i] for i in some])
+            total, reach = self.all_forward(e), np.zeros(len(e.offset))
+            reach[e.last] = [times[i] for i in some]
+            order = np.argsort(e.offset[e.end], kind="stable")
+            start, end = e.start[order], e.end[order]
+            share = np.exp(total[start] + e.log_p[order] - total[end])
+            for step in reversed(list(steps(e.offset[end]))):  # pieces with equal ends in their words have different starts
+                share[step] *= reach[end[step]]
+                reach[start[step]] += share[step]
+            used, which = np.unique(e.piece[order], return_inverse=True)
+            for piece, uses in zip(used.tolist(), np.bincount(which, share, len(used)).tolist(), strict=True):
+                if piece < len(self.prefixes):
+                    into[self.prefixes[piece]] += uses
+                else:
+                    into.update(dict.fromkeys((f"<0x{b:02X}>" for b in chr(piece - len(self.prefixes)).encode()), uses))
+        for w, n in zip(found, times, strict=True):
+            if len(w) >= LONG_WORD:
+                self.expect(w, into, n)
 
     def edges(self, word: str, first: int = 1, last: int | None = None) -> Iterator[list[tuple[int, str, float]]]:
         """For each end from ``first`` to ``last``, the pieces that end there: start, piece, log probability.
@@ -54,7 +171,7 @@ class Lattice:
         for end in range(first, (len(word) if last is None else last) + 1):
             found = [(s, p, q) for s in range(max(0, end - longest), end) if (q := get(p := word[s:end])) is not None]
             if not found or found[-1][0] != end - 1:
-                found.append((end - 1, "", sum(get(f"<0x{b:02X}>", -20.0) for b in word[end - 1].encode())))
+                found.append((end - 1, "", self._bytes_log_p(word[end - 1])))
             yield found
 
     def forward(self, edges: Iterable[list[tuple[int, str, float]]]) -> list[float]:
@@ -140,11 +257,12 @@ def train(counts: DataFrame, prior: dict[str, float]) -> Lattice:
 
     Added uses, one for each piece on average, follow the prior.
     """
+    lattice = Lattice(prior)
+
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, uses = Lattice(prior), Counter()
+        uses = Counter()
         for batch in batches:
-            for word, times in zip(batch["word"].to_pylist(), batch["learned"].to_pylist(), strict=True):
-                lattice.expect(spelled(word), uses, times)
+            lattice.expect_all(list(map(spelled, batch["word"].to_pylist())), batch["learned"].to_pylist(), uses)
         yield pa.record_batch([pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.float64())], ["piece", "uses"])
 
     used = dict(counts.where("learned > 0").select("word", "learned").mapInArrow(expected, "piece string, uses double")
@@ -168,11 +286,10 @@ def score(docs: DataFrame, learn: Column, model: bytes, id_column: str = "doc_id
                          .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("every").alias("every")))
     tokens, distinct, every = counts.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0),
                                          F.coalesce(F.sum("every"), F.lit(0))).first()
-    log_p = train(counts, vocabulary(model)).log_p
+    lattice = train(counts, vocabulary(model))
 
     def make():
-        lattice = Lattice(log_p)
-        return lambda batch: pa.array([lattice.log_probability(spelled(w)) for w in batch.to_pylist()], pa.float64())
+        return lambda batch: pa.array(lattice.log_probabilities(list(map(spelled, batch.to_pylist()))))
 
     # Logs of the word's two ways to arise: as a piece of its own, and from smaller ones, which get the share of new words.
     own, spelt = F.log(F.col("learned") / F.lit(float(tokens + distinct or 1))), F.col("spelt") + math.log((distinct or 1) / (tokens + distinct or 1))
