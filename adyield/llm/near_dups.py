@@ -18,7 +18,7 @@ from adyield.llm.batches import batched, texts
 from adyield.llm.clusters import PAIR, bucket_stars, comparison_tasks, components
 from adyield.llm.names import others, unused
 from adyield.llm.shingles import described, set_hash, shingle_set
-from adyield.session import materialize
+from adyield.session import materialize, stored
 
 #: Shingles held by one comparison task; larger groups are compared in blocks.
 TASK_SHINGLES = 2_000_000
@@ -93,7 +93,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         return pa.table({"a": ids[linked[other]], "b": ids[other]})
 
     tasks = comparison_tasks(weighed, TASK_SHINGLES).join(base, "id").select("component", "i", "j", "id", "text")
-    links = components(tasks.groupBy("component", "i", "j").applyInArrow(compare, PAIR))
+    # Written before they are joined: one task would otherwise run two Python workers, and hold the memory of both.
+    linked = stored(tasks.groupBy("component", "i", "j").applyInArrow(compare, PAIR), "links")
+    links = components(linked)
     named = classes.select("hash", "id").join(links, "id", "left").select("hash", F.coalesce("component", "id").alias("component_id"))
     return rows.join(named, "hash", "left") \
         .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")) \
