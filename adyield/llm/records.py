@@ -17,6 +17,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -87,15 +88,31 @@ def piece_cache(content: bytes) -> PieceCache:
     letters, bare = {b: c for c, b in byte_letters().items()}, tokenizer.model.tokenize
 
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        # A piece that is one word needs no splitting: the library's model merges its bytes at half the cost.
-        single = [ONE_WORD.fullmatch(p) is not None for p in pieces]
+        # One word, and signs after it, are merged apart: the library's model does so at a fraction of the cost
+        # of its whole encoder, and once for a word that stands before different signs.
+        merged: dict[str, bytes] = {}
+
+        def merge(word: str) -> bytes:
+            if (ids := cache.known.get(word) or merged.get(word)) is None:
+                # Of the ASCII characters in words and signs, only the space is written differently.
+                spelt = word.replace(" ", letters[32]) if word.isascii() else word.encode().decode("latin-1").translate(letters)
+                ids = merged[word] = array("I", [t.id for t in bare(spelt)]).tobytes()
+            return ids
+
+        heads = [p.rstrip(punctuation) for p in pieces]
+        single = [ONE_WORD.fullmatch(h) is not None for h in heads]
         others = [p for p, one in zip(pieces, single, strict=True) if not one]
         encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for piece, one in zip(pieces, single, strict=True):
-            ids = [t.id for t in bare(piece.encode().decode("latin-1").translate(letters))] if one else next(encoded).ids
-            yield array("I", ids).tobytes()
-
-    return PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
+        for piece, head, one in zip(pieces, heads, single, strict=True):
+            if not one:
+                yield array("I", next(encoded).ids).tobytes()
+            elif len(head) == len(piece):
+                yield merge(piece)
+            else:
+                yield merge(head) + merge(piece[len(head):])
+
+    cache = PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
+    return cache
 
 
 def file_store(folder: str) -> tuple[fs.FileSystem, str]:
