@@ -6,9 +6,11 @@ every distinct word, a greedy longest match proposes tokens, one vectorised
 test checks all neighbouring pairs of a batch, and only the words that fail it
 are merged step by step.
 
-Texts are cut before each single space that a non-space follows.  The split
-pattern of these tokenizers always starts a new word there, so the cut pieces
-encode independently, and each task keeps the ids of the pieces it has seen.
+Texts are cut into words, contractions left with the word before them.  A
+stretch with a character outside ``LETTERS``, ``NUMBERS``, ``SIGNS`` and
+``SPACES`` is only cut before single spaces that a non-space follows, where the
+split pattern of these tokenizers always starts a new word.  So all pieces encode
+independently, and each task keeps the ids of the pieces it has seen.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -30,10 +33,22 @@ from adyield.llm.batches import batched, texts
 #: The split pattern of byte-level BPE tokenizers of this family.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CUT = re.compile(r" (?=\S)")
+#: Common characters by their kind in that pattern, as insides of character classes.
+LETTERS = (r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u048a-\u052f\u05d0-\u05ea"
+           r"\u0620-\u064a\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fef\uac00-\ud7a3")
+NUMBERS = r"0-9\xb2\xb3\xb9\xbc-\xbe"
+SPACES = r"\t-\r \x85\xa0\u3000"
+SIGNS = (r"\x00-\x08\x0e-\x1f!-/:-@\[-`{-\x84\x86-\x9f\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7"
+         r"\u2010-\u2027\u2030-\u205e\u20a0-\u20bf\u3001-\u3003\u3008-\u3011\uff01-\uff0f\uff1a-\uff20")
+RARE = re.compile(f"[^{LETTERS}{NUMBERS}{SIGNS}{SPACES}]")
+#: The split pattern for texts of common characters; letters with apostrophes between them stay one piece.
+PIECE = re.compile(f" ?[{LETTERS}]+(?:'[{LETTERS}]+)*|'(?:s|t|re|ve|m|ll|d)| ?[{NUMBERS}]+| ?[{SIGNS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+#: Pieces that are surely one word.
+ONE_WORD = re.compile(f" ?(?:[{LETTERS}]+|[{NUMBERS}]+|[{SIGNS}]+)|[{SPACES}]+")
 #: Pieces and characters a task keeps; beyond that it starts afresh, which costs time only.
 CACHE_PIECES, CACHE_CHARS = 500_000, 20_000_000
-#: Characters of text whose new pieces are encoded together.
-GROUP_CHARS = 2_000_000
+#: Characters of text whose new pieces are encoded together; few enough for their pieces to stay in a processor's cache.
+GROUP_CHARS = 50_000
 #: Bytes of a word from which a queue beats scanning all its pairs for each merge.
 LONG_WORD = 100
 
@@ -66,8 +81,10 @@ class PieceCache:
 
     @staticmethod
     def _cut(text: str) -> list[str]:
+        if text.isascii() or not RARE.search(text):
+            return PIECE.findall(text)
         head, *rest = CUT.split(text)
-        return [head, *[" " + p for p in rest]]
+        return [p for part in (head, *[" " + p for p in rest]) for p in ([part] if RARE.search(part) else PIECE.findall(part))]
 
     def encode(self, batch: Iterable[str | None]) -> Iterator[bytes]:
         """The packed ids of each text; a null text has none."""
@@ -220,10 +237,10 @@ class ByteBPE:
         return proposed
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        split = [[w.encode() for w in WORD.findall(p)] for p in pieces]
-        distinct = list(set().union(*split))
-        ids = {w: np.array(t, "<u4").tobytes() for w, t in zip(distinct, self.encode_words(distinct), strict=True)}
-        return (b"".join(map(ids.__getitem__, ws)) for ws in split)
+        split = {p: WORD.findall(p) for p in pieces if not ONE_WORD.fullmatch(p)}
+        distinct = list(set(pieces).difference(split).union(*split.values()))
+        ids = {w: array("I", t).tobytes() for w, t in zip(distinct, self.encode_words([w.encode() for w in distinct]), strict=True)}
+        return (b"".join(map(ids.__getitem__, split[p])) if p in split else ids[p] for p in pieces)
 
     def decode(self, packed: bytes) -> str:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
