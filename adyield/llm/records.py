@@ -17,11 +17,10 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import punctuation
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,18 +28,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adyield.llm.batches import batched, texts
-from adyield.llm.bpe import PieceCache, byte_letters
+from adyield.llm.bpe import ONE_WORD, PieceCache, byte_letters
 
 INDEX = "doc_id bigint, file string, part int, position bigint, start bigint, n_tokens bigint, id_bytes int"
 #: Bytes whose checksum is taken in one vectorised step.
 BLOCK = 4096
-#: What byte-level BPE tokenizers never split before merging.
-ONE_WORD = regex.compile(r" ?(?:\p{L}+|\p{N}+)")
 
 
 @lru_cache(maxsize=1)
-def _crc_tables() -> np.ndarray:
-    """What a byte adds to a CRC-32C when 0, 1, ... ``BLOCK`` - 1 bytes follow it."""
+def _crc_tables() -> tuple[np.ndarray, np.ndarray]:
+    """What a byte adds to a CRC-32C when ``BLOCK`` - 1, ..., 1, 0 bytes follow it, and where each of these tables starts."""
     row = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         row = (row >> 1) ^ np.where(row & 1, np.uint32(0x82F63B78), np.uint32(0))
@@ -48,32 +45,38 @@ def _crc_tables() -> np.ndarray:
     tables[0] = row
     for k in range(1, BLOCK):
         tables[k] = row[tables[k - 1] & 0xFF] ^ (tables[k - 1] >> 8)
-    return tables
+    return tables[::-1].ravel(), np.arange(BLOCK) * 256
 
 
 def masked_crc(data: bytes) -> int:
     """CRC-32C, rotated and shifted so that checksums of checksums stay useful."""
-    tables, crc = _crc_tables(), 0xFFFFFFFF
+    (tables, starts), crc = _crc_tables(), 0xFFFFFFFF
     for begin in range(0, len(data), BLOCK):
         block = np.frombuffer(data, np.uint8, min(BLOCK, len(data) - begin), begin).copy()
         head = min(4, len(block))
         block[:head] ^= np.frombuffer(struct.pack("<I", crc), np.uint8)[:head]
         kept = crc >> 8 * head if head < 4 else 0
-        crc = int(np.bitwise_xor.reduce(tables[np.arange(len(block) - 1, -1, -1), block])) ^ kept
+        crc = int(np.bitwise_xor.reduce(tables.take(starts[BLOCK - len(block):] + block))) ^ kept
     crc ^= 0xFFFFFFFF
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+#: Many records have equal lengths.
+@lru_cache(maxsize=1 << 14)
+def length_crc(size: bytes) -> int:
+    return masked_crc(size)
+
+
 def framed(payload: bytes) -> bytes:
     size = struct.pack("<Q", len(payload))
-    return b"".join((size, struct.pack("<I", masked_crc(size)), payload, struct.pack("<I", masked_crc(payload))))
+    return b"".join((size, struct.pack("<I", length_crc(size)), payload, struct.pack("<I", masked_crc(payload))))
 
 
 def unframed(record: bytes) -> bytes:
     """The payload of a record; damage raises ValueError."""
     size, crc = struct.unpack_from("<QI", record)
     payload = record[12 : 12 + size]
-    if masked_crc(record[:8]) != crc or struct.pack("<I", masked_crc(payload)) != record[12 + size :]:
+    if length_crc(record[:8]) != crc or struct.pack("<I", masked_crc(payload)) != record[12 + size :]:
         raise ValueError("a record's checksum doesn't match its content")
     return payload
 
@@ -85,34 +88,29 @@ def piece_cache(content: bytes) -> PieceCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    letters, bare = {b: c for c, b in byte_letters().items()}, tokenizer.model.tokenize
+    letters, merge, token_id = {b: c for c, b in byte_letters().items()}, tokenizer.model.tokenize, attrgetter("id")
 
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        # One word, and signs after it, are merged apart: the library's model does so at a fraction of the cost
-        # of its whole encoder, and once for a word that stands before different signs.
-        merged: dict[str, bytes] = {}
-
-        def merge(word: str) -> bytes:
-            if (ids := cache.known.get(word) or merged.get(word)) is None:
-                # Of the ASCII characters in words and signs, only the space is written differently.
-                spelt = word.replace(" ", letters[32]) if word.isascii() else word.encode().decode("latin-1").translate(letters)
-                ids = merged[word] = array("I", [t.id for t in bare(spelt)]).tobytes()
-            return ids
-
-        heads = [p.rstrip(punctuation) for p in pieces]
-        single = [ONE_WORD.fullmatch(h) is not None for h in heads]
+        # Single words go straight to the library's merges, at a fraction of the cost of its whole encoder.
+        single = [ONE_WORD.fullmatch(p) is not None for p in pieces]
         others = [p for p, one in zip(pieces, single, strict=True) if not one]
         encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for piece, head, one in zip(pieces, heads, single, strict=True):
-            if not one:
-                yield array("I", next(encoded).ids).tobytes()
-            elif len(head) == len(piece):
-                yield merge(piece)
+        for piece, one in zip(pieces, single, strict=True):
+            if one:
+                # Of the printable ASCII characters, only the space is written differently.
+                plain = piece.isascii() and piece.isprintable()
+                ids = map(token_id, merge(piece.replace(" ", letters[32]) if plain else piece.encode().decode("latin-1").translate(letters)))
             else:
-                yield merge(head) + merge(piece[len(head):])
+                ids = next(encoded).ids
+            yield array("I", ids).tobytes()
+
+    return PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
-    cache = PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
-    return cache
+
+@lru_cache(maxsize=1)
+def worker_cache(content: bytes) -> PieceCache:
+    """A cache that a Python worker keeps between tasks, since their texts share many words."""
+    return piece_cache(content)
 
 
 def file_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -134,7 +132,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int, i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = file_store(folder)
-        part, cache, position, start = TaskContext.get().partitionId(), piece_cache(tokenizer), 0, 0
+        part, cache, position, start = TaskContext.get().partitionId(), worker_cache(tokenizer), 0, 0
         name, out = f"part-{part:06d}-{uuid.uuid4().hex}.records", None
         try:
             for batch in batches:
@@ -175,16 +173,16 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         store, root = file_store(folder)
         opened: dict[str, pa.NativeFile] = {}
 
-        def ids(place: dict) -> bytes:
-            if place["file"] not in opened:
+        def ids(file: str, position: int, n_tokens: int, id_bytes: int) -> bytes:
+            if file not in opened:
                 for f in opened.values():
                     f.close()
                 opened.clear()
-                opened[place["file"]] = store.open_input_file(f"{root}/{place['file']}")
-            record = opened[place["file"]].read_at(16 + place["n_tokens"] * place["id_bytes"], place["position"])
-            return np.frombuffer(unframed(record), f"<u{place['id_bytes']}").astype("<u4").tobytes()
+                opened[file] = store.open_input_file(f"{root}/{file}")
+            record = opened[file].read_at(16 + n_tokens * id_bytes, position)
+            return np.frombuffer(unframed(record), f"<u{id_bytes}").astype("<u4").tobytes()
 
-        return lambda places: pa.array([ids(p) for p in texts(places)], pa.binary())
+        return lambda places: pa.array(map(ids, *(p.to_pylist() for p in places.flatten())), pa.binary())
 
     # The index is small, but the records behind it aren't: each task reads one file's worth of neighbours.
     return index.join(parts, "part").repartitionByRange(files, "part", "position").sortWithinPartitions("part", "position") \
