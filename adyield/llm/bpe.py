@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +46,10 @@ RARE = re.compile(f"[^{LETTERS}{NUMBERS}{SIGNS}{SPACES}]")
 PIECE = re.compile(f" ?[{LETTERS}]+(?:'[{LETTERS}]+)*|'(?:s|t|re|ve|m|ll|d)| ?[{NUMBERS}]+| ?[{SIGNS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 #: Pieces that are surely one word.
 ONE_WORD = re.compile(f" ?(?:[{LETTERS}]+|[{NUMBERS}]+|[{SIGNS}]+)|[{SPACES}]+")
-#: Pieces and characters a task keeps; beyond that it starts afresh, which costs time only.
+#: Pieces and characters a task keeps; beyond half of that, those not used since the last such moment are dropped, which costs time only.
 CACHE_PIECES, CACHE_CHARS = 500_000, 20_000_000
-#: Characters of text whose new pieces are encoded together; few enough for their pieces to stay in a processor's cache.
-GROUP_CHARS = 50_000
+#: Characters of text that are cut and encoded together; a longer text is a group of its own.
+GROUP_CHARS = 4_000_000
 #: Bytes of a word from which a queue beats scanning all its pairs for each merge.
 LONG_WORD = 100
 
@@ -60,25 +61,38 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _byte_table(bits: dict[str, int]) -> bytes:
+    """For ``bytes.translate``: the sum of the bits whose class of characters, up to U+00FF, holds the byte's number."""
+    return bytes(sum(bit for found, bit in bits.items() if re.fullmatch(f"[{found}]", chr(b))) for b in range(256))
+
+
+_LETTER, _NUMBER, _SIGN = "A-Za-z", "0-9", r"!-&(-/:-@\[-`{-~"
+#: What a byte of UTF-8 is: letter 1, number 2, sign 4; 8 if it surely begins a character that isn't blank.  Apostrophes are none of these,
+#: since contractions depend on what follows.
+IS = _byte_table({_LETTER: 1, _NUMBER: 2, _SIGN: 4, _LETTER + _NUMBER + _SIGN + r"\xc3-\xe0\xe4-\xf4": 8})
+#: Beside which bytes a new word begins at this one: after a letter 1, number 2 or sign 4; before a character that isn't blank 8.
+STARTS = _byte_table({_NUMBER + _SIGN + r"\t-\r ": 1, _LETTER + _SIGN + r"\t-\r ": 2, _LETTER + _NUMBER + r"\t-\r ": 4, " ": 8})
+
+
 class PieceCache:
     """Encodes texts piece by piece, asking ``encode_pieces`` only for pieces not seen before.
 
     ``added`` maps the tokenizer's added tokens to their ids; their strings are
     taken out of a text before anything else, as the tokenizer does.  Ids are
     packed as little-endian unsigned 32-bit integers.
+
+    Many texts are cut at once where their bytes alone show that a new word
+    starts.  Only distinct parts become Python strings, and only new ones are
+    cut further.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], added: dict[str, int]):
         self.encode_pieces, self.added = encode_pieces, {k: np.uint32(v).tobytes() for k, v in added.items()}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.chars = 0
 
-    def _pieces(self, text: str) -> list[str]:
-        if self.split is None or not self.split.search(text):
-            return self._cut(text)
-        return [p for part in self.split.split(text) for p in ([part] if part in self.added else self._cut(part))]
-
     @staticmethod
     def _cut(text: str) -> list[str]:
         if text.isascii() or not RARE.search(text):
@@ -90,23 +104,58 @@ class PieceCache:
         """The packed ids of each text; a null text has none."""
         group, chars = [], 0
         for text in batch:
-            group.append(self._pieces(text or ""))
-            chars += len(text or "")
+            group.append(text or "")
+            chars += len(group[-1])
             if chars > GROUP_CHARS:
                 yield from self._encode(group)
                 group, chars = [], 0
-        yield from self._encode(group)
-
-    def _encode(self, group: list[list[str]]) -> Iterator[bytes]:
-        if len(self.known) > CACHE_PIECES or self.chars > CACHE_CHARS:
-            self.known, self.chars = {}, 0
+        if group:
+            yield from self._encode(group)
+
+    def _encode(self, group: list[str]) -> Iterator[bytes]:
+        # Added tokens and the texts between them are parts of their own, each with a line break after it.
+        parts = [self.split.split(text) if self.split else [text] for text in group]
+        flat = [p.encode() for of_text in parts for p in of_text]
+        data = b"\n".join([*flat, b""])
+        ends = np.cumsum([len(p) + 1 for p in flat]) - 1
+        starts = np.append(0, ends[:-1] + 1)
+        kind, begins = (np.frombuffer(data.translate(table), np.uint8) for table in (IS, STARTS))
+        border = np.zeros(len(data), bool)
+        border[1:] = kind[:-1] & begins[1:] & 7
+        border[:-1] |= (begins[:-1] & kind[1:] & 8) > 0
+        if self.split:
+            for k in np.flatnonzero([i % 2 for of_text in parts for i in range(len(of_text))]):
+                border[starts[k] : ends[k]] = False
+        border[starts] = border[ends] = True
+        places = np.append(np.flatnonzero(border), len(data))
+        pieces = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        which = pieces.indices.to_numpy().copy()
+        which[np.searchsorted(places, ends)] = len(distinct)  # the line breaks between parts have no ids
+        ids = pa.array([*map(self.known.__getitem__, distinct), b""], pa.large_binary()).take(pa.array(which))
+        _, offsets, packed = ids.buffers()
+        first = np.searchsorted(places, np.append(starts[np.cumsum([0, *map(len, parts[:-1])])], len(data)))
+        at = np.frombuffer(offsets, np.int64)[first].tolist()
+        packed = memoryview(packed or b"")
+        for begin, end in pairwise(at):
+            yield bytes(packed[begin:end])
+
+    def _learn(self, distinct: list[str]) -> None:
+        if 2 * len(self.known) > CACHE_PIECES or 2 * self.chars > CACHE_CHARS:
+            self.older, self.known, self.chars = self.known, {}, 0
         if not self.known:
             self.known = {"": b""} | self.added
-        new = list(set().union(*group).difference(self.known))
-        self.known.update(zip(new, self.encode_pieces(new), strict=True))
-        self.chars += sum(map(len, new))
-        for pieces in group:
-            yield b"".join(map(self.known.__getitem__, pieces))
+        known, older = self.known, self.older
+        missing = [p for p in distinct if p not in known]
+        known.update((p, older[p]) for p in missing if p in older)
+        cut = {p: self._cut(p) for p in missing if p not in known}
+        parts = set().union(*cut.values()).difference(known)
+        known.update((p, older[p]) for p in parts if p in older)
+        new = [p for p in parts if p not in known]
+        known.update(zip(new, self.encode_pieces(new), strict=True))
+        known.update([(p, b"".join(map(known.__getitem__, found))) for p, found in cut.items() if p not in known])
+        self.chars += sum(map(len, missing))
 
 
 class ByteBPE:

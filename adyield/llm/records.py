@@ -93,16 +93,11 @@ def piece_cache(content: bytes) -> PieceCache:
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
         # Single words go straight to the library's merges, at a fraction of the cost of its whole encoder.
         single = [ONE_WORD.fullmatch(p) is not None for p in pieces]
-        others = [p for p, one in zip(pieces, single, strict=True) if not one]
-        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for piece, one in zip(pieces, single, strict=True):
-            if one:
-                # Of the printable ASCII characters, only the space is written differently.
-                plain = piece.isascii() and piece.isprintable()
-                ids = map(token_id, merge(piece.replace(" ", letters[32]) if plain else piece.encode().decode("latin-1").translate(letters)))
-            else:
-                ids = next(encoded).ids
-            yield array("I", ids).tobytes()
+        others = iter(tokenizer.encode_batch_fast([p for p, one in zip(pieces, single, strict=True) if not one], add_special_tokens=False))
+        # One step writes all pieces in the vocabulary's letters; byte 255, which UTF-8 never has, parts them.
+        written = b"\xff".join(map(str.encode, pieces)).decode("latin-1").translate(letters).split(letters[255])
+        for piece, one in zip(written if pieces else [], single, strict=True):
+            yield array("I", map(token_id, merge(piece)) if one else next(others).ids).tobytes()
 
     return PieceCache(encode_pieces, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
